@@ -202,15 +202,19 @@ def _access_columns(with_rating: bool) -> list[Column]:
     return cols
 
 
-def state_ownership_fact(state_presence: DataFrame, state_keys: DataFrame,
-                         hstates: DataFrame, latest_clean: DataFrame,
-                         ownership: DataFrame, calendar: DataFrame,
-                         snapshot_dates: DataFrame, date_dim: DataFrame) -> DataFrame:
-    """One row per snapshot, state and ownership key: distinct facilities and
-    facilities, birthing-friendly and emergency facilities per 100,000 people,
-    and the mean rating.  Facilities without a resolved group (no clean row in
-    the batch, or a group not yet in the ownership dimension) go to key -1; a
-    state without facilities gives one -1 row with count 0."""
+def state_ownership_counts(state_presence: DataFrame, state_keys: DataFrame,
+                           hstates: DataFrame, latest_clean: DataFrame,
+                           ownership: DataFrame, calendar: DataFrame,
+                           snapshot_dates: DataFrame) -> DataFrame:
+    """Counts behind the state by ownership fact, before rounding: one row per
+    snapshot, state and ownership key with facilities (``_n``),
+    birthing-friendly (``_births``) and emergency (``_emerg``) facilities,
+    population (``_pop``) and the rating sum and count.
+
+    Facilities without a resolved group (no clean row in the batch, or a group
+    not yet in the ownership dimension) go to key -1; a state without
+    facilities gives one -1 row with count 0.
+    """
     rows = _state_snapshot_rows(state_presence, state_keys, hstates, latest_clean,
                                 calendar, snapshot_dates)
     own = F.broadcast(ownership.select("ownership_group", "hospital_ownership_dim_id",
@@ -220,9 +224,16 @@ def state_ownership_fact(state_presence: DataFrame, state_keys: DataFrame,
                            F.col("hospital_ownership_dim_id"))
         .otherwise(F.lit(UNKNOWN_OWNERSHIP_KEY)).cast("bigint"))
     agg = keyed.groupBy("as_of_date", "state_dim_id", "_own_key").agg(*_access_aggregates(True))
-    fact = agg.select(date_key(F.col("as_of_date")).alias("date_dim_id"), "state_dim_id",
-                      F.col("_own_key").alias("hospital_ownership_dim_id"),
-                      *_access_columns(True))
+    return agg.withColumn("date_dim_id", date_key(F.col("as_of_date")))
+
+
+def state_ownership_fact_from_counts(counts: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """The published state by ownership fact: distinct facilities and
+    facilities, birthing-friendly and emergency facilities per 100,000 people
+    (half-up, 2 places; NULL without population) and the mean rating."""
+    fact = counts.select("date_dim_id", "state_dim_id",
+                         F.col("_own_key").alias("hospital_ownership_dim_id"),
+                         *_access_columns(True))
     return require_dates(fact, date_dim, ["date_dim_id"])
 
 

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.operators import scd
 from dimforge.functions.text import normalize_zip
+from dimforge.operators import analytics as A
+from dimforge.operators import approx, learn, quality
+from dimforge.operators.analytics import latest
+from dimforge.operators.facts import unmatched_hospitals
 from dimforge.plans.warehouse import Warehouse
 
 HOSPITAL_STAGING_COLUMNS = (
@@ -129,5 +132,297 @@ def state_ownership_fact_raw_load(spark: SparkSession, base_dir: str) -> DataFra
     return Warehouse(spark, base_dir).state_ownership_fact_raw
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "DataFrame", "SparkSession", "F", "scd", "normalize_zip", "Warehouse", "annotations")]
+
+# ---------------------------------------------------------------- quality and audit
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected rows per feed, batch and reason with their share of the batch."""
+    w = Warehouse(spark, base_dir)
+    return quality.quarantine_summary({"hospital": w.hospital_scrubbed,
+                                       "county": w.county_scrubbed})
+
+
+def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines read, late lines, scrubbed, clean and rejected rows per batch."""
+    w = Warehouse(spark, base_dir)
+    return quality.batch_reconciliation({
+        "hospital": (w.hospital_feed, w.hospital_scrubbed),
+        "county": (w.county_feed, w.county_scrubbed)})
+
+
+def etl_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit events of the ingest and quarantine steps of every batch."""
+    w = Warehouse(spark, base_dir)
+    rej_h = w.hospital_scrubbed.filter(F.col("status") == "rejected")
+    rej_c = w.county_scrubbed.filter(F.col("status") == "rejected")
+    return quality.load_events([
+        ("staging.hospital", "I", w.hospital_staged, "success", False),
+        ("dock.county", "I", w.county_dock, "success", False),
+        ("staging.hospital_infirmary", "INF", rej_h, "warning", True),
+        ("staging.county_infirmary", "INF", rej_c, "warning", True),
+    ], process_name="warehouse_load")
+
+
+def constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key, reference, not-null and domain checks over the built tables."""
+    w = Warehouse(spark, base_dir)
+    return quality.constraint_checks(w.county_dim, w.hospital_dim, w.state_dim, w.type_dim,
+                                     w.date_dim, w.hospital_access_fact, w.state_ownership_fact)
+
+
+def exact_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated and re-sent lines per feed and batch."""
+    w = Warehouse(spark, base_dir)
+    return quality.exact_duplicate_lines({"hospital": w.hospital_feed, "county": w.county_feed})
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How late each feed's lines arrive relative to their batch date."""
+    w = Warehouse(spark, base_dir)
+    return quality.late_arrivals({"hospital": w.hospital_feed, "county": w.county_feed})
+
+
+def conflicting_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities delivered with different lines in one batch."""
+    return quality.conflicting_corrections(Warehouse(spark, base_dir).hospital_feed)
+
+
+def hospital_openings_closures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities appearing and dropping out per delivery and state."""
+    return quality.openings_closures(Warehouse(spark, base_dir).hospital_feed)
+
+
+def incomplete_county_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pivoted county areas without a usable value, per batch and measure."""
+    return quality.incomplete_county_rows(Warehouse(spark, base_dir).county_pivot)
+
+
+# ---------------------------------------------------------------- dimension history
+
+def county_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County measures as they stood on every county batch date."""
+    w = Warehouse(spark, base_dir)
+    return A.county_point_in_time(w.county_snapshots, w.county_batches)
+
+
+def county_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measure changes between consecutive county versions."""
+    return A.county_change_history(Warehouse(spark, base_dir).county_dim)
+
+
+def state_dim_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """States inserted or overwritten by each batch's type 1 load."""
+    return A.state_dim_change_log(Warehouse(spark, base_dir).state_presence)
+
+
+def hospital_rating_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every type 3 update of a facility with values before and after."""
+    return A.hospital_rating_changes(Warehouse(spark, base_dir).hospital_states)
+
+
+# ---------------------------------------------------------------- access and risk
+
+def state_access_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.state_access_rollup(w.state_ownership_fact, w.state_dim)
+
+
+def state_access_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.state_access_trend(A.state_access_rollup(w.state_ownership_fact, w.state_dim))
+
+
+def hospital_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.hospital_risk_trend(Warehouse(spark, base_dir).hospital_access_fact)
+
+
+def emergency_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.emergency_access_ranking(w.state_ownership_counts, w.state_dim)
+
+
+def birthing_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.birthing_access_ranking(w.state_ownership_counts, w.state_dim)
+
+
+def nonprofit_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.nonprofit_access_ranking(w.state_ownership_fact, w.ownership_dim, w.state_dim)
+
+
+def hospital_risk_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.hospital_risk_ranks(Warehouse(spark, base_dir).hospital_access_fact)
+
+
+def county_risk_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.county_risk_stats(w.hospital_access_fact, w.county_dim)
+
+
+def poverty_band_income(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.poverty_band_income(Warehouse(spark, base_dir).county_dim)
+
+
+def top_risk_hospitals(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.top_risk_hospitals(w.hospital_access_fact, w.county_dim)
+
+
+def risk_by_poverty_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How hospital access risk is distributed across county poverty bands."""
+    w = Warehouse(spark, base_dir)
+    return A.risk_by_poverty_band(w.hospital_access_fact, w.county_dim)
+
+
+def county_risk_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.county_risk_percentile(w.hospital_access_fact, w.county_dim)
+
+
+def unmatched_hospital_counties(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return unmatched_hospitals(w.hospital_states, w.county_snapshots).select(
+        "batch_date", "state_code", F.col("hospitals").cast("bigint"),
+        F.col("unmatched").cast("bigint"), F.col("unmatched_share").cast("double"))
+
+
+def counties_without_hospital(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    last = w.hospital_batches.agg(F.max("batch_date").alias("batch_date"))
+    present = w.hospital_states.join(F.broadcast(last), "batch_date")
+    return A.counties_without_hospital(w.county_current, present)
+
+
+def emergency_access_by_income_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.emergency_access_by_income_band(w.hospital_access_fact, w.county_dim)
+
+
+# ---------------------------------------------------------------- deliveries
+
+def ownership_mix_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    return A.ownership_mix_by_region(w.hospital_latest_clean, w.state_ref)
+
+
+def rating_distribution_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.rating_distribution_by_state(Warehouse(spark, base_dir).hospital_latest_clean)
+
+
+def hospital_type_mix_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.hospital_type_mix_by_state(Warehouse(spark, base_dir).hospital_latest_clean)
+
+
+# ---------------------------------------------------------------- counties
+
+def top_counties_by_poverty_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.top_counties_by_poverty_per_state(Warehouse(spark, base_dir).county_current)
+
+
+def income_poverty_correlation_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.income_poverty_correlation_by_state(Warehouse(spark, base_dir).county_current)
+
+
+def county_income_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.county_income_outliers(Warehouse(spark, base_dir).county_current)
+
+
+def county_value_jumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.county_value_jumps(Warehouse(spark, base_dir).county_dim)
+
+
+def income_band_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.income_band_transitions(Warehouse(spark, base_dir).county_dim)
+
+
+def rating_current_vs_prior(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.rating_current_vs_prior(Warehouse(spark, base_dir).hospital_dim)
+
+
+def county_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.county_name_collisions(Warehouse(spark, base_dir).county_current)
+
+
+# ---------------------------------------------------------------- approximate and sampled
+
+def approx_income_quantiles_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    cur = Warehouse(spark, base_dir).county_current.filter(
+        F.col("median_household_income").isNotNull())
+    return approx.approx_quantiles(cur, ["state_code"], "median_household_income",
+                                   [0.25, 0.5, 0.75], ["income_q1", "income_median", "income_q3"])
+
+
+def approx_distinct_facilities_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    feed = Warehouse(spark, base_dir).hospital_feed
+    return approx.approx_distinct(feed, ["state"], "facility_id", "facilities")
+
+
+def approx_distinct_counties_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    feed = Warehouse(spark, base_dir).county_feed
+    areas = approx.approx_distinct(feed, ["batch_date"], "fips", "areas")
+    lines = feed.groupBy("batch_date").agg(F.count(F.lit(1)).alias("lines"))
+    return areas.join(lines, "batch_date").select("batch_date", "areas",
+                                                  F.col("lines").cast("bigint"))
+
+
+def sampled_quarantine_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    rejected = Warehouse(spark, base_dir).hospital_scrubbed.filter(F.col("status") == "rejected")
+    cols = rejected.select("reason", "facility_id", "batch_date", "loaded_at", "zip_code",
+                           "emergency_services", "birthing_friendly_designation")
+    return approx.sample_per_group(cols, "reason", 100)
+
+
+def approx_risk_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    fact = Warehouse(spark, base_dir).hospital_access_fact
+    return approx.approx_deciles(fact, ["date_dim_id"], "risk_access_index")
+
+
+# ---------------------------------------------------------------- models
+
+def _latest_fact_hospitals(w: Warehouse) -> DataFrame:
+    """Latest snapshot fact rows with the hospital's dimension values and its
+    county version's measures."""
+    fact = latest(w.hospital_access_fact, "date_dim_id")
+    county = w.county_dim.select("county_dim_id", "median_household_income", "poverty_rate",
+                                 "poverty_rate_0_17", "deep_poverty_rate")
+    return fact.join(w.hospital_dim, "hospital_dim_id").join(county, "county_dim_id")
+
+
+def rating_income_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    rows = (_latest_fact_hospitals(w).filter(F.col("overall_rating_2025").isNotNull())
+            .join(F.broadcast(w.state_dim.select("state_code", "census_region")),
+                  "state_code", "left")
+            .withColumn("_income_k", F.col("median_household_income").cast("double") / 1000))
+    return learn.least_squares_2(rows, "census_region", "overall_rating_2025", "_income_k",
+                                 "poverty_rate")
+
+
+def county_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    measures = ["median_household_income", "poverty_rate", "poverty_rate_0_17",
+                "deep_poverty_rate"]
+    cur = Warehouse(spark, base_dir).county_current
+    rows = cur.dropna(subset=measures).select("fips_code", *measures)
+    seg, centers = learn.kmeans_segments(rows, "fips_code", measures, k=6)
+    cents = spark.createDataFrame(
+        [(j, *c) for j, c in enumerate(centers)],
+        "segment int, centroid_income double, centroid_poverty double, "
+        "centroid_child_poverty double, centroid_deep_poverty double")
+    return seg.select("fips_code", F.col("segment").cast("int")).join(F.broadcast(cents), "segment") \
+        .select("fips_code", "segment", "centroid_income", "centroid_poverty",
+                "centroid_child_poverty", "centroid_deep_poverty")
+
+
+def rating_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    w = Warehouse(spark, base_dir)
+    rows = _latest_fact_hospitals(w)
+    one = rows.groupBy("hospital_dim_id").agg(F.min("hospital_type_dim_id").alias("hospital_type_dim_id"))
+    rows = rows.join(one, ["hospital_dim_id", "hospital_type_dim_id"])
+    last = w.hospital_latest_clean.join(
+        F.broadcast(w.hospital_latest_clean.agg(F.max("batch_date").alias("batch_date"))),
+        "batch_date").select("facility_id", "hospital_type_normalized", "ownership_group")
+    rows = rows.join(last, "facility_id", "left")
+    holdout = F.col("facility_id").endswith("0")
+    scored = learn.fit_and_score_ratings(rows, "overall_rating_2025", holdout)
+    return scored.select("facility_id", "hospital_dim_id", "predicted_rating")

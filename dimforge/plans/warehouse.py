@@ -188,11 +188,15 @@ class Warehouse:
             self.county_snapshots, self.date_dim)
 
     @cached_property
-    def state_ownership_fact(self) -> DataFrame:
-        return facts.state_ownership_fact(
+    def state_ownership_counts(self) -> DataFrame:
+        return facts.state_ownership_counts(
             self.state_presence, self.state_keys, self.hospital_states,
             self.hospital_latest_clean, self.ownership_dim, self.calendar,
-            self.hospital_batches, self.date_dim)
+            self.hospital_batches)
+
+    @cached_property
+    def state_ownership_fact(self) -> DataFrame:
+        return facts.state_ownership_fact_from_counts(self.state_ownership_counts, self.date_dim)
 
     @cached_property
     def state_ownership_fact_raw(self) -> DataFrame:
