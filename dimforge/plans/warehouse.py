@@ -3,8 +3,9 @@
 ``Warehouse(spark, base_dir)`` reads the feeds and rule tables of one folder
 and exposes every layer (staging, scrubbed rows, dimensions, facts) as a
 DataFrame built on first use.  Layers that several others read are built once
-per ``Warehouse`` so one query plan reuses them; layers that need pinned
-partitioning (surrogate keys) are checkpointed by the key operator.
+per ``Warehouse``; the clean scrubbed rows, which every dimension reads
+several times, are checkpointed so the feed scan and pivot run once, and the
+surrogate-key operator checkpoints the frames it numbers.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from dimforge.operators.reshape import pivot_attributes
 from dimforge.operators.scrub import (
     hospital_rules, scrub_county, scrub_hospital, state_reference,
 )
+from dimforge.session import materialize
 from dimforge.sources.tables import read_feed, read_table, table_path
 
 COUNTY_KEYS = ["batch_date", "fips_code", "state_code", "county_name"]
@@ -107,7 +109,9 @@ class Warehouse:
 
     @cached_property
     def hospital_clean(self) -> DataFrame:
-        return self.hospital_scrubbed.filter(F.col("status") == "clean")
+        """Clean hospital rows, pinned: every dimension and fact reads them,
+        several times each (key ranges, checkpoints, joins)."""
+        return materialize(self.hospital_scrubbed.filter(F.col("status") == "clean"))
 
     @cached_property
     def county_scrubbed(self) -> DataFrame:
@@ -119,7 +123,9 @@ class Warehouse:
 
     @cached_property
     def county_clean(self) -> DataFrame:
-        return self.county_scrubbed.filter(F.col("status") == "clean")
+        """Clean county rows, pinned for the same reason: the pivot behind them
+        is the largest shuffle of the lineage and must run once."""
+        return materialize(self.county_scrubbed.filter(F.col("status") == "clean"))
 
     # ------------------------------------------------------------ dimensions
     @cached_property
