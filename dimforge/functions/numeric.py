@@ -93,7 +93,8 @@ def units(c: Column, scale: int) -> Column:
 
 
 def exact_mean_double(total_units: Column, count: Column, in_scale: int) -> Column:
-    """Exact mean of decimals as a double (one rounding, from exact sums)."""
-    return F.when(count > 0, (total_units.cast("decimal(38,0)")
-                              / (count.cast("decimal(38,0)") * F.lit(10 ** in_scale)))
-                  .cast("double"))
+    """Mean of decimals as a double from their exact integral sum: the sum
+    and the scaled count are exact in a double below 2^53, so the one
+    division is the only rounding."""
+    return F.when(count > 0, total_units.cast("double")
+                  / (count.cast("double") * F.lit(float(10 ** in_scale))))

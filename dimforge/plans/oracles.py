@@ -1,17 +1,53 @@
 """Reference SQL (DuckDB dialect) stating what some queries return.
 
-Each ``<query>.sql`` file beside this module is a plain statement over the raw
-tables, registered as views under their table names.  The tests run it and
-compare its rows with the Spark query's.
+``sql/<query>.sql`` is the final SELECT of a query over the raw tables
+(registered as views under their table names).  Its first line may name the
+shared common-table-expression blocks it reads (``-- needs: a, b``); each
+block lives in ``sql/blocks/<name>.sql`` as ``name AS (...)`` and may itself
+name blocks it needs.  The loader puts the blocks in dependency order in one
+``WITH`` clause, so every returned statement is standalone.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+BLOCK_DIR = SQL_DIR / "blocks"
+_NEEDS = re.compile(r"^--\s*needs:\s*(.*)$", re.MULTILINE)
+
+
+def _needs(text: str) -> list[str]:
+    m = _NEEDS.search(text)
+    return [n.strip() for n in m.group(1).split(",") if n.strip()] if m else []
+
+
+def _body(text: str) -> str:
+    return _NEEDS.sub("", text).strip()
+
+
+def _resolve(names: list[str], seen: list[str]) -> None:
+    for name in names:
+        if name in seen:
+            continue
+        text = (BLOCK_DIR / f"{name}.sql").read_text()
+        _resolve(_needs(text), seen)
+        if name not in seen:
+            seen.append(name)
+
+
+def compose(text: str) -> str:
+    """A query file with its blocks as one standalone statement."""
+    order: list[str] = []
+    _resolve(_needs(text), order)
+    body = _body(text)
+    if not order:
+        return body
+    blocks = ",\n".join(_body((BLOCK_DIR / f"{n}.sql").read_text()) for n in order)
+    return f"WITH {blocks}\n{body}"
 
 
 def oracle_queries() -> dict[str, str]:
-    """Query name -> DuckDB SQL text, for every ``.sql`` file present."""
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    """Query name -> standalone DuckDB SQL, for every query file present."""
+    return {p.stem: compose(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}
