@@ -49,10 +49,11 @@ def county_batch_rows(clean: DataFrame) -> DataFrame:
         F.min("record_hash").alias("_h_lo"),
         F.max("record_hash").alias("_h_hi"),
         F.min(F.struct("state_code", "county_name", *MEASURES)).alias("_row"))
-    checked = F.when(F.col("_h_lo") == F.col("_h_hi"), F.col("_h_hi")).otherwise(
+    checked = F.when(F.col("_h_lo") == F.col("_h_hi"), F.col("batch_date")).otherwise(
         F.raise_error(F.concat(F.lit("conflicting county rows in one batch for fips "),
                                F.col("fips_code"))))
-    return per.select("fips_code", "batch_date", "_row.*", checked.alias("record_hash"))
+    return per.select("fips_code", checked.alias("batch_date"), "_row.*",
+                      F.col("_h_hi").alias("record_hash"))
 
 
 def scd2_versions(clean: DataFrame) -> DataFrame:
@@ -166,14 +167,14 @@ def latest_per_batch(clean: DataFrame, key: str = "facility_id",
         F.max(F.struct(F.col("loaded_at"), h.alias("h"))).alias("_hi"),
         F.max(F.struct(F.col("loaded_at"), F.bitwise_not(h).alias("h"))).alias("_lo"))
     tie = F.col("_hi.h") != F.bitwise_not(F.col("_lo.h"))
-    # The check rides on record_hash, which every consumer reads, so the
-    # optimizer cannot prune it away.
+    # The check rides on batch_date, which every consumer reads (joins,
+    # windows), so column pruning cannot drop it.
     checked = F.when(tie, F.raise_error(F.concat(
         F.lit("different rows share the latest loaded_at for "), F.col(key)))) \
-        .otherwise(F.col("_row.record_hash"))
-    fields = [F.col(f"_row.{c}").alias(c) for c in content if c not in (key, "record_hash")]
-    return per.select(key, "batch_date", *fields, F.col("_row.loaded_at").alias("loaded_at"),
-                      checked.alias("record_hash"))
+        .otherwise(F.col("batch_date"))
+    fields = [F.col(f"_row.{c}").alias(c) for c in content if c != key]
+    return per.select(key, checked.alias("batch_date"), *fields,
+                      F.col("_row.loaded_at").alias("loaded_at"))
 
 
 def _flag(c: Column) -> Column:
