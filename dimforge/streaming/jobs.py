@@ -209,7 +209,7 @@ def stream_dedup_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dimension upserts
 
-def _latest_version(spark: SparkSession, path: str, columns) -> DataFrame:
+def latest_version(spark: SparkSession, path: str, columns) -> DataFrame:
     versions = spark.read.parquet(path)
     top = versions.agg(F.max("version").alias("version"))
     return versions.join(F.broadcast(top), "version").select(*columns)
@@ -241,7 +241,7 @@ def stream_county_dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     root = stream_root(spark, "county_dim")
     dims = run_county_dim_upsert(feed_stream(spark, table_path(base_dir, "county_feed")),
                                  rules, read_table(spark, base_dir, "state_codes"), root)
-    return _latest_version(spark, dims, (
+    return latest_version(spark, dims, (
         "county_dim_id", "fips_code", "median_household_income", "poverty_rate",
         "poverty_rate_0_17", "deep_poverty_rate", "record_hash", "scd2_start_date",
         "scd2_end_date", "current_flag"))
@@ -271,7 +271,7 @@ def stream_hospital_dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     root = stream_root(spark, "hospital_dim")
     dims = run_hospital_dim_upsert(feed_stream(spark, table_path(base_dir, "hospital_feed")),
                                    header, rules, root)
-    return _latest_version(spark, dims, (
+    return latest_version(spark, dims, (
         "hospital_dim_id", "facility_id", "record_hash", "emergency_flag_2025",
         "birthing_friendly_flag_2025", "overall_rating_2025", "emergency_flag_2024",
         "birthing_friendly_flag_2024", "overall_rating_2024"))
