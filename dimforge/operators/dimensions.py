@@ -158,3 +158,30 @@ def hospital_type_dim(clean_hospitals: DataFrame) -> DataFrame:
              .agg(F.min("batch_date").alias("first_batch_date")))
     return assign_keys_bounded(types, [F.col("first_batch_date"), F.col("hospital_type_name")],
                                "hospital_type_dim_id")
+
+
+def ownership_dim_merge(dim: DataFrame | None, clean_batch: DataFrame,
+                        ownership_rules: DataFrame, batch_date) -> DataFrame:
+    """One batch merged into a stored ownership dimension: groups matched
+    exactly (ignoring case) by the batch's clean labels and not yet present
+    get keys above the stored maximum, in group order."""
+    found = ownership_dim(clean_batch.withColumn("batch_date", F.lit(batch_date).cast("date")),
+                          ownership_rules).select("ownership_group", "first_batch_date")
+    return _insert_new(dim, found, "ownership_group", "hospital_ownership_dim_id")
+
+
+def type_dim_merge(dim: DataFrame | None, clean_batch: DataFrame, batch_date) -> DataFrame:
+    """One batch merged into a stored hospital type dimension."""
+    found = hospital_type_dim(clean_batch.withColumn("batch_date", F.lit(batch_date).cast("date"))) \
+        .select("hospital_type_name", "first_batch_date")
+    return _insert_new(dim, found, "hospital_type_name", "hospital_type_dim_id")
+
+
+def _insert_new(dim: DataFrame | None, found: DataFrame, name: str, key: str) -> DataFrame:
+    if dim is None:
+        return assign_keys_bounded(found, [F.col(name)], key).select(key, name, "first_batch_date")
+    top = dim.agg(F.max(key)).first()[0] or 0
+    new = found.join(dim.select(name), name, "left_anti")
+    keyed = assign_keys_bounded(new, [F.col(name)], key, offset=top)
+    return dim.select(key, name, "first_batch_date").unionByName(
+        keyed.select(key, name, "first_batch_date"))

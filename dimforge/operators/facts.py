@@ -217,6 +217,14 @@ def state_ownership_counts(state_presence: DataFrame, state_keys: DataFrame,
     """
     rows = _state_snapshot_rows(state_presence, state_keys, hstates, latest_clean,
                                 calendar, snapshot_dates)
+    return state_counts_from_rows(rows, ownership)
+
+
+def state_counts_from_rows(rows: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Aggregate snapshot rows (state, facility, tracked values, the
+    facility's ownership group in the batch) into state by ownership counts.
+    A group resolves only from the snapshot on which the ownership dimension
+    holds it (``first_batch_date``)."""
     own = F.broadcast(ownership.select("ownership_group", "hospital_ownership_dim_id",
                                        F.col("first_batch_date").alias("_own_since")))
     keyed = rows.join(own, "ownership_group", "left").withColumn(
@@ -246,6 +254,11 @@ def state_ownership_fact_raw(state_presence: DataFrame, state_keys: DataFrame,
     mean rating."""
     rows = _state_snapshot_rows(state_presence, state_keys, hstates, latest_clean,
                                 calendar, snapshot_dates)
+    return state_fact_raw_from_rows(rows, date_dim)
+
+
+def state_fact_raw_from_rows(rows: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """The raw-label state fact from snapshot rows."""
     agg = rows.groupBy("as_of_date", "state_dim_id",
                        F.col("hospital_ownership").alias("raw_ownership_label")) \
         .agg(*_access_aggregates(False))

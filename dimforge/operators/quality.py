@@ -194,17 +194,38 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("v"))
 
 
-def constraint_checks(county_dim: DataFrame, hospital_dim: DataFrame, state_dim: DataFrame,
-                      type_dim: DataFrame, date_dim: DataFrame, hospital_fact: DataFrame,
-                      state_fact: DataFrame) -> DataFrame:
-    """Key, reference, not-null and domain checks over the warehouse tables:
-    one row per check with its violations and whether it passed."""
+def county_dim_checks(county_dim: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Checks of the type 2 county dimension: unique keys, one current row per
+    fips, disjoint non-empty validity ranges."""
     cur = county_dim.filter(F.col("current_flag") == "Y")
     ranges = county_dim.filter(F.col("scd2_end_date") >= F.col("scd2_start_date"))
     w = Window.partitionBy("fips_code").orderBy("scd2_start_date", "scd2_end_date")
     overlap = ranges.withColumn("_prev_end", F.max("scd2_end_date").over(
         w.rowsBetween(Window.unboundedPreceding, -1))).filter(
         F.col("_prev_end") >= F.col("scd2_start_date"))
+    return [
+        ("county_key_unique", _duplicates(county_dim, ["county_dim_id"])),
+        ("county_one_current", cur.groupBy("fips_code").count().filter(F.col("count") > 1)
+         .agg(F.count(F.lit(1)).alias("v"))),
+        ("county_ranges_disjoint", _count(overlap)),
+    ]
+
+
+def check_table(checks: list[tuple[str, DataFrame]]) -> DataFrame:
+    """One row per check: its violations and whether it passed."""
+    out = None
+    for name, df in checks:
+        row = df.select(F.lit(name).alias("check_name"),
+                        F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"))
+        out = row if out is None else out.unionByName(row)
+    return out.withColumn("passed", F.col("violations") == 0)
+
+
+def constraint_checks(county_dim: DataFrame, hospital_dim: DataFrame, state_dim: DataFrame,
+                      type_dim: DataFrame, date_dim: DataFrame, hospital_fact: DataFrame,
+                      state_fact: DataFrame) -> DataFrame:
+    """Key, reference, not-null and domain checks over the warehouse tables:
+    one row per check with its violations and whether it passed."""
     refs = (hospital_fact
             .join(hospital_dim.select("hospital_dim_id", F.lit(1).alias("_h")), "hospital_dim_id", "left")
             .join(county_dim.select("county_dim_id", F.lit(1).alias("_c")), "county_dim_id", "left")
@@ -213,11 +234,7 @@ def constraint_checks(county_dim: DataFrame, hospital_dim: DataFrame, state_dim:
             .join(F.broadcast(date_dim.select("date_dim_id", F.lit(1).alias("_d"))), "date_dim_id", "left")
             .filter(F.col("_h").isNull() | F.col("_c").isNull() | F.col("_t").isNull()
                     | F.col("_d").isNull()))
-    checks = [
-        ("county_key_unique", _duplicates(county_dim, ["county_dim_id"])),
-        ("county_one_current", cur.groupBy("fips_code").count().filter(F.col("count") > 1)
-         .agg(F.count(F.lit(1)).alias("v"))),
-        ("county_ranges_disjoint", _count(overlap)),
+    checks = county_dim_checks(county_dim) + [
         ("hospital_facility_unique", _duplicates(hospital_dim, ["facility_id"])),
         ("state_code_unique", _duplicates(state_dim, ["state_code"])),
         ("hospital_fact_key_unique", _duplicates(
@@ -231,9 +248,4 @@ def constraint_checks(county_dim: DataFrame, hospital_dim: DataFrame, state_dim:
             F.col("date_dim_id").isNull() | F.col("state_dim_id").isNull()
             | F.col("hospital_ownership_dim_id").isNull()))),
     ]
-    out = None
-    for name, df in checks:
-        row = df.select(F.lit(name).alias("check_name"),
-                        F.coalesce(F.col("v"), F.lit(0)).cast("bigint").alias("violations"))
-        out = row if out is None else out.unionByName(row)
-    return out.withColumn("passed", F.col("violations") == 0)
+    return check_table(checks)
