@@ -48,6 +48,29 @@ def compose(text: str) -> str:
     return f"WITH {blocks}\n{body}"
 
 
+# Queries that return the same rows as another query's statement.
+SAME_AS = {
+    "stage_append": "ingest_hospital_feed",
+    "staging_reload": "ingest_hospital_feed",
+    "csv_ingest": "ingest_hospital_feed",
+    "attribute_pivot": "county_attribute_pivot",
+    "scrub_hospital": "scrub_hospital_batch",
+    "scrub_county": "scrub_county_batch",
+    "scd1_state_dim": "state_dim_scd1",
+    "scd2_county_dim": "county_dim_scd2",
+    "scd3_hospital_dim": "hospital_dim_scd3",
+    "ownership_dim": "ownership_dim_load",
+    "hospital_type_dim": "hospital_type_dim_load",
+    "date_dim": "date_dim_build",
+    "hospital_access_fact": "hospital_access_fact_load",
+    "snapshot_replace": "hospital_access_fact_load",
+    "state_ownership_fact": "state_ownership_fact_load",
+    "state_ownership_fact_raw": "state_ownership_fact_raw_load",
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> standalone DuckDB SQL, for every query file present."""
-    return {p.stem: compose(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}
+    out = {p.stem: compose(p.read_text()) for p in sorted(SQL_DIR.glob("*.sql"))}
+    out.update({name: out[same] for name, same in SAME_AS.items() if same in out})
+    return dict(sorted(out.items()))

@@ -32,10 +32,10 @@ def _header(spark: SparkSession, path: str, encoding: str) -> list[str]:
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a UTF-8 CSV with a header row; all columns text, plus
-    ``source_file`` (base name of the delivered file)."""
+    ``file_name`` (base name of the delivered file, for the audit log)."""
     df = (spark.read.option("header", True).option("escape", '"')
           .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    return df.withColumn("file_name", F.col("_metadata.file_name"))
 
 
 def read_csv_tolerant(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
@@ -62,4 +62,4 @@ def read_csv_tolerant(spark: SparkSession, path: str, encoding: str = "ISO-8859-
         return F.when(F.array_contains(na, F.col(f"`{c}`")), F.lit(None)).otherwise(F.col(f"`{c}`"))
 
     return df.select(*[clean(n).alias(n) for n in names],
-                     F.col("_metadata.file_name").alias("source_file"))
+                     F.col("_metadata.file_name").alias("file_name"))
