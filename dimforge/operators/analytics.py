@@ -119,20 +119,21 @@ def state_access_trend(rollup: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- risk
 
-def hospital_risk_ranks(fact: DataFrame) -> DataFrame:
+def hospital_risk_ranks(fact: DataFrame, row_bound: int | None = None) -> DataFrame:
     """Every fact row numbered by descending risk, overall and within its
     county (ties by hospital, date, type).
 
     Both numberings are global positions from the range-partitioned key
     operator; the county number is the position in (county, risk order) minus
     the county's first position, so a county holding a third of all rows is
-    still spread over many tasks.
+    still spread over many tasks.  ``row_bound`` (a proven bound on the
+    fact rows) lets a small fact skip range partitioning.
     """
     base = fact.select("date_dim_id", "hospital_dim_id", "hospital_type_dim_id",
                        "county_dim_id", "risk_access_index")
-    overall = assign_keys(base, risk_order(), "overall_rank")
+    overall = assign_keys(base, risk_order(), "overall_rank", row_bound=row_bound)
     by_county = assign_keys(overall, [F.col("county_dim_id").asc_nulls_last(), *risk_order()],
-                            "_pos")
+                            "_pos", row_bound=row_bound)
     firsts = by_county.groupBy("county_dim_id").agg(F.min("_pos").alias("_first"))
     out = by_county.join(firsts, "county_dim_id")
     return out.select(

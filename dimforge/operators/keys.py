@@ -15,13 +15,36 @@ from pyspark.sql import functions as F
 from dimforge.session import materialize
 
 
+# Frames whose estimated size is below this are numbered by one ordered
+# window: a single task sorting at most this much is cheaper than range
+# sampling, a shuffle and a checkpoint.
+SINGLE_TASK_BYTES = 64 * 1024 * 1024
+# The same choice from a proven row bound (rows of a pinned input the frame
+# cannot outnumber).
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a frame (an upper bound for scans,
+    filters, projections, aggregates and joins)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def assign_keys(df: DataFrame, order_by: list[Column], key_col: str,
-                offset: int = 0, num_partitions: int | None = None) -> DataFrame:
+                offset: int = 0, num_partitions: int | None = None,
+                single_task_bytes: int = SINGLE_TASK_BYTES,
+                row_bound: int | None = None) -> DataFrame:
     """Add ``key_col`` = offset + 1, 2, ... following ``order_by``.
 
     ``order_by`` must be a total order over the rows (break ties explicitly),
-    which makes the keys repeatable.
+    which makes the keys repeatable.  A frame known to be small (at most
+    ``SINGLE_TASK_ROWS`` by ``row_bound``, or bounded by the optimizer below
+    ``single_task_bytes``) is numbered by one ordered window; anything larger
+    takes the range-partitioned path.
     """
+    small = row_bound is not None and row_bound <= SINGLE_TASK_ROWS and single_task_bytes > 0
+    if small or estimated_bytes(df) <= single_task_bytes:
+        return assign_keys_bounded(df, order_by, key_col, offset)
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)

@@ -79,15 +79,17 @@ def scd2_versions(clean: DataFrame) -> DataFrame:
     )
 
 
-def county_dim(clean: DataFrame, poverty_bands=None) -> DataFrame:
+def county_dim(clean: DataFrame, poverty_bands=None, row_bound: int | None = None) -> DataFrame:
     """The type 2 county dimension with bands and keys.
 
     ``county_dim_id`` follows (start date, numeric fips): each batch's inserts
-    get keys above all earlier ones.
+    get keys above all earlier ones.  ``row_bound`` (the clean row count, which
+    versions cannot exceed) lets small dimensions skip range partitioning.
     """
     versions = scd2_versions(clean)
     banded = apply_bands(versions) if poverty_bands is None else apply_bands(versions, poverty_bands)
-    return assign_keys(banded, [F.col("scd2_start_date"), *_fips_order()], "county_dim_id")
+    return assign_keys(banded, [F.col("scd2_start_date"), *_fips_order()], "county_dim_id",
+                       row_bound=row_bound)
 
 
 COUNTY_DIM_COLUMNS = (
@@ -232,13 +234,13 @@ HOSPITAL_DIM_COLUMNS = (
 )
 
 
-def hospital_keys(states: DataFrame) -> DataFrame:
+def hospital_keys(states: DataFrame, row_bound: int | None = None) -> DataFrame:
     """``hospital_dim_id`` per facility: new facilities of each batch get keys
     above all earlier ones, in facility_id order."""
     firsts = states.filter(F.col("batch_date") == F.col("first_batch_date")) \
         .select("facility_id", "first_batch_date")
     return assign_keys(firsts, [F.col("first_batch_date"), F.col("facility_id")],
-                       "hospital_dim_id").select("facility_id", "hospital_dim_id")
+                       "hospital_dim_id", row_bound=row_bound).select("facility_id", "hospital_dim_id")
 
 
 def hospital_dim(states: DataFrame, keys: DataFrame) -> DataFrame:

@@ -252,7 +252,9 @@ def nonprofit_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hospital_risk_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return A.hospital_risk_ranks(Warehouse(spark, base_dir).hospital_access_fact)
+    w = Warehouse(spark, base_dir)
+    # Fact rows are distinct (facility, batch, type) triples of clean rows.
+    return A.hospital_risk_ranks(w.hospital_access_fact, row_bound=w.hospital_clean_rows)
 
 
 def county_risk_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,12 +22,27 @@ from dimforge.operators.reshape import pivot_attributes
 from dimforge.operators.scrub import (
     hospital_rules, scrub_county, scrub_hospital, state_reference,
 )
-from dimforge.session import materialize
+from dimforge.session import materialize_counted
 from dimforge.sources.tables import read_feed, read_table, table_path
 
 COUNTY_KEYS = ["batch_date", "fips_code", "state_code", "county_name"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A feed delivered as one large file (one Parquet row group) scans in a
+    single task, and everything up to the first shuffle (parsing, rule
+    expressions, partial aggregation) would run there.  The split count is
+    known when the plan is built; a feed of many files, as at scale, is left
+    alone so no extra shuffle of raw lines is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class Warehouse:
     """All layers of the warehouse for the tables in ``base_dir``."""
 
@@ -51,7 +66,7 @@ class Warehouse:
         rules = active_rules(self.header_rules, dataset)
         path = table_path(self.base_dir, name)
         columns = [r.source_column for r in rules] + ["source_file", "batch_date", "loaded_at"]
-        return stage(read_feed(self.spark, path, list(dict.fromkeys(columns))), rules)
+        return stage(spread(read_feed(self.spark, path, list(dict.fromkeys(columns)))), rules)
 
     @cached_property
     def hospital_feed(self) -> DataFrame:
@@ -107,11 +122,20 @@ class Warehouse:
     def hospital_scrubbed(self) -> DataFrame:
         return scrub_hospital(self.hospital_staged, self.rules)
 
+    @cached_property
+    def _hospital_clean_counted(self) -> tuple[DataFrame, int]:
+        return materialize_counted(self.hospital_scrubbed.filter(F.col("status") == "clean"))
+
     @cached_property
     def hospital_clean(self) -> DataFrame:
         """Clean hospital rows, pinned: every dimension and fact reads them,
         several times each (key ranges, checkpoints, joins)."""
-        return materialize(self.hospital_scrubbed.filter(F.col("status") == "clean"))
+        return self._hospital_clean_counted[0]
+
+    @cached_property
+    def hospital_clean_rows(self) -> int:
+        """Clean hospital rows: a bound on facilities and fact rows."""
+        return self._hospital_clean_counted[1]
 
     @cached_property
     def county_scrubbed(self) -> DataFrame:
@@ -121,17 +145,21 @@ class Warehouse:
     def county_scrubbed_lenient(self) -> DataFrame:
         return scrub_county(self.county_pivot, None, strict=False)
 
+    @cached_property
+    def _county_clean_counted(self) -> tuple[DataFrame, int]:
+        return materialize_counted(self.county_scrubbed.filter(F.col("status") == "clean"))
+
     @cached_property
     def county_clean(self) -> DataFrame:
         """Clean county rows, pinned for the same reason: the pivot behind them
         is the largest shuffle of the lineage and must run once."""
-        return materialize(self.county_scrubbed.filter(F.col("status") == "clean"))
+        return self._county_clean_counted[0]
 
     # ------------------------------------------------------------ dimensions
     @cached_property
     def county_dim_full(self) -> DataFrame:
         """County versions with keys and the next version's start date."""
-        return scd.county_dim(self.county_clean)
+        return scd.county_dim(self.county_clean, row_bound=self._county_clean_counted[1])
 
     @cached_property
     def county_dim(self) -> DataFrame:
@@ -147,7 +175,7 @@ class Warehouse:
 
     @cached_property
     def hospital_keys(self) -> DataFrame:
-        return scd.hospital_keys(self.hospital_states)
+        return scd.hospital_keys(self.hospital_states, row_bound=self.hospital_clean_rows)
 
     @cached_property
     def hospital_dim(self) -> DataFrame:
