@@ -223,50 +223,60 @@ def hospital_rating_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- access and risk
 
 def state_access_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hospitals per state and snapshot, with access per 100,000 people."""
     w = Warehouse(spark, base_dir)
     return A.state_access_rollup(w.state_ownership_fact, w.state_dim)
 
 
 def state_access_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each state's access per snapshot and its change since the previous one."""
     w = Warehouse(spark, base_dir)
     return A.state_access_trend(A.state_access_rollup(w.state_ownership_fact, w.state_dim))
 
 
 def hospital_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each hospital's risk per snapshot and its change since its previous snapshot."""
     return A.hospital_risk_trend(Warehouse(spark, base_dir).hospital_access_fact)
 
 
 def emergency_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """States by emergency hospitals per 100,000 people in the latest snapshot, lowest first."""
     w = Warehouse(spark, base_dir)
     return A.emergency_access_ranking(w.state_ownership_counts, w.state_dim)
 
 
 def birthing_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """States by birthing-friendly hospitals per 100,000 people in the latest snapshot, lowest first."""
     w = Warehouse(spark, base_dir)
     return A.birthing_access_ranking(w.state_ownership_counts, w.state_dim)
 
 
 def nonprofit_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-profit state facts of every snapshot ranked by access per 100,000 people, lowest first."""
     w = Warehouse(spark, base_dir)
     return A.nonprofit_access_ranking(w.state_ownership_fact, w.ownership_dim, w.state_dim)
 
 
 def hospital_risk_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every hospital fact row numbered by descending risk, overall and within its county."""
     w = Warehouse(spark, base_dir)
     # Fact rows are distinct (facility, batch, type) triples of clean rows.
     return A.hospital_risk_ranks(w.hospital_access_fact, row_bound=w.hospital_clean_rows)
 
 
 def county_risk_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per county version: hospital fact rows and their exact mean risk, with income and band."""
     w = Warehouse(spark, base_dir)
     return A.county_risk_stats(w.hospital_access_fact, w.county_dim)
 
 
 def poverty_band_income(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean income and number of county versions per poverty band, over all history."""
     return A.poverty_band_income(Warehouse(spark, base_dir).county_dim)
 
 
 def top_risk_hospitals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 highest-risk fact rows with county statistics and income against the band mean."""
     w = Warehouse(spark, base_dir)
     return A.top_risk_hospitals(w.hospital_access_fact, w.county_dim)
 
@@ -278,11 +288,13 @@ def risk_by_poverty_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def county_risk_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each county's mean risk in the latest snapshot as a percent rank within its state."""
     w = Warehouse(spark, base_dir)
     return A.county_risk_percentile(w.hospital_access_fact, w.county_dim)
 
 
 def unmatched_hospital_counties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hospitals per batch and state whose county matches no current county."""
     w = Warehouse(spark, base_dir)
     return unmatched_hospitals(w.hospital_states, w.county_snapshots).select(
         "batch_date", "state_code", F.col("hospitals").cast("bigint"),
@@ -290,6 +302,7 @@ def unmatched_hospital_counties(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def counties_without_hospital(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current counties that no hospital of the last batch matches."""
     w = Warehouse(spark, base_dir)
     last = w.hospital_batches.agg(F.max("batch_date").alias("batch_date"))
     present = w.hospital_states.join(F.broadcast(last), "batch_date")
@@ -297,6 +310,7 @@ def counties_without_hospital(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def emergency_access_by_income_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Emergency share and mean quality per snapshot and county income band."""
     w = Warehouse(spark, base_dir)
     return A.emergency_access_by_income_band(w.hospital_access_fact, w.county_dim)
 
@@ -304,51 +318,62 @@ def emergency_access_by_income_band(spark: SparkSession, base_dir: str) -> DataF
 # ---------------------------------------------------------------- deliveries
 
 def ownership_mix_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities of the latest delivery per census region and ownership group, with shares."""
     w = Warehouse(spark, base_dir)
     return A.ownership_mix_by_region(w.hospital_latest_clean, w.state_ref)
 
 
 def rating_distribution_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities of the latest delivery per state and rating, unrated included, with shares."""
     return A.rating_distribution_by_state(Warehouse(spark, base_dir).hospital_latest_clean)
 
 
 def hospital_type_mix_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facilities per delivery, state and normalised type."""
     return A.hospital_type_mix_by_state(Warehouse(spark, base_dir).hospital_latest_clean)
 
 
 # ---------------------------------------------------------------- counties
 
 def top_counties_by_poverty_per_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five current counties with the highest poverty rate in each state."""
     return A.top_counties_by_poverty_per_state(Warehouse(spark, base_dir).county_current)
 
 
 def income_poverty_correlation_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of current county income and poverty per state."""
     return A.income_poverty_correlation_by_state(Warehouse(spark, base_dir).county_current)
 
 
 def county_income_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current counties more than three standard deviations from their state's mean income."""
     return A.county_income_outliers(Warehouse(spark, base_dir).county_current)
 
 
 def county_value_jumps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County versions whose income moved by more than ten percent from the previous version."""
     return A.county_value_jumps(Warehouse(spark, base_dir).county_dim)
 
 
 def income_band_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counties by income band of their first and of their current version."""
     return A.income_band_transitions(Warehouse(spark, base_dir).county_dim)
 
 
 def rating_current_vs_prior(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state, facilities whose current rating improved, worsened or held against the prior."""
     return A.rating_current_vs_prior(Warehouse(spark, base_dir).hospital_dim)
 
 
 def county_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current counties sharing a lower-cased name within a state."""
     return A.county_name_collisions(Warehouse(spark, base_dir).county_current)
 
 
 # ---------------------------------------------------------------- approximate and sampled
 
 def approx_income_quantiles_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate income quartiles of current counties per state (exact counts)."""
     cur = Warehouse(spark, base_dir).county_current.filter(
         F.col("median_household_income").isNotNull())
     return approx.approx_quantiles(cur, ["state_code"], "median_household_income",
@@ -356,11 +381,13 @@ def approx_income_quantiles_by_state(spark: SparkSession, base_dir: str) -> Data
 
 
 def approx_distinct_facilities_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct facilities ever delivered per raw state value."""
     feed = Warehouse(spark, base_dir).hospital_feed
     return approx.approx_distinct(feed, ["state"], "facility_id", "facilities")
 
 
 def approx_distinct_counties_by_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct county areas per county delivery, with exact line counts."""
     feed = Warehouse(spark, base_dir).county_feed
     areas = approx.approx_distinct(feed, ["batch_date"], "fips", "areas")
     lines = feed.groupBy("batch_date").agg(F.count(F.lit(1)).alias("lines"))
@@ -369,6 +396,7 @@ def approx_distinct_counties_by_batch(spark: SparkSession, base_dir: str) -> Dat
 
 
 def sampled_quarantine_review(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A uniform sample of up to 100 rejected hospital lines per reason for review."""
     rejected = Warehouse(spark, base_dir).hospital_scrubbed.filter(F.col("status") == "rejected")
     cols = rejected.select("reason", "facility_id", "batch_date", "loaded_at", "zip_code",
                            "emergency_services", "birthing_friendly_designation")
@@ -376,6 +404,7 @@ def sampled_quarantine_review(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_risk_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate deciles of the risk index in every snapshot."""
     fact = Warehouse(spark, base_dir).hospital_access_fact
     return approx.approx_deciles(fact, ["date_dim_id"], "risk_access_index")
 
@@ -392,6 +421,7 @@ def _latest_fact_hospitals(w: Warehouse) -> DataFrame:
 
 
 def rating_income_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per census region, least squares of hospital rating on county income and poverty."""
     w = Warehouse(spark, base_dir)
     rows = (_latest_fact_hospitals(w).filter(F.col("overall_rating_2025").isNotNull())
             .join(F.broadcast(w.state_dim.select("state_code", "census_region")),
@@ -402,6 +432,7 @@ def rating_income_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def county_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current counties in six segments of similar standardised income and poverty."""
     measures = ["median_household_income", "poverty_rate", "poverty_rate_0_17",
                 "deep_poverty_rate"]
     cur = Warehouse(spark, base_dir).county_current
@@ -417,6 +448,7 @@ def county_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rating_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted integer rating of every hospital of the latest snapshot (held-out ids end in 0)."""
     w = Warehouse(spark, base_dir)
     rows = _latest_fact_hospitals(w)
     one = rows.groupBy("hospital_dim_id").agg(F.min("hospital_type_dim_id").alias("hospital_type_dim_id"))
