@@ -155,23 +155,28 @@ HOSPITAL_CONTENT = (
 
 
 def latest_per_batch(clean: DataFrame, key: str = "facility_id",
-                     content: tuple[str, ...] = HOSPITAL_CONTENT) -> DataFrame:
+                     content: tuple[str, ...] = HOSPITAL_CONTENT,
+                     fail_on_tie: bool = True) -> DataFrame:
     """The row with the latest ``loaded_at`` per (key, batch_date).
 
-    Exact repeats are one row; two different rows sharing the latest
-    ``loaded_at`` fail the job when it runs.  Pure aggregation, so a hot key is
-    combined map-side before the shuffle.
+    Exact repeats are one row.  Two different rows sharing the latest
+    ``loaded_at`` fail the job when it runs (the dimension load must not
+    guess); with ``fail_on_tie`` off the greatest row in content-column
+    order (NULL lowest) is taken instead, for reports that only count
+    facilities.  Pure
+    aggregation, so a hot key is combined map-side before the shuffle.
     """
     h = F.xxhash64(*[F.col(c) for c in content])
+    rest = [F.col(c) for c in content if c != key]
     per = clean.groupBy(key, "batch_date").agg(
-        F.max_by(F.struct(*[F.col(c) for c in content if c != key], F.col("loaded_at")),
-                 F.struct(F.col("loaded_at"), h)).alias("_row"),
+        F.max_by(F.struct(*rest, F.col("loaded_at")),
+                 F.struct(F.col("loaded_at"), F.struct(*rest))).alias("_row"),
         F.max(F.struct(F.col("loaded_at"), h.alias("h"))).alias("_hi"),
         F.max(F.struct(F.col("loaded_at"), F.bitwise_not(h).alias("h"))).alias("_lo"))
     tie = F.col("_hi.h") != F.bitwise_not(F.col("_lo.h"))
     # The check rides on batch_date, which every consumer reads (joins,
     # windows), so column pruning cannot drop it.
-    checked = F.when(tie, F.raise_error(F.concat(
+    checked = F.when(tie & F.lit(fail_on_tie), F.raise_error(F.concat(
         F.lit("different rows share the latest loaded_at for "), F.col(key)))) \
         .otherwise(F.col("batch_date"))
     fields = [F.col(f"_row.{c}").alias(c) for c in content if c != key]

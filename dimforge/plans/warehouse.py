@@ -183,8 +183,10 @@ class Warehouse:
 
     @cached_property
     def hospital_latest_clean(self) -> DataFrame:
-        """Per facility and batch, the clean row with the latest loaded_at."""
-        return scd.latest_per_batch(self.hospital_clean)
+        """Per facility and batch, the clean row with the latest loaded_at
+        (ties between different rows resolved to the greatest content; the
+        dimension load itself refuses them)."""
+        return scd.latest_per_batch(self.hospital_clean, fail_on_tie=False)
 
     @cached_property
     def state_presence(self) -> DataFrame:
