@@ -32,3 +32,9 @@ def test_scan_reads_only_needed_columns(spark, tables_root):
 def test_top_k_is_taken_before_ranking(spark, tables_root):
     text = plan_text(queries.top_risk_hospitals(spark, f"{tables_root}/sf0.001"))
     assert "TakeOrderedAndProject" in text
+
+
+@pytest.mark.parametrize("name", ["top_counties_by_poverty_per_state", "sampled_quarantine_review"])
+def test_group_limits_apply_before_the_shuffle(spark, tables_root, name):
+    text = plan_text(getattr(queries, name)(spark, f"{tables_root}/sf0.001"))
+    assert "WindowGroupLimit" in text and "Partial" in text
