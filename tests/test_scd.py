@@ -165,3 +165,11 @@ def test_scd1_closed_form_equals_batch_merges(spark, seed):
             continue
         dim = scd.scd1_merge(dim, states).cache()
     assert collect_sorted(closed, ["state_code"]) == collect_sorted(dim, ["state_code"])
+
+
+def test_reports_resolve_tied_corrections_by_content_order(spark):
+    a = hospital_row("010001", BATCHES[0], 1, 1, "3", name="A NAME")
+    b = hospital_row("010001", BATCHES[0], 0, 1, "3", name="B NAME")
+    rows = scd.latest_per_batch(spark.createDataFrame([a, b, b], CLEAN_HOSPITAL),
+                                fail_on_tie=False).collect()
+    assert len(rows) == 1 and rows[0]["facility_name"] == "B NAME"
