@@ -3,8 +3,8 @@
 A text is a lattice of vocabulary pieces.  A forward Viterbi pass gives the best
 score from the start to every place; a backward A* search uses these scores as exact
 estimates of what is left, so it yields segmentations in order of score.  No piece
-spans the gap between two words, so each distinct word is searched once per task, and
-the n best of a text are put together from those of its words.
+goes beyond one word, so each distinct word is looked at once per task, and the n best
+of a text are put together from those of the words that cost least to change.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
 _SCHEMA = "doc_id long, rank int, score double, ids array<int>, exact boolean"
-_WORD = re.compile(r" +[^ \n]*|[^ \n]+|\n")
+#: Letters, or other characters, with the spaces before them: what no piece
+#: of a vocabulary split by script goes beyond.
+_WORD = re.compile(r" *[^\W\d_¹²³]+| *(?:[^\w \n]|[\d_¹²³])+|\n| +")
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Vocabulary:
                 byte_ids[value], spelling[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 text = piece.replace("▁", " ")
-                if re.search(r"[^ ] |\n", text):
+                if _WORD.fullmatch(text) is None:
                     raise ValueError(f"piece {i} goes beyond one word")
                 pieces.append((text, model.get_score(i), i))
                 spelling[i] = text.encode()
@@ -68,16 +70,49 @@ class Lattice:
             self.pieces.add_word(text, (len(text), score, (i,)))
         self.pieces.make_automaton()
 
-    def best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
-        """The ``n`` best (score, ids), or all if there are fewer."""
+    def forward(self, word: str) -> tuple[list[list], list[float]]:
+        """The pieces (start, score, ids) ending at each place of the word, and the
+        best score from the start to there."""
         edges: list[list] = [[] for _ in range(len(word) + 1)]
         for last, (size, score, ids) in self.pieces.iter(word):
             edges[last + 1].append((last + 1 - size, score, ids))
-        forward = [0.0]
+        best = [0.0]
         for end, char in enumerate(word, 1):
             if char not in self.single:
                 edges[end].append((end - 1, self.unknown, tuple(self.bytes[b] for b in char.encode())))
-            forward.append(max([forward[start] + score for start, score, _ in edges[end]]))
+            best.append(max([best[start] + score for start, score, _ in edges[end]]))
+        return edges, best
+
+    def best_two(self, word: str) -> tuple[float, list[int], float]:
+        """The best score and ids, and how much the second best scores less."""
+        none, size = -np.inf, len(word)
+        top, second, back = [0.0] + [none] * size, [none] * (size + 1), [(0, ())] * (size + 1)
+        if self.single.issuperset(word):
+            edges = self.pieces.iter(word)  # in order of their ends
+        else:
+            edges = [(end - 1, (end - start, score, ids)) for end, own in enumerate(self.forward(word)[0])
+                     for start, score, ids in own]
+        for last, (length, score, ids) in edges:
+            end = last + 1
+            start = end - length
+            value, other = top[start] + score, second[start] + score
+            if value > top[end]:
+                value, top[end] = top[end], value
+                back[end] = start, ids
+            if value > second[end]:
+                second[end] = value
+            if other > second[end]:
+                second[end] = other
+        pieces: list[tuple[int, ...]] = []
+        place = size
+        while place:
+            place, ids = back[place]
+            pieces.append(ids)
+        return top[-1], [i for ids in reversed(pieces) for i in ids], top[-1] - second[-1]
+
+    def best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best (score, ids), or all if there are fewer."""
+        edges, forward = self.forward(word)
         found, order = [], count()
         heap = [(-forward[-1], len(word), 0, 0.0, None)]
         while heap and len(found) < n:
@@ -96,38 +131,42 @@ class Lattice:
 
 
 class _Words(dict):
-    """Number of each word's best segmentation; the next best follow it."""
+    """Numbers of words' best segmentations, in tables of ids, scores and the loss
+    that comes with the next best."""
 
-    def __init__(self, lattice: Lattice, n: int):
-        self.lattice, self.n = lattice, n
+    def __init__(self, lattice: Lattice):
+        self.lattice = lattice
         self.ids, self.begin, self.score, self.loss = array("i"), array("q", [0]), array("d"), array("d")
+        self.others: dict[str, list[tuple[float, int]]] = {}
+
+    def _add(self, score: float, ids: list[int], loss: float) -> int:
+        self.ids.extend(ids)
+        self.begin.append(len(self.ids))
+        self.score.append(score)
+        self.loss.append(loss)
+        return len(self.score) - 1
 
     def __missing__(self, word: str) -> int:
-        number = self[word] = len(self.score)
-        found = self.lattice.best(word, self.n)
-        for i, (score, ids) in enumerate(found):
-            self.ids.extend(ids)
-            self.begin.append(len(self.ids))
-            self.score.append(score)
-            self.loss.append(score - found[i + 1][0] if i + 1 < len(found) else np.inf)
+        self[word] = number = self._add(*self.lattice.best_two(word))
         return number
 
-
-def _variants(numbers: np.ndarray, loss: np.ndarray, n: int) -> list[dict[int, int]]:
-    """The ``n`` cheapest ways to swap words' segmentations for worse ones: place to
-    step down.  Only the n - 1 words with the cheapest first step can take part."""
-    first = loss[numbers]
-    places = np.argpartition(first, n - 2)[:n - 1] if len(first) >= n else np.arange(len(first))
-    ways: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-    for place in places.tolist():
-        more, total = [], 0.0
-        for step in range(1, n):
-            total += loss[numbers[place] + step - 1]
-            if total == np.inf:
-                break
-            more += [(cost + total, way | {place: step}) for cost, way in ways]
-        ways = heapq.nsmallest(n, ways + more, key=lambda w: w[0])
-    return [way for _, way in ways]
+    def worse(self, word: str, n: int) -> list[tuple[float, int]]:
+        """(loss, number) of the segmentations from the second to the ``n``-th."""
+        if word not in self.others:
+            (top, _), *rest = self.lattice.best(word, n)
+            self.others[word] = [(top - score, self._add(score, ids, 0.0)) for score, ids in rest]
+        return self.others[word]
+
+    def variants(self, words: list[str], loss: np.ndarray, n: int) -> list[dict[int, int]]:
+        """The ``n`` cheapest ways to replace words' segmentations: number by place.
+        Only the n - 1 words with the smallest ``loss`` can take part."""
+        places = np.argpartition(loss, n - 2)[:n - 1] if len(loss) >= n else np.arange(len(loss))
+        ways: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+        for place in places.tolist():
+            more = [(cost + extra, way | {place: number}) for extra, number in self.worse(words[place], n)
+                    for cost, way in ways]
+            ways = heapq.nsmallest(n, ways + more, key=lambda w: w[0])
+        return [way for _, way in ways]
 
 
 def _gather(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -162,31 +201,32 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n: int = 1, words_kept: int
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = Lattice(vocabulary)
-        known = _Words(lattice, n)
+        known = _Words(lattice)
         letters = np.frombuffer(b"".join(vocabulary.spelling), dtype=np.uint8)
         spelled = np.array([len(s) for s in vocabulary.spelling])
         letter_at = np.cumsum(spelled) - spelled
         for doc_ids, texts in _texts(batches, 1_000_000):
             if len(known) > words_kept:
-                known = _Words(lattice, n)
-            rows = [[known[w] for w in _WORD.findall(" " + t)] if t else [] for t in texts]
-            ids, begin, score, loss = (np.array(x) for x in (known.ids, known.begin, known.score, known.loss))
+                known = _Words(lattice)
+            rows = [_WORD.findall(" " + t) if t else [] for t in texts]
             out, owner, ranks = [], [], []
-            for i, row in enumerate(rows):
-                numbers = np.array(row, dtype=np.int64)
-                for rank, way in enumerate(_variants(numbers, loss, n) if n > 1 and row else [{}], 1):
+            numbered = [np.fromiter(map(known.__getitem__, row), np.int64, len(row)) for row in rows]
+            loss = np.array(known.loss)
+            for i, (row, numbers) in enumerate(zip(rows, numbered)):
+                for rank, way in enumerate(known.variants(row, loss[numbers], n) if n > 1 else [{}], 1):
                     changed = numbers.copy() if way else numbers
-                    for place, step in way.items():
-                        changed[place] += step
+                    for place, number in way.items():
+                        changed[place] = number
                     out.append(changed)
                     owner.append(i)
                     ranks.append(rank)
+            ids, begin, score = (np.array(x) for x in (known.ids, known.begin, known.score))
             sizes = np.array([len(x) for x in out])
             numbers = np.concatenate(out)
             length = begin[numbers + 1] - begin[numbers]
             tokens = _gather(ids, begin[numbers], length)
             ends = np.concatenate(([0], np.cumsum(sizes)))
-            total = np.bincount(np.repeat(np.arange(len(out)), sizes), score[numbers], len(out))
+            total = np.bincount(np.repeat(np.arange(len(out)), sizes), score[numbers], len(out)).astype(float)
             at = np.concatenate(([0], np.cumsum(length)))[ends]
             text = _gather(letters, letter_at[tokens], spelled[tokens]).tobytes()
             text_at = np.concatenate(([0], np.cumsum(spelled[tokens])))[at]
