@@ -66,13 +66,16 @@ class Words:
         """The text number of each word."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
-    def grams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+    def grams(self, n: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all runs of ``n`` consecutive words within one text, and
-        for text ``i`` its runs ``at[i]:at[i + 1]``."""
-        counts = np.maximum(np.diff(self.first) - n + 1, 0)
+        for text ``i`` its runs ``at[i]:at[i + 1]``.  With ``short``, a text of
+        fewer words is one run."""
+        words = np.diff(self.first)
+        counts = np.maximum(words - n + 1, words > 0 if short else 0)
         at = np.concatenate(([0], np.cumsum(counts)))
         begin = np.arange(at[-1]) + np.repeat(self.first[:-1] - at[:-1], counts)
-        return _range_hashes(self.hashes, begin, begin + n, _WORD_BASE), at
+        end = np.minimum(begin + n, np.repeat(self.first[1:], counts))
+        return _range_hashes(self.hashes, begin, end, _WORD_BASE), at
 
 
 def split_words(texts: Iterable[str | None], lower: bool = False) -> Words:
