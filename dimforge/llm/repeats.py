@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 from dimforge.llm.words import Words, mix, slices, split_words
 
+NO_ID = -(1 << 63)
+
 
 def _filed(words: Words, window: int, prefix: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each window: its first word, the place of its prefix, and its prefix."""
@@ -122,11 +124,17 @@ def _subtrees(window: int):
     return run
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with a number for a null doc_id: joins on it then need no
+    filter, and Spark moves the texts once for all of them."""
+    return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
+
+
 def repeated_passages(docs: DataFrame, window: int = 13, prefix: int = 6, subtree_docs: int = 2000) -> DataFrame:
     """Spans of words (doc_id, start, stop) covered by windows of ``window`` words that
     also occur in a document with a smaller doc_id.  Spans of a document may overlap.
     A prefix of more than ``subtree_docs`` documents is extended."""
-    texts = docs.select("doc_id", "text")
+    texts = _keyed(docs)
     filed = texts.mapInPandas(_prefixes(window, prefix), "doc_id long, gram long")
     shared = filed.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1")
     marks = filed.join(shared, "gram").withColumn("many", F.col("docs") > subtree_docs)
@@ -167,13 +175,15 @@ def remove_repeats(docs: DataFrame, window: int = 13, subtree_docs: int = 2000)
     Returns doc_id, kept (the words left, joined by one space), n_words and n_removed.
     Words are runs of characters other than ASCII white space, compared unchanged.  A
     null text has no words; texts shorter than a window stay whole.  What repeats only
-    within one document stays.  Rows that repeat a doc_id are treated as one document.
+    within one document stays.  Rows that repeat a doc_id are treated as one document, and so are
+    those without one, which come before all others.
     No rows give no rows; other columns are ignored.
     """
     spans = (repeated_passages(docs, window, subtree_docs=subtree_docs).groupBy("doc_id")
              .agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("spans")))
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
-            .mapInPandas(_strip, "doc_id long, kept string, n_words long, n_removed long"))
+    return (_keyed(docs).join(spans, "doc_id", "left")
+            .mapInPandas(_strip, "doc_id long, kept string, n_words long, n_removed long")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
