@@ -6,13 +6,13 @@ four predictions are combined in the logistic domain by weights that a gate sele
 bit's place, and how many orders know the context).  The weights are learned online,
 each step correcting them by the error of the prediction.
 
-What a byte costs depends only on itself and the four before it, so a batch computes
-each distinct run of five bytes once.
+What a byte costs depends only on itself and the four before it.  So the model learns
+from the counts of all runs of five bytes, and a batch scores each distinct run once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -26,8 +26,6 @@ from dimforge.session import materialize
 
 ORDERS = 4
 SLOT_BITS = 18
-#: More text at once means fewer distinct runs, but more memory.
-PART_CHARS = 4_000_000
 SLOTS = ORDERS << SLOT_BITS
 GATES = 8 * (ORDERS + 1)
 #: Added to both counts of a context.
@@ -35,18 +33,17 @@ PRIOR = 0.4
 START = np.tile(np.append(np.full(ORDERS, 0.3), 0.0), (GATES, 1))
 
 
-def byte_runs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct runs of five bytes (the last being the one to predict), how often each
-    occurs, the run of every byte, and each text's number of bytes."""
+def byte_runs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte the run of five that ends with it, and each text's number of
+    bytes."""
     parts = [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]
     size = np.array([len(p) for p in parts], dtype=np.int64)
-    data = np.frombuffer(b"".join(bytes(ORDERS) + p for p in parts), dtype=np.uint8).astype(np.uint64)
+    data = np.frombuffer(b"".join(bytes(ORDERS) + p for p in parts), dtype=np.uint8)
     place = np.arange(size.sum()) + ORDERS * (np.repeat(np.arange(len(parts)), size) + 1)
     run = np.zeros(len(place), dtype=np.uint64)
     for back in range(ORDERS, -1, -1):
         run = (run << np.uint64(8)) | data[place - back]
-    distinct, of, times = np.unique(run, return_inverse=True, return_counts=True)
-    return distinct, times, of, size
+    return run, size
 
 
 def bits(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -63,15 +60,40 @@ def bits(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (byte >> np.uint64(7 - n)) & np.uint64(1), np.stack(slots)
 
 
+def _tally(hashes: Callable[[pd.Series], np.ndarray], most: int = 2_000_000):
+    """Count what ``hashes`` finds in texts, as rows (key, n).  About ``most`` keys are
+    held at a time."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.Series] = []
+        for part in slices(batches):
+            key, times = np.unique(hashes(part["text"]), return_counts=True)
+            held.append(pd.Series(times, index=key.view(np.int64)))
+            if sum(map(len, held)) > most:
+                held = [pd.concat(held).groupby(level=0).sum()]
+                if len(held[0]) > most // 2:
+                    yield pd.DataFrame({"key": held[0].index, "n": held[0].to_numpy()})
+                    held = []
+        if held:
+            total = pd.concat(held).groupby(level=0).sum()
+            yield pd.DataFrame({"key": total.index, "n": total.to_numpy()})
+    return run
+
+
+def count_keys(texts: DataFrame, hashes: Callable[[pd.Series], np.ndarray]) -> DataFrame:
+    """How often each key that ``hashes`` finds occurs in all texts."""
+    return materialize(texts.select("text").mapInPandas(_tally(hashes), "key long, n long")
+                       .groupBy("key").agg(F.sum("n").alias("n")))
+
+
 def _count_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """A partition's counts of 0 and 1 in every slot."""
     counts = np.zeros((2, SLOTS))
-    for part in slices(batches, max_chars=PART_CHARS):
-        runs, times, _, _ = byte_runs(part["text"])
-        for bit, slots in bits(runs):
+    for part in batches:
+        times = part["n"].to_numpy()
+        for bit, slots in bits(part["key"].to_numpy().view(np.uint64)):
             for value in (0, 1):
                 own = bit == value
-                counts[value] += np.bincount(slots[:, own].ravel(), np.tile(times[own], ORDERS), SLOTS)
+                np.add.at(counts[value], slots[:, own].ravel(), np.tile(times[own], ORDERS))
     seen = np.flatnonzero(counts.any(axis=0))
     yield pd.DataFrame({"slot": seen, "zeros": counts[0, seen].astype(np.int64), "ones": counts[1, seen].astype(np.int64)})
 
@@ -81,25 +103,22 @@ def _mix(weights: np.ndarray, inputs: np.ndarray, gate: np.ndarray) -> np.ndarra
     return np.einsum("ij,ji->i", chosen[:, :-1], inputs) + chosen[:, -1]
 
 
-def _learn(counts: np.ndarray, batch: int = 16_384, rate: float = 0.1):
+def _learn(counts: np.ndarray, rate: float = 0.1):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Weights learned online over a partition, times the bytes they have seen.
         An occurrence's own count is taken out of its prediction."""
         weights, seen = START.copy(), 0
-        for part in slices(batches, max_chars=PART_CHARS):
-            runs, times, _, _ = byte_runs(part["text"])
-            order = np.random.default_rng(1).permutation(len(runs))
-            for low in range(0, len(runs), batch):
-                own = order[low:low + batch]
-                for n, (bit, slots) in enumerate(bits(runs[own])):
-                    ones, zeros = counts[1][slots] - bit, counts[0][slots] - (1 - bit.astype(np.float64))
-                    inputs = np.log((np.maximum(ones, 0) + PRIOR) / (np.maximum(zeros, 0) + PRIOR))
-                    gate = n * (ORDERS + 1) + (ones + zeros > 0).sum(axis=0)
-                    error = (bit - 1 / (1 + np.exp(-_mix(weights, inputs, gate)))) * times[own]
-                    mass = np.bincount(gate, times[own], GATES) + 1
-                    for i in range(ORDERS):
-                        weights[:, i] += rate * np.bincount(gate, error * inputs[i], GATES) / mass
-                    weights[:, -1] += rate * np.bincount(gate, error, GATES) / mass
+        for part in batches:
+            runs, times = part["key"].to_numpy().view(np.uint64), part["n"].to_numpy()
+            for n, (bit, slots) in enumerate(bits(runs)):
+                ones, zeros = counts[1][slots] - bit, counts[0][slots] - (1 - bit.astype(np.float64))
+                inputs = np.log((np.maximum(ones, 0) + PRIOR) / (np.maximum(zeros, 0) + PRIOR))
+                gate = n * (ORDERS + 1) + (ones + zeros > 0).sum(axis=0)
+                error = (bit - 1 / (1 + np.exp(-_mix(weights, inputs, gate)))) * times
+                mass = np.bincount(gate, times, GATES) + 1
+                for i in range(ORDERS):
+                    weights[:, i] += rate * np.bincount(gate, error * inputs[i], GATES) / mass
+                weights[:, -1] += rate * np.bincount(gate, error, GATES) / mass
             seen += int(times.sum())
         yield pd.DataFrame({"place": np.arange(weights.size), "total": weights.ravel() * seen, "seen": float(seen)})
     return run
@@ -124,7 +143,8 @@ class BitModel:
 
     def score(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability and number of bytes of each text."""
-        runs, _, of, size = byte_runs(texts)
+        every, size = byte_runs(texts)
+        runs, of = np.unique(every, return_inverse=True)
         owner = np.repeat(np.arange(len(size)), size)
         return np.bincount(owner, self.last_byte(runs)[of], len(size)).astype(float), size
 
@@ -133,41 +153,31 @@ def fit(training: DataFrame) -> BitModel:
     """Learn from every row's text.  The model's size is fixed, so it can go through
     the driver; counts and weights are summed by Spark.  Without rows all bits are
     equally likely."""
-    texts = training.select("text")
-    table = (texts.mapInPandas(_count_bits, "slot long, zeros long, ones long").groupBy("slot")
+    runs = count_keys(training, lambda texts: byte_runs(texts)[0])
+    table = (runs.mapInPandas(_count_bits, "slot long, zeros long, ones long").groupBy("slot")
              .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toPandas())
     counts = np.zeros((2, SLOTS), dtype=np.float32)
     counts[:, table["slot"]] = table[["zeros", "ones"]].to_numpy().T
-    learned = (texts.mapInPandas(_learn(counts), "place int, total double, seen double").groupBy("place")
+    learned = (runs.mapInPandas(_learn(counts), "place int, total double, seen double").groupBy("place")
                .agg((F.sum("total") / F.nullif(F.sum("seen"), F.lit(0.0))).alias("weight")).dropna().toPandas())
     weights = START.copy()
     weights.ravel()[learned["place"]] = learned["weight"]
     return BitModel(counts, weights)
 
 
-def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of hashed words, gathered over parts of a partition."""
-    held: list[pd.Series] = []
-    for part in slices(batches):
-        word, times = np.unique(split_words(part["text"], lower=True).hashes.view(np.int64), return_counts=True)
-        held.append(pd.Series(times, index=word))
-        if sum(map(len, held)) > 2_000_000:
-            total = pd.concat(held).groupby(level=0).sum()
-            held = [total]
-            if len(total) > 1_000_000:
-                yield pd.DataFrame({"word": total.index, "n": total.to_numpy()})
-                held = []
-    if held:
-        total = pd.concat(held).groupby(level=0).sum()
-        yield pd.DataFrame({"word": total.index, "n": total.to_numpy()})
+def _words(texts: pd.Series) -> np.ndarray:
+    return split_words(texts, lower=True).hashes
 
 
 def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct words of each block."""
-    for part in slices(batches, max_chars=16_000_000):
+    held: dict[int, np.ndarray] = {}
+    for part in slices(batches):
         for block, rows in part.groupby("block"):
-            yield pd.DataFrame({"word": np.unique(split_words(rows["text"], lower=True).hashes.view(np.int64)),
-                                "block": block})
+            own = np.unique(_words(rows["text"]))
+            held[block] = np.union1d(held[block], own) if block in held else own
+    for block, words in held.items():
+        yield pd.DataFrame({"key": words.view(np.int64), "block": block})
 
 
 def score_texts(docs: DataFrame, is_training: Column, block_chars: int = 16_000_000) -> DataFrame:
@@ -188,8 +198,7 @@ def score_texts(docs: DataFrame, is_training: Column, block_chars: int = 16_000_
     texts = docs.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("training"))
     training = texts.where("training")
     model = fit(training)
-    counts = materialize(training.select("text").mapInPandas(_count_words, "word long, n long")
-                         .groupBy("word").agg(F.sum("n").alias("n")))
+    counts = count_keys(training, _words)
     words = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("all")).first()
     size = texts.agg(F.sum(F.length("text") + 100).alias("chars"), F.count_if("training").alias("ends")).first()
     ends = size["ends"]
@@ -197,16 +206,16 @@ def score_texts(docs: DataFrame, is_training: Column, block_chars: int = 16_000_
     below = tokens + distinct + 1
     blocks = ceil((size["chars"] or 1) / block_chars)
     tasks = max(blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = (texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    # Both uses of this take all its columns, so that Spark moves the texts once.
+    dealt = (texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
              .repartition(tasks, "block"))
-    asked = (dealt.select("text", "block").mapInPandas(_words_of_blocks, "word long, block int")
-             .join(counts, "word"))
+    asked = dealt.mapInPandas(_words_of_blocks, "key long, block int").join(counts, "key")
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.drop_duplicates("word").sort_values("word")
-        word, times = np.append(known["word"].to_numpy(), np.iinfo(np.int64).max), np.append(known["n"].to_numpy(), 0)
+        known = known.drop_duplicates("key").sort_values("key")
+        word, times = np.append(known["key"].to_numpy(), np.iinfo(np.int64).max), np.append(known["n"].to_numpy(), 0)
         out = []
-        for part in slices([rows], max_chars=PART_CHARS):
+        for part in slices([rows]):
             own = split_words(part["text"], lower=True)
             at = np.searchsorted(word[:-1], own.hashes.view(np.int64))
             c = np.where(word[at] == own.hashes.view(np.int64), times[at], 0)
