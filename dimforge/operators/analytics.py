@@ -119,21 +119,19 @@ def state_access_trend(rollup: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- risk
 
-def hospital_risk_ranks(fact: DataFrame, row_bound: int | None = None) -> DataFrame:
+def hospital_risk_ranks(fact: DataFrame) -> DataFrame:
     """Every fact row numbered by descending risk, overall and within its
     county (ties by hospital, date, type).
 
     Both numberings are global positions from the range-partitioned key
     operator; the county number is the position in (county, risk order) minus
     the county's first position, so a county holding a third of all rows is
-    still spread over many tasks.  ``row_bound`` (a proven bound on the
-    fact rows) lets a small fact skip range partitioning.
+    still spread over many tasks.
     """
     base = fact.select("date_dim_id", "hospital_dim_id", "hospital_type_dim_id",
                        "county_dim_id", "risk_access_index")
-    overall = assign_keys(base, risk_order(), "overall_rank", row_bound=row_bound)
-    by_county = assign_keys(overall, [F.col("county_dim_id").asc_nulls_last(), *risk_order()],
-                            "_pos", row_bound=row_bound)
+    overall = assign_keys(base, risk_order(), "overall_rank")
+    by_county = assign_keys(overall, [F.col("county_dim_id").asc_nulls_last(), *risk_order()], "_pos")
     firsts = by_county.groupBy("county_dim_id").agg(F.min("_pos").alias("_first"))
     out = by_county.join(firsts, "county_dim_id")
     return out.select(
@@ -231,14 +229,21 @@ def risk_by_poverty_band(fact: DataFrame, county_dim: DataFrame) -> DataFrame:
 
 def county_risk_percentile(fact: DataFrame, county_dim: DataFrame) -> DataFrame:
     """Each county version's exact mean risk in the latest snapshot, as a
-    percent rank within its state.  One row per county: a state's window
-    holds its counties, a number bounded by geography, not by the feeds."""
+    percent rank within its state.  Ranks are differences of global positions, so a
+    state with very many counties is still spread over many tasks."""
     per = _risk_per_county(latest(fact, "date_dim_id"))
     j = per.join(county_dim.select("county_dim_id", "state_code", "fips_code"), "county_dim_id")
     avg = exact_mean_double(F.col("_units"), F.col("_n"), 2)
-    w = Window.partitionBy("state_code").orderBy("avg_risk")
-    return (j.select("state_code", "county_dim_id", "fips_code", avg.alias("avg_risk"))
-            .withColumn("percent_rank", F.percent_rank().over(w)))
+    rows = assign_keys(j.select("state_code", "county_dim_id", "fips_code", avg.alias("avg_risk")),
+                       [F.col("state_code"), F.col("avg_risk"), F.col("county_dim_id")], "_pos")
+    level = rows.groupBy("state_code", "avg_risk").agg(F.min("_pos").alias("_at"), F.count("*").alias("_n"))
+    state = level.groupBy("state_code").agg(F.min("_at").alias("_first"), F.sum("_n").alias("_all"))
+    ranks = level.alias("l").join(state.alias("s"), F.col("l.state_code").eqNullSafe(F.col("s.state_code"))).select(
+        F.col("l.state_code").alias("_state"), F.col("l.avg_risk").alias("_risk"),
+        F.when(F.col("_all") == 1, 0.0).otherwise((F.col("_at") - F.col("_first")) / (F.col("_all") - 1))
+        .alias("percent_rank"))
+    same = F.col("state_code").eqNullSafe(F.col("_state")) & F.col("avg_risk").eqNullSafe(F.col("_risk"))
+    return rows.join(ranks, same).select("state_code", "county_dim_id", "fips_code", "avg_risk", "percent_rank")
 
 
 def emergency_access_by_income_band(fact: DataFrame, county_dim: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Approximate aggregates and sampling.
 
-Sketches keep a fixed-size state per group (HyperLogLog++ registers, a
+Sketches keep a fixed-size state per group (a theta sketch, a
 Greenwald-Khanna summary), merge map-side and never gather a group's rows.
 """
 
@@ -9,36 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps the
-# estimate well inside a 5% tolerance.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly, so small groups
-# (where a sketch's absolute error matters most) come out exact.
-EXACT_BELOW = 1000
+# The sketch keeps up to 2**14 hashes a group: counts below that are exact, larger
+# ones are within about 1%.
+DISTINCT_LOG_SIZE = 14
 # Accuracy of the quantile summary (relative rank error 1 / accuracy).
 QUANTILE_ACCURACY = 10000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def approx_distinct(df: DataFrame, group: list[str], col: str, out: str) -> DataFrame:
-    """Distinct ``col`` values per group (NULL keys a group of their own):
-    a HyperLogLog++ estimate, replaced by an exact two-stage count for groups
-    whose estimate is small."""
-    est = df.groupBy(*group).agg(F.approx_count_distinct(col, DISTINCT_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select(*group)
-    picked = df.join(small, _null_safe_on(df, small, group), "left_semi")
-    exact = (picked.select(*group, col).distinct().groupBy(*group)
-             .agg(F.count(col).alias("_exact")))
-    joined = est.join(exact, _null_safe_on(est, exact, group), "left")
-    return joined.select(*[est[g] for g in group],
-                         F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(out))
+    """Distinct ``col`` values per group (NULL keys a group of their own), by a
+    theta sketch."""
+    sketch = F.theta_sketch_agg(col, DISTINCT_LOG_SIZE)
+    return df.groupBy(*group).agg(F.coalesce(F.theta_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias(out))
 
 
 def approx_quantiles(df: DataFrame, group: list[str], col: str,

@@ -60,7 +60,7 @@ def _nearest(cols: list[Column], centers: list[list[float]]) -> Column:
 
 
 def kmeans_segments(df: DataFrame, key: str, features: list[str], k: int = 6,
-                    seed: int = 7, max_rounds: int = 100) -> tuple[DataFrame, list[list[float]]]:
+                    seed: int = 7) -> tuple[DataFrame, list[list[float]]]:
     """Group rows into ``k`` segments of standardised ``features``.
 
     Spark ML's k-means (k-means|| seeding) finds the centers; Lloyd rounds in
@@ -86,7 +86,7 @@ def kmeans_segments(df: DataFrame, key: str, features: list[str], k: int = 6,
     centers = [[float(x) for x in c] for c in model.clusterCenters()]
     while len(centers) < k:
         centers.append(list(centers[-1]))
-    for _ in range(max_rounds):
+    while True:
         seg = _nearest(zc, centers)
         means = z.withColumn("_s", seg).groupBy("_s").agg(
             *[F.avg(c).alias(f"c{i}") for i, c in enumerate(zc)], F.count(F.lit(1)).alias("_n"))

@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimforge.functions.days import days_after
+
 MEASURES = ("median_household_income", "poverty_rate", "poverty_rate_0_17", "deep_poverty_rate")
-SECONDS_PER_DAY = 86400
 
 
 def next_batch_dates(feed: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def next_batch_dates(feed: DataFrame) -> DataFrame:
 
 def _is_late(next_date: Column) -> Column:
     """Loaded on or after the next batch date at 00:00 UTC."""
-    return next_date.isNotNull() & (F.col("loaded_at") >= F.to_timestamp(next_date))
+    return next_date.isNotNull() & (days_after(next_date, F.col("loaded_at")) >= 0)
 
 
 def _with_next(feed: DataFrame) -> DataFrame:
@@ -117,8 +118,7 @@ def late_arrivals(feeds: dict[str, DataFrame]) -> DataFrame:
     """
     out = None
     for feed, df in feeds.items():
-        delay = F.floor((F.unix_micros(F.col("loaded_at"))
-                         - F.unix_micros(F.to_timestamp(F.col("batch_date")))) / (SECONDS_PER_DAY * 1e6))
+        delay = days_after(F.col("batch_date"), F.col("loaded_at"))
         hist = (_with_next(df).groupBy("batch_date", delay.cast("int").alias("delay"))
                 .agg(F.count(F.lit(1)).alias("_n"),
                      F.count_if(_is_late(F.col("next_batch_date"))).alias("_late")))
@@ -200,14 +200,15 @@ def county_dim_checks(county_dim: DataFrame) -> list[tuple[str, DataFrame]]:
     cur = county_dim.filter(F.col("current_flag") == "Y")
     ranges = county_dim.filter(F.col("scd2_end_date") >= F.col("scd2_start_date"))
     w = Window.partitionBy("fips_code").orderBy("scd2_start_date", "scd2_end_date")
-    overlap = ranges.withColumn("_prev_end", F.max("scd2_end_date").over(
-        w.rowsBetween(Window.unboundedPreceding, -1))).filter(
-        F.col("_prev_end") >= F.col("scd2_start_date"))
+    # One row per delivery and fips at most, so the earlier ends fit in a row.
+    earlier = F.collect_list("scd2_end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = ranges.select("scd2_start_date", earlier.alias("_ends")).agg(F.coalesce(F.sum(F.size(
+        F.filter("_ends", lambda end: end >= F.col("scd2_start_date")))), F.lit(0)).alias("v"))
     return [
         ("county_key_unique", _duplicates(county_dim, ["county_dim_id"])),
         ("county_one_current", cur.groupBy("fips_code").count().filter(F.col("count") > 1)
          .agg(F.count(F.lit(1)).alias("v"))),
-        ("county_ranges_disjoint", _count(overlap)),
+        ("county_ranges_disjoint", overlaps),
     ]
 
 

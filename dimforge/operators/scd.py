@@ -79,17 +79,15 @@ def scd2_versions(clean: DataFrame) -> DataFrame:
     )
 
 
-def county_dim(clean: DataFrame, poverty_bands=None, row_bound: int | None = None) -> DataFrame:
+def county_dim(clean: DataFrame, poverty_bands=None) -> DataFrame:
     """The type 2 county dimension with bands and keys.
 
     ``county_dim_id`` follows (start date, numeric fips): each batch's inserts
-    get keys above all earlier ones.  ``row_bound`` (the clean row count, which
-    versions cannot exceed) lets small dimensions skip range partitioning.
+    get keys above all earlier ones.
     """
     versions = scd2_versions(clean)
     banded = apply_bands(versions) if poverty_bands is None else apply_bands(versions, poverty_bands)
-    return assign_keys(banded, [F.col("scd2_start_date"), *_fips_order()], "county_dim_id",
-                       row_bound=row_bound)
+    return assign_keys(banded, [F.col("scd2_start_date"), *_fips_order()], "county_dim_id")
 
 
 COUNTY_DIM_COLUMNS = (
@@ -166,14 +164,13 @@ def latest_per_batch(clean: DataFrame, key: str = "facility_id",
     facilities.  Pure
     aggregation, so a hot key is combined map-side before the shuffle.
     """
-    h = F.xxhash64(*[F.col(c) for c in content])
     rest = [F.col(c) for c in content if c != key]
     per = clean.groupBy(key, "batch_date").agg(
         F.max_by(F.struct(*rest, F.col("loaded_at")),
                  F.struct(F.col("loaded_at"), F.struct(*rest))).alias("_row"),
-        F.max(F.struct(F.col("loaded_at"), h.alias("h"))).alias("_hi"),
-        F.max(F.struct(F.col("loaded_at"), F.bitwise_not(h).alias("h"))).alias("_lo"))
-    tie = F.col("_hi.h") != F.bitwise_not(F.col("_lo.h"))
+        F.min_by(F.struct(*rest, F.col("loaded_at")),
+                 F.struct(-F.unix_micros(F.col("loaded_at")), F.struct(*rest))).alias("_least"))
+    tie = ~F.col("_row").eqNullSafe(F.col("_least"))
     # The check rides on batch_date, which every consumer reads (joins,
     # windows), so column pruning cannot drop it.
     checked = F.when(tie & F.lit(fail_on_tie), F.raise_error(F.concat(
@@ -239,13 +236,13 @@ HOSPITAL_DIM_COLUMNS = (
 )
 
 
-def hospital_keys(states: DataFrame, row_bound: int | None = None) -> DataFrame:
+def hospital_keys(states: DataFrame) -> DataFrame:
     """``hospital_dim_id`` per facility: new facilities of each batch get keys
     above all earlier ones, in facility_id order."""
     firsts = states.filter(F.col("batch_date") == F.col("first_batch_date")) \
         .select("facility_id", "first_batch_date")
     return assign_keys(firsts, [F.col("first_batch_date"), F.col("facility_id")],
-                       "hospital_dim_id", row_bound=row_bound).select("facility_id", "hospital_dim_id")
+                       "hospital_dim_id").select("facility_id", "hospital_dim_id")
 
 
 def hospital_dim(states: DataFrame, keys: DataFrame) -> DataFrame:

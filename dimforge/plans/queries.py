@@ -260,8 +260,7 @@ def nonprofit_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def hospital_risk_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every hospital fact row numbered by descending risk, overall and within its county."""
     w = Warehouse(spark, base_dir)
-    # Fact rows are distinct (facility, batch, type) triples of clean rows.
-    return A.hospital_risk_ranks(w.hospital_access_fact, row_bound=w.hospital_clean_rows)
+    return A.hospital_risk_ranks(w.hospital_access_fact)
 
 
 def county_risk_stats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,10 +57,3 @@ def materialize(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
-
-
-def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, plus the pinned frame's row count (a cheap pass
-    over the pinned rows), which callers use as a proven size bound."""
-    pinned = materialize(df)
-    return pinned, pinned.count()

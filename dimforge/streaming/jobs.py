@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimforge.functions.days import days_after
 from dimforge.operators import scd
 from dimforge.operators.dimensions import batch_calendar
 from dimforge.operators.ingest import HeaderRule, active_rules, stage
@@ -143,8 +144,7 @@ def stream_quarantine_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_line(days: int = LATE_AFTER_DAYS):
     """True when a line arrives ``days`` or more after its batch date at
     00:00 UTC: the split depends only on the line's own two dates."""
-    limit = F.to_timestamp(F.col("batch_date")) + F.make_interval(days=F.lit(days))
-    return F.col("loaded_at") >= limit
+    return days_after(F.col("batch_date"), F.col("loaded_at")) >= days
 
 
 def run_late_filter(stream: DataFrame, root: str) -> tuple[str, str]:

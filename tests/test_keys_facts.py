@@ -17,14 +17,13 @@ from dimforge.operators.keys import assign_keys
 def test_assign_keys_dense_in_order_whatever_the_partitioning(spark, parts):
     df = spark.range(0, 500).select(((F.col("id") * 7919) % 500).alias("v"),
                                     (F.col("id") % 3).alias("g")).repartition(parts)
-    keyed = assign_keys(df, [F.col("g"), F.col("v").desc()], "k", offset=10, num_partitions=parts,
-                        single_task_bytes=0)
+    keyed = assign_keys(df, [F.col("g"), F.col("v").desc()], "k", offset=10, num_partitions=parts)
     rows = keyed.orderBy("k").collect()
     assert [r["k"] for r in rows] == list(range(11, 511))
     assert [(r["g"], -r["v"]) for r in rows] == sorted((r["g"], -r["v"]) for r in rows)
 
 
-def test_small_frames_take_the_single_window_path(spark):
+def test_small_frames_are_numbered_too(spark):
     df = spark.range(0, 50).select((49 - F.col("id")).alias("v"))
     keyed = assign_keys(df, [F.col("v")], "k")
     assert [(r["v"], r["k"]) for r in keyed.orderBy("k").collect()] == [(i, i + 1) for i in range(50)]
