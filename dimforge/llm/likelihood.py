@@ -144,7 +144,7 @@ class BitModel:
     def score(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability and number of bytes of each text."""
         every, size = byte_runs(texts)
-        runs, of = np.unique(every, return_inverse=True)
+        of, runs = pd.factorize(every)
         owner = np.repeat(np.arange(len(size)), size)
         return np.bincount(owner, self.last_byte(runs)[of], len(size)).astype(float), size
 
@@ -169,13 +169,19 @@ def _words(texts: pd.Series) -> np.ndarray:
     return split_words(texts, lower=True).hashes
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; sorting is several times faster than numpy's hashing."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct words of each block."""
     held: dict[int, np.ndarray] = {}
     for part in slices(batches):
         for block, rows in part.groupby("block"):
-            own = np.unique(_words(rows["text"]))
-            held[block] = np.union1d(held[block], own) if block in held else own
+            own = _distinct(_words(rows["text"]))
+            held[block] = _distinct(np.append(held[block], own)) if block in held else own
     for block, words in held.items():
         yield pd.DataFrame({"key": words.view(np.int64), "block": block})
 
