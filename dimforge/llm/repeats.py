@@ -10,7 +10,9 @@ split by prefix into groups that fit in memory:
    by sorting its suffixes; neighbours that agree over the whole window are below one
    deep internal node, which is a repeat.
 3. A prefix shared by very many documents is extended to the full window.  Its suffixes
-   then lie below a single node, of which only the smallest document matters.
+   then lie below a single node, of which only the smallest document matters.  Such
+   nodes travel in chunks cut by their content, so that copies send equal chunks, and
+   each distinct chunk is looked up once.
 """
 
 from __future__ import annotations
@@ -60,10 +62,18 @@ def _runs(start: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.append(0, cut)[:len(start)], np.append(cut, len(start))[:len(cut) + (len(start) > 0)]
 
 
+def _chunks(start: np.ndarray, node: np.ndarray, most: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of consecutive starts, cut before one node in 16 (told by its hash) and
+    after ``most`` nodes."""
+    low, high = _runs(start, np.cumsum(node % np.uint64(16) == 0))
+    inside = np.arange(len(start)) - np.repeat(low, high - low)
+    return _runs(start, np.cumsum(inside % most == 0))
+
+
 def _suffixes(window: int, prefix: int, whole: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The windows filed under each document's marked prefixes: as runs of word
-        codes, or with ``whole`` as one hash of all their words."""
+        codes, or with ``whole`` as chunks of hashes of all their words."""
         for part in slices(batches):
             words = split_words(part["text"])
             start, place, gram = _filed(words, window, prefix)
@@ -76,7 +86,10 @@ def _suffixes(window: int, prefix: int, whole: bool):
             doc_id, first = part["doc_id"].to_numpy()[owner], start - words.first[owner]
             if whole:
                 grams, at = words.grams(window)
-                yield pd.DataFrame({"node": grams[first + at[owner]].view(np.int64), "doc_id": doc_id, "start": first})
+                node = grams[first + at[owner]]
+                low, high = _chunks(start, node)
+                nodes = [node[a:b].view(np.int64) for a, b in zip(low, high)]
+                yield pd.DataFrame({"doc_id": doc_id[low], "start": first[low], "nodes": nodes})
             else:
                 low, high = _runs(start, place)
                 codes = words.hashes.astype(np.uint32)
@@ -124,6 +137,24 @@ def _subtrees(window: int):
     return run
 
 
+def _repeated_chunks(chunks: DataFrame, window: int) -> DataFrame:
+    """Spans of the nodes in ``chunks`` (doc_id, start, nodes) that a smaller document
+    has too."""
+    chunks = chunks.withColumn("chunk", F.xxhash64("nodes"))
+    distinct = (chunks.groupBy("chunk", "nodes").agg(F.min("doc_id").alias("doc_id"))
+                .select("chunk", "doc_id", F.posexplode("nodes").alias("at", "node")))
+    least = distinct.groupBy("node").agg(F.min("doc_id").alias("least"))
+    known = (distinct.select("chunk", "at", "node").join(least, "node").groupBy("chunk")
+             .agg(F.sort_array(F.collect_list(F.struct("at", "least")))["least"].alias("least")))
+    again = chunks.select("chunk", "doc_id", "start").join(known, "chunk").where(F.array_min("least") < F.col("doc_id"))
+    pair = lambda low, high: F.struct(low.cast("int").alias("low"), high.cast("int").alias("high"))
+    single = F.filter(F.transform("least", lambda x, i: F.when(x < F.col("doc_id"), pair(i, i))), lambda x: x.isNotNull())
+    spans = F.when(F.array_max("least") < F.col("doc_id"), F.array(pair(F.lit(0), F.size("least") - 1))).otherwise(single)
+    return (again.select("doc_id", "start", F.explode(spans).alias("span"))
+            .select("doc_id", (F.col("start") + F.col("span.low")).alias("start"),
+                    (F.col("start") + F.col("span.high") + window).alias("stop")))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """doc_id and text, with a number for a null doc_id: joins on it then need no
     filter, and Spark moves the texts once for all of them."""
@@ -146,11 +177,8 @@ def repeated_passages(docs: DataFrame, window: int = 13, prefix: int = 6, subtre
     trees = (suffixes(False, "gram long, doc_id long, start long, words binary")
              .repartition("gram").sortWithinPartitions("gram")
              .mapInPandas(_subtrees(window), "doc_id long, start long, stop long"))
-    single = suffixes(True, "node long, doc_id long, start long")
-    least = single.groupBy("node").agg(F.min("doc_id").alias("least"))
-    nodes = (single.join(least, "node").where("doc_id > least")
-             .select("doc_id", "start", (F.col("start") + window).alias("stop")))
-    return trees.union(nodes)
+    chunks = suffixes(True, "doc_id long, start long, nodes array<long>")
+    return trees.union(_repeated_chunks(chunks, window))
 
 
 def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
