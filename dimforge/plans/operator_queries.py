@@ -18,13 +18,14 @@ from dimforge.operators.dimensions import (
     PERCENT_POVERTY_BANDS, date_key, deep_poverty_band, income_band, poverty_band,
 )
 from dimforge.operators.facts import county_match_side, require_dates
-from dimforge.operators.ingest import active_rules, map_headers, mark_processed
+from dimforge.operators.ingest import active_rules, check_mapped, map_headers, mark_processed
 from dimforge.operators.scrub import (
     MEASURES, county_measure_hash, quarantine_payload, split,
 )
 from dimforge.operators.store import Store
 from dimforge.plans.warehouse import Warehouse
 from dimforge.session import materialize
+from dimforge.sources.csv import DEFAULT_NA_TOKENS, header, parse_csv
 from dimforge.streaming.runner import stream_root
 
 PIVOT_KEYS = ("batch_date", "fips_code", "state_code", "county_name")
@@ -36,6 +37,30 @@ def header_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
     return map_headers(w.hospital_feed, active_rules(w.header_rules, "hospital"))
 
 
+def _delivered_records(w: Warehouse, dataset: str, encoding: str, **options) -> DataFrame:
+    """Records of a dataset's delivered files under the names of its header rules, with
+    the name of their file."""
+    files, rules = w.table(f"{dataset}_files"), active_rules(w.header_rules, dataset)
+    names = header(files, encoding)
+    if names:
+        check_mapped(names, rules)
+    records = parse_csv(files, list(dict.fromkeys(r.source_column for r in rules)), encoding, **options)
+    return records.select(*[F.col(f"`{r.source_column}`").alias(r.target_column) for r in rules],
+                          F.col("file_name").alias("source_file"), F.lit(0).alias("processed_flag"))
+
+
+def csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered hospital CSV files as staging rows, all as text."""
+    return _delivered_records(Warehouse(spark, base_dir), "hospital", "utf-8-sig")
+
+
+def csv_ingest_tolerant(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered Latin-1 county CSV files as staging rows: over-long records are left
+    out, short ones filled up, and words for a missing value become NULL."""
+    return _delivered_records(Warehouse(spark, base_dir), "county", "latin-1",
+                              skip_long=True, missing=DEFAULT_NA_TOKENS)
+
+
 def processed_marking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean hospital rows as the scrub leaves them in staging: flag 1 and
     the time of processing."""

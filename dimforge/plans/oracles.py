@@ -52,7 +52,6 @@ def compose(text: str) -> str:
 SAME_AS = {
     "stage_append": "ingest_hospital_feed",
     "staging_reload": "ingest_hospital_feed",
-    "csv_ingest": "ingest_hospital_feed",
     "attribute_pivot": "county_attribute_pivot",
     "scrub_hospital": "scrub_hospital_batch",
     "scrub_county": "scrub_county_batch",

@@ -1,65 +1,70 @@
-"""Delivered CSV files, read as text.
+"""Delivered CSV files, parsed as text.
 
-Type inference is never used: it drops leading zeros from identifiers and turns
-``3`` into ``3.0``.  Every column is a string and the file's base name is kept
-for the audit log.
+A delivery is many files of some thousand records, so each task parses whole files.
+Fields may then hold line breaks, and the number of fields tells a short record from
+an over-long one.  Types are never inferred: that drops leading zeros from identifiers
+and turns ``3`` into ``3.0``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+import io
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The tokens pandas reads as missing by default; the tolerant reader turns
-# them into NULL.
+# The tokens pandas reads as missing by default.
 DEFAULT_NA_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
     "nan", "null",
 )
 
-_EXTRA = "_extra_field"
 
+def csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` as rows of (file_name, content)."""
+    return (spark.read.format("binaryFile").load(path)
+            .select(F.col("_metadata.file_name").alias("file_name"), "content"))
 
-def _header(spark: SparkSession, path: str, encoding: str) -> list[str]:
-    first = (spark.read.option("encoding", encoding).option("header", False)
-             .option("escape", '"').csv(path).limit(1).collect())
-    if not first:
-        raise ValueError(f"{path} is empty")
-    return [str(v) if v is not None else "" for v in first[0]]
 
+def _records(content: bytes, encoding: str, errors: str = "strict") -> Iterator[list[str]]:
+    """Records of a file, without empty lines."""
+    csv.field_size_limit(max(csv.field_size_limit(), len(content)))
+    return filter(None, csv.reader(io.StringIO(content.decode(encoding, errors), newline="")))
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a UTF-8 CSV with a header row; all columns text, plus
-    ``file_name`` (base name of the delivered file, for the audit log)."""
-    df = (spark.read.option("header", True).option("escape", '"')
-          .option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
-    return df.withColumn("file_name", F.col("_metadata.file_name"))
 
+def header(files: DataFrame, encoding: str = "utf-8-sig") -> list[str]:
+    """The column names that a delivery's files start with, read from one of them."""
+    first = files.select(F.substring("content", 1, 1 << 16)).first()
+    return next(_records(bytes(first[0]), encoding, "replace"), []) if first else []
 
-def read_csv_tolerant(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
-                      skip_bad: bool = True,
-                      na_tokens: tuple[str, ...] = DEFAULT_NA_TOKENS) -> DataFrame:
-    """Read a Latin-1 CSV the forgiving way.
 
-    Short lines are padded with NULL; lines with more fields than the header
-    are dropped when ``skip_bad`` (detected through one sentinel column past
-    the header, since Spark would otherwise silently cut the extra fields);
-    missing-value tokens become NULL.
-    """
-    names = _header(spark, path, encoding)
-    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names]
-                          + [T.StructField(_EXTRA, T.StringType(), True)])
-    df = (spark.read.schema(schema).option("header", True).option("encoding", encoding)
-          .option("escape", '"').option("mode", "PERMISSIVE")
-          .option("enforceSchema", True).csv(path))
-    if skip_bad:
-        df = df.filter(F.col(_EXTRA).isNull())
-    na = F.array(*[F.lit(t) for t in na_tokens])
+def parse_csv(files: DataFrame, columns: list[str], encoding: str = "utf-8-sig", skip_long: bool = False,
+              missing: tuple[str, ...] = ("",)) -> DataFrame:
+    """The records of ``files`` (file_name, content): ``columns`` as text, and file_name.
 
-    def clean(c: str) -> Column:
-        return F.when(F.array_contains(na, F.col(f"`{c}`")), F.lit(None)).otherwise(F.col(f"`{c}`"))
+    Every file starts with a header line; columns it lacks are NULL.  Short records are
+    filled up with NULL and empty lines are skipped.  A record with more fields than the
+    header fails the job, or is left out with ``skip_long``.  Fields that equal one of
+    ``missing`` become NULL.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, content in zip(batch["file_name"], batch["content"]):
+                records = _records(content, encoding)
+                names = next(records, [])
+                rows = []
+                for record in records:
+                    if len(record) <= len(names):
+                        rows.append(record + [None] * (len(names) - len(record)))
+                    elif not skip_long:
+                        raise ValueError(f"{name}: a record has {len(record)} fields, the header {len(names)}")
+                table = pd.DataFrame(rows, columns=names, dtype=object).reindex(columns=columns)
+                yield table.mask(table.isin(missing), None).assign(file_name=name)
 
-    return df.select(*[clean(n).alias(n) for n in names],
-                     F.col("_metadata.file_name").alias("file_name"))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "file_name"]])
+    return files.select("file_name", "content").mapInPandas(run, schema)
