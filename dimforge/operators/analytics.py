@@ -464,3 +464,14 @@ def rating_current_vs_prior(hospital_dim: DataFrame) -> DataFrame:
         F.count_if(both & (cur < pri)).alias("worsened"),
         F.count_if(both & (cur == pri)).alias("unchanged"),
         F.count_if(~both).alias("no_prior"))
+
+
+def county_dim_as_of(county_dim: DataFrame, dates: list) -> DataFrame:
+    """Each county version once for every one of ``dates`` within its validity, both ends
+    included.  The dates are a short list from the caller, so no join is needed."""
+    valid = F.filter(F.array(*map(F.lit, dates)).cast("array<date>"),
+                     lambda d: d.between(F.col("scd2_start_date"), F.col("scd2_end_date")))
+    return county_dim.select(
+        F.explode(valid).alias("as_of_date"), "fips_code", "county_dim_id", "state_code", "county_name",
+        "median_household_income", "poverty_rate", "poverty_rate_0_17", "deep_poverty_rate",
+        "poverty_band", "income_band", "deep_poverty_band", "scd2_start_date", "scd2_end_date")

@@ -7,6 +7,8 @@ DataFrame with the query's columns.  They share the layers of
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -205,6 +207,17 @@ def county_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.county_point_in_time(w.county_snapshots, w.county_batches)
 
 
+def county_dim_as_of(spark: SparkSession, base_dir: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """The county versions valid on each of ``dates``, by default on the last day of every
+    month from the first county delivery to the last."""
+    w = Warehouse(spark, base_dir)
+    if dates is None:
+        first, last = w.county_batches.agg(F.min("batch_date"), F.max("batch_date")).first()
+        months = range(first.year * 12 + first.month, last.year * 12 + last.month + 1) if first else []
+        dates = [dt.date(m // 12, m % 12 + 1, 1) - dt.timedelta(days=1) for m in months]
+    return A.county_dim_as_of(w.county_dim, dates)
+
+
 def county_change_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measure changes between consecutive county versions."""
     return A.county_change_history(Warehouse(spark, base_dir).county_dim)
