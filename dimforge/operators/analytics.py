@@ -475,3 +475,64 @@ def county_dim_as_of(county_dim: DataFrame, dates: list) -> DataFrame:
         F.explode(valid).alias("as_of_date"), "fips_code", "county_dim_id", "state_code", "county_name",
         "median_household_income", "poverty_rate", "poverty_rate_0_17", "deep_poverty_rate",
         "poverty_band", "income_band", "deep_poverty_band", "scd2_start_date", "scd2_end_date")
+
+
+# ---------------------------------------------------------------- both facts together
+
+def access_and_risk_by_area(state_fact: DataFrame, access_fact: DataFrame, state_dim: DataFrame,
+                            hospital_dim: DataFrame) -> DataFrame:
+    """Hospitals per 100,000 people and hospital risk per snapshot for every state, census
+    region and the nation.  Both facts are reduced to one row per snapshot and state
+    first; a hospital counts for the state of its dimension row."""
+    access = (state_fact.groupBy("date_dim_id", "state_dim_id").agg(F.sum("hospital_count").alias("_hospitals"))
+              .join(F.broadcast(state_dim.select("state_dim_id", "state_code", "census_region", "population")),
+                    "state_dim_id"))
+    risk = (access_fact.join(hospital_dim.select("hospital_dim_id", "state_code"), "hospital_dim_id")
+            .groupBy("date_dim_id", "state_code").agg(
+                F.count("*").alias("_scored"), F.count_if(F.col("high_risk_area") == 1).alias("_high"),
+                F.sum(units(F.col("risk_access_index"), 2)).alias("_units"),
+                F.count("risk_access_index").alias("_rated")))
+    area = lambda level, name: F.struct(F.lit(level).alias("level"), name.alias("area"))
+    areas = F.array(area("state", F.col("state_code")), area("region", F.col("census_region")),
+                    area("nation", F.lit("US")))
+    rows = access.join(risk, ["date_dim_id", "state_code"], "left").withColumn("a", F.explode(areas))
+    peopled = F.col("population") > 0
+    total = rows.groupBy("date_dim_id", "a.level", "a.area").agg(
+        F.sum("population").cast("bigint").alias("population"),
+        F.sum("_hospitals").cast("bigint").alias("hospitals"),
+        F.sum(F.when(peopled, F.col("_hospitals"))).alias("_h"), F.sum(F.when(peopled, F.col("population"))).alias("_p"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_scored", "_high", "_units", "_rated")])
+    return total.select(
+        "date_dim_id", "level", "area", "population", "hospitals",
+        half_up_ratio(F.col("_h") * PER_100K, F.col("_p"), 2, 10).alias("hospitals_per_100k"),
+        F.col("_scored").cast("bigint").alias("scored_hospitals"),
+        F.col("_high").cast("bigint").alias("high_risk_hospitals"),
+        half_up_mean(F.col("_units"), F.col("_rated"), 2, 2, 6).alias("avg_risk"))
+
+
+def snapshot_risk_report(fact: DataFrame, county_dim: DataFrame, dates: list) -> DataFrame:
+    """County income and hospital risk per poverty band in each snapshot, from the county
+    versions valid on its date.  ``dates`` are the snapshots of ``fact``, ascending.  Bands
+    take the poverty rate as a percentage: High from 20, Medium from 10, else Low."""
+    rate, income = F.col("poverty_rate"), F.col("median_household_income")
+    keys = [int(f"{d:%Y%m%d}") for d in dates]
+    counties = county_dim_as_of(county_dim, dates).select(
+        F.date_format("as_of_date", "yyyyMMdd").cast("int").alias("date_dim_id"), "county_dim_id", income,
+        F.when(rate >= 20, "High").when(rate >= 10, "Medium").otherwise("Low").alias("poverty_band"))
+    risk = F.col("risk_access_index")
+    per_county = fact.groupBy("date_dim_id", "county_dim_id").agg(
+        F.count("*").alias("_n"), F.count_if(risk >= 4).alias("_high"), F.sum(units(risk, 2)).alias("_units"))
+    bands = (counties.join(per_county, ["date_dim_id", "county_dim_id"], "left")
+             .groupBy("date_dim_id", "poverty_band").agg(
+                 F.count("*").alias("counties"), F.sum(units(income, 2)).alias("_income"), F.count(income).alias("_earn"),
+                 *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", "_high", "_units")]))
+    place = F.array_position(F.array(*map(F.lit, keys)).cast("array<int>"), F.col("date_dim_id"))
+    before = Window.partitionBy("poverty_band").orderBy("date_dim_id")  # one row per snapshot
+    last = F.when(F.lag(place).over(before) == place - 1, F.lag("avg_risk").over(before))
+    return bands.select(
+        "date_dim_id", "poverty_band", "counties",
+        half_up_mean(F.col("_income"), F.col("_earn"), 2, 2, 14).alias("avg_income"),
+        F.col("_n").cast("bigint").alias("hospitals"),
+        half_up_ratio(F.col("_high") * 100, F.col("_n"), 1, 5).alias("pct_high_or_very_high_risk"),
+        half_up_mean(F.col("_units"), F.col("_n"), 2, 2, 6).alias("avg_risk"),
+    ).withColumn("avg_risk_change", (F.col("avg_risk") - last).cast("decimal(7,2)"))

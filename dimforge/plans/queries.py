@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.text import normalize_zip
 from dimforge.operators import analytics as A
-from dimforge.operators import approx, learn, quality
+from dimforge.operators import approx, learn, quality, repair
 from dimforge.operators.analytics import latest
 from dimforge.operators.facts import unmatched_hospitals
 from dimforge.plans.warehouse import Warehouse
+from dimforge.session import materialize
 
 HOSPITAL_STAGING_COLUMNS = (
     "facility_id", "facility_name", "address", "city_town", "state_code", "zip_code",
@@ -199,6 +200,26 @@ def incomplete_county_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.incomplete_county_rows(Warehouse(spark, base_dir).county_pivot)
 
 
+def unmapped_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered values that no map table covers, with their lines and batches."""
+    w = Warehouse(spark, base_dir)
+    return repair.unmapped_values(w.hospital_feed, w.county_feed, w.rules, w.state_ref)
+
+
+def quarantine_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined hospital rows repaired and scrubbed again, released or still rejected."""
+    w = Warehouse(spark, base_dir)
+    return repair.release_quarantined(w.hospital_scrubbed.where("status = 'rejected'"), w.rules)
+
+
+def hospital_county_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The county meant by each hospital of the last delivery whose county name matches none."""
+    w = Warehouse(spark, base_dir)
+    last = w.hospital_batches.agg(F.max("batch_date").alias("batch_date"))
+    hospitals = w.hospital_states.join(F.broadcast(last), "batch_date")
+    return repair.repair_counties(hospitals, w.county_snapshots, w.county_current)
+
+
 # ---------------------------------------------------------------- dimension history
 
 def county_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -327,6 +348,21 @@ def emergency_access_by_income_band(spark: SparkSession, base_dir: str) -> DataF
     return A.emergency_access_by_income_band(w.hospital_access_fact, w.county_dim)
 
 
+def access_and_risk_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hospital access and risk per snapshot for every state, census region and the nation."""
+    w = Warehouse(spark, base_dir)
+    return A.access_and_risk_by_area(w.state_ownership_fact, w.hospital_access_fact, w.state_dim, w.hospital_dim)
+
+
+def snapshot_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """County income and hospital risk per poverty band, for each snapshot alone."""
+    w = Warehouse(spark, base_dir)
+    fact = materialize(w.hospital_access_fact.select("date_dim_id", "county_dim_id", "risk_access_index"))
+    dates = [dt.datetime.strptime(str(r[0]), "%Y%m%d").date()
+             for r in fact.select("date_dim_id").distinct().orderBy("date_dim_id").collect()]
+    return A.snapshot_risk_report(fact, w.county_dim, dates)
+
+
 # ---------------------------------------------------------------- deliveries
 
 def ownership_mix_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
