@@ -153,10 +153,10 @@ def unmatched_hospitals(hstates: DataFrame, county_snap: DataFrame) -> DataFrame
 
 def _state_snapshot_rows(state_presence: DataFrame, state_keys: DataFrame,
                          hstates: DataFrame, latest_clean: DataFrame,
-                         calendar: DataFrame, snapshot_dates: DataFrame) -> DataFrame:
-    """States as of each snapshot left-joined to the facilities of the
-    hospital dimension as of that snapshot and each facility's latest clean
-    row of the snapshot's batch (NULL when it has none)."""
+                         calendar: DataFrame, snapshot_dates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facilities of the hospital dimension as of each snapshot, with each one's
+    latest clean row of the snapshot's batch (NULL when it has none), and the states
+    as of each snapshot."""
     snaps = F.broadcast(snapshot_dates.select(F.col("batch_date").alias("as_of_date")).distinct())
     states = (expand_over_calendar(state_presence, "batch_date", "next_batch_date", calendar)
               .join(snaps, "as_of_date", "left_semi")
@@ -170,8 +170,18 @@ def _state_snapshot_rows(state_presence: DataFrame, state_keys: DataFrame,
         .join(snaps, "as_of_date", "left_semi"))
     rows = latest_clean.select(F.col("batch_date").alias("as_of_date"), "facility_id",
                                "ownership_group", "hospital_ownership")
-    return (states.join(facilities, ["as_of_date", "state_code"], "left")
-            .join(rows, ["as_of_date", "facility_id"], "left"))
+    return facilities.join(rows, ["as_of_date", "facility_id"], "left"), states
+
+
+def _count_by_state(facilities: DataFrame, states: DataFrame, label: str,
+                    aggregates: list[Column]) -> DataFrame:
+    """Facilities counted per snapshot, state and label, and a row of zeros with a NULL
+    label for every state without any.  Facilities are counted before they meet the
+    states, so a state with very many of them moves only its counts."""
+    counts = facilities.groupBy("as_of_date", "state_code", label).agg(*aggregates)
+    tallies = [c for c in counts.columns if c not in ("as_of_date", "state_code", label, "_rsum")]
+    return (states.join(counts, ["as_of_date", "state_code"], "left").na.fill(0, tallies)
+            .withColumnRenamed("population", "_pop"))
 
 
 def _access_aggregates(with_rating: bool) -> list[Column]:
@@ -179,7 +189,6 @@ def _access_aggregates(with_rating: bool) -> list[Column]:
         F.count("facility_id").alias("_n"),
         F.count_if(F.col("birthing_friendly_flag_2025")).alias("_births"),
         F.count_if(F.col("emergency_flag_2025")).alias("_emerg"),
-        F.max("population").alias("_pop"),
     ]
     if with_rating:
         aggs += [F.sum("overall_rating_2025").alias("_rsum"),
@@ -215,24 +224,24 @@ def state_ownership_counts(state_presence: DataFrame, state_keys: DataFrame,
     not yet in the ownership dimension) go to key -1; a state without
     facilities gives one -1 row with count 0.
     """
-    rows = _state_snapshot_rows(state_presence, state_keys, hstates, latest_clean,
-                                calendar, snapshot_dates)
-    return state_counts_from_rows(rows, ownership)
+    facilities, states = _state_snapshot_rows(state_presence, state_keys, hstates, latest_clean,
+                                              calendar, snapshot_dates)
+    return state_counts_from_rows(facilities, states, ownership)
 
 
-def state_counts_from_rows(rows: DataFrame, ownership: DataFrame) -> DataFrame:
-    """Aggregate snapshot rows (state, facility, tracked values, the
-    facility's ownership group in the batch) into state by ownership counts.
+def state_counts_from_rows(facilities: DataFrame, states: DataFrame, ownership: DataFrame) -> DataFrame:
+    """Count the facilities of each snapshot (with tracked values and their
+    ownership group in the batch) by state and ownership.
     A group resolves only from the snapshot on which the ownership dimension
     holds it (``first_batch_date``)."""
     own = F.broadcast(ownership.select("ownership_group", "hospital_ownership_dim_id",
                                        F.col("first_batch_date").alias("_own_since")))
-    keyed = rows.join(own, "ownership_group", "left").withColumn(
+    keyed = facilities.join(own, "ownership_group", "left").withColumn(
         "_own_key", F.when(F.col("_own_since") <= F.col("as_of_date"),
                            F.col("hospital_ownership_dim_id"))
         .otherwise(F.lit(UNKNOWN_OWNERSHIP_KEY)).cast("bigint"))
-    agg = keyed.groupBy("as_of_date", "state_dim_id", "_own_key").agg(*_access_aggregates(True))
-    return agg.withColumn("date_dim_id", date_key(F.col("as_of_date")))
+    agg = _count_by_state(keyed, states, "_own_key", _access_aggregates(True))
+    return agg.na.fill(UNKNOWN_OWNERSHIP_KEY, ["_own_key"]).withColumn("date_dim_id", date_key(F.col("as_of_date")))
 
 
 def state_ownership_fact_from_counts(counts: DataFrame, date_dim: DataFrame) -> DataFrame:
@@ -252,16 +261,15 @@ def state_ownership_fact_raw(state_presence: DataFrame, state_keys: DataFrame,
     """As :func:`state_ownership_fact`, grouped by the raw ownership label of
     the facility's clean row in the batch (NULL when it has none), without a
     mean rating."""
-    rows = _state_snapshot_rows(state_presence, state_keys, hstates, latest_clean,
-                                calendar, snapshot_dates)
-    return state_fact_raw_from_rows(rows, date_dim)
+    facilities, states = _state_snapshot_rows(state_presence, state_keys, hstates, latest_clean,
+                                              calendar, snapshot_dates)
+    return state_fact_raw_from_rows(facilities, states, date_dim)
 
 
-def state_fact_raw_from_rows(rows: DataFrame, date_dim: DataFrame) -> DataFrame:
-    """The raw-label state fact from snapshot rows."""
-    agg = rows.groupBy("as_of_date", "state_dim_id",
-                       F.col("hospital_ownership").alias("raw_ownership_label")) \
-        .agg(*_access_aggregates(False))
+def state_fact_raw_from_rows(facilities: DataFrame, states: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """The raw-label state fact from the facilities and states of each snapshot."""
+    agg = _count_by_state(facilities.withColumnRenamed("hospital_ownership", "raw_ownership_label"),
+                          states, "raw_ownership_label", _access_aggregates(False))
     fact = agg.select(date_key(F.col("as_of_date")).alias("date_dim_id"), "state_dim_id",
                       "raw_ownership_label", *_access_columns(False))
     return require_dates(fact, date_dim, ["date_dim_id"])

@@ -101,10 +101,9 @@ class Pipeline:
             scrubbed = scrub_hospital(staged, w.rules)
             rejected = scrubbed.filter(F.col("status") == "rejected")
             payload_cols = [c for c in staged.columns if c != "processed_flag"] + ["reason"]
-            n_rej = st.replace_partition("quarantine/hospital", "batch_date", b.isoformat(),
-                                         quarantine_payload(rejected, payload_cols, self.now)
-                                         .drop("batch_date"))
-            log.count_event("staging.hospital_infirmary", "INF", b, n_rej, "warning", True)
+            st.replace_partition("quarantine/hospital", "batch_date", b.isoformat(),
+                                 quarantine_payload(rejected, payload_cols, self.now).drop("batch_date"))
+            self._log_per_reason("quarantine/hospital", "staging.hospital_infirmary", b)
             clean = mark_processed(scrubbed.filter(F.col("status") == "clean"), self.now)
             n_clean = st.replace_partition("clean/hospital", "batch_date", b.isoformat(),
                                            clean.drop("batch_date"))
@@ -117,10 +116,10 @@ class Pipeline:
             ref = w.state_ref.filter(in_batch)
             scrubbed = scrub_county(pivot, ref, strict=True)
             rejected = scrubbed.filter(F.col("status") == "rejected")
-            n_rej = st.replace_partition("quarantine/county", "batch_date", b.isoformat(),
-                                         quarantine_payload(rejected, list(pivot.columns) + ["reason"],
-                                                            self.now).drop("batch_date"))
-            log.count_event("staging.county_infirmary", "INF", b, n_rej, "warning", True)
+            st.replace_partition("quarantine/county", "batch_date", b.isoformat(),
+                                 quarantine_payload(rejected, list(pivot.columns) + ["reason"], self.now)
+                                 .drop("batch_date"))
+            self._log_per_reason("quarantine/county", "staging.county_infirmary", b)
             clean = mark_processed(scrubbed.filter(F.col("status") == "clean"), self.now)
             n_clean = st.replace_partition("staging/county", "batch_date", b.isoformat(),
                                            clean.drop("batch_date"))
@@ -141,6 +140,28 @@ class Pipeline:
         for r in rows:
             self.log.count_event(target, "I", b, r["count"], source_file=r["source_file"])
 
+    def _log_per_reason(self, table: str, target: str, b: dt.date) -> None:
+        """One warning per reason for which rows of the batch were quarantined."""
+        for r in self.store.read_partition(table, "batch_date", b.isoformat()) \
+                .groupBy("reason").count().collect():
+            self.log.count_event(target, "INF", b, r["count"], "warning", message=r["reason"])
+
+    def _log_inserted(self, target: str, b: dt.date, before: DataFrame | None, after: DataFrame,
+                      only_positive: bool = False) -> None:
+        """Rows that a merge added to a dimension, which never loses any."""
+        inserted = after.count() - (before.count() if before is not None else 0)
+        self.log.count_event(target, "I", b, inserted, only_positive=only_positive)
+
+    def _log_overwritten(self, target: str, b: dt.date, before: DataFrame | None, after: DataFrame,
+                         key: str, values: list[str], only_positive: bool = False) -> None:
+        """Rows of a dimension in which a merge changed any of ``values``."""
+        changed = 0
+        if before is not None:
+            old = before.select(key, F.struct(*values).alias("_old"))
+            changed = after.select(key, F.struct(*values).alias("_new")).join(old, key) \
+                .where(~F.col("_new").eqNullSafe(F.col("_old"))).count()
+        self.log.count_event(target, "U", b, changed, only_positive=only_positive)
+
     def _merge_dimensions(self, b: dt.date, hosp_clean: DataFrame,
                           county_clean: DataFrame) -> dict[str, DataFrame]:
         st, log, v = self.store, self.log, _version(b)
@@ -158,21 +179,26 @@ class Pipeline:
         with log.step("dbo.hospital_dim", "U", b):
             prev = st.latest_before("hospital", v)
             out["hospital"] = st.publish_version("hospital", v, scd.scd3_merge(prev, hosp_clean))
-            inserted = out["hospital"].count() - (prev.count() if prev is not None else 0)
-            log.count_event("dbo.hospital_dim", "I", b, inserted)
+            self._log_inserted("dbo.hospital_dim", b, prev, out["hospital"])
+            self._log_overwritten("dbo.hospital_dim", b, prev, out["hospital"], "facility_id", ["record_hash"])
         with log.step("dbo.state_dim", "U", b):
             prev = st.latest_before("state", v)
             states = (county_clean.select("batch_date", "state_code").distinct()
                       .join(F.broadcast(self.w.state_ref), ["batch_date", "state_code"]))
             out["state"] = st.publish_version("state", v, scd.scd1_merge(prev, states)
                                               if states.take(1) or prev is None else prev)
+            self._log_inserted("dbo.state_dim", b, prev, out["state"], only_positive=True)
+            self._log_overwritten("dbo.state_dim", b, prev, out["state"], "state_code",
+                                  list(scd.STATE_ATTRS), only_positive=True)
         with log.step("dbo.hospital_ownership_dim", "I", b):
             prev = st.latest_before("ownership", v)
             out["ownership"] = st.publish_version("ownership", v, dims.ownership_dim_merge(
                 prev, hosp_clean, self.w.table("ownership_rules"), b))
+            self._log_inserted("dbo.hospital_ownership_dim", b, prev, out["ownership"])
         with log.step("dbo.hospital_type_dim", "I", b):
             prev = st.latest_before("type", v)
             out["type"] = st.publish_version("type", v, dims.type_dim_merge(prev, hosp_clean, b))
+            self._log_inserted("dbo.hospital_type_dim", b, prev, out["type"])
         return out
 
     def _replace_facts(self, b: dt.date, hosp_clean: DataFrame, d: dict[str, DataFrame],
@@ -194,22 +220,21 @@ class Pipeline:
             log.count_event("dbo.hospital_access_fact", "I", b, n)
             unmatched = facts.unmatched_hospitals(hstates, county_snap).agg(
                 F.sum("unmatched")).first()[0] or 0
-            log.count_event("dbo.hospital_access_fact", "UNMATCHED", b, int(unmatched), "warning", True)
+            log.count_event("dbo.hospital_access_fact", "INF", b, int(unmatched), "warning", True,
+                            message="unmatched hospitals")
         latest_rows = scd.latest_per_batch(hosp_clean)
-        rows = (d["state"].select(F.lit(b).cast("date").alias("as_of_date"), "state_dim_id",
-                                  "state_code", "population")
-                .join(hdim.select("facility_id", "state_code", "emergency_flag_2025",
-                                  "birthing_friendly_flag_2025", "overall_rating_2025"),
-                      "state_code", "left")
-                .join(latest_rows.select("facility_id", "ownership_group", "hospital_ownership"),
-                      "facility_id", "left"))
+        today = F.lit(b).cast("date").alias("as_of_date")
+        states = d["state"].select(today, "state_dim_id", "state_code", "population")
+        facilities = hdim.select(today, "facility_id", "state_code", "emergency_flag_2025",
+                                 "birthing_friendly_flag_2025", "overall_rating_2025").join(
+            latest_rows.select("facility_id", "ownership_group", "hospital_ownership"), "facility_id", "left")
         with log.step("dbo.state_ownership_access_fact", "I", b):
-            counts = facts.state_counts_from_rows(rows, d["ownership"])
+            counts = facts.state_counts_from_rows(facilities, states, d["ownership"])
             fact = facts.state_ownership_fact_from_counts(counts, date_dim)
             n = st.replace_partition("facts/state_ownership_access", "date_dim_id", key,
                                      fact.drop("date_dim_id"))
             log.count_event("dbo.state_ownership_access_fact", "I", b, n)
         with log.step("dbo.state_access_fact", "I", b):
-            raw = facts.state_fact_raw_from_rows(rows, date_dim)
+            raw = facts.state_fact_raw_from_rows(facilities, states, date_dim)
             st.replace_partition("facts/state_access_raw", "date_dim_id", key, raw.drop("date_dim_id"))
 

@@ -170,7 +170,8 @@ def constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Key, reference, not-null and domain checks over the built tables."""
     w = Warehouse(spark, base_dir)
     return quality.constraint_checks(w.county_dim, w.hospital_dim, w.state_dim, w.type_dim,
-                                     w.date_dim, w.hospital_access_fact, w.state_ownership_fact)
+                                     w.date_dim, w.hospital_access_fact_pinned,
+                                     materialize(w.state_ownership_fact))
 
 
 def exact_duplicate_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,13 +277,13 @@ def hospital_risk_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def emergency_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """States by emergency hospitals per 100,000 people in the latest snapshot, lowest first."""
     w = Warehouse(spark, base_dir)
-    return A.emergency_access_ranking(w.state_ownership_counts, w.state_dim)
+    return A.emergency_access_ranking(materialize(w.state_ownership_counts), w.state_dim)
 
 
 def birthing_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """States by birthing-friendly hospitals per 100,000 people in the latest snapshot, lowest first."""
     w = Warehouse(spark, base_dir)
-    return A.birthing_access_ranking(w.state_ownership_counts, w.state_dim)
+    return A.birthing_access_ranking(materialize(w.state_ownership_counts), w.state_dim)
 
 
 def nonprofit_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,7 +312,7 @@ def poverty_band_income(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_risk_hospitals(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 50 highest-risk fact rows with county statistics and income against the band mean."""
     w = Warehouse(spark, base_dir)
-    return A.top_risk_hospitals(w.hospital_access_fact, w.county_dim)
+    return A.top_risk_hospitals(w.hospital_access_fact_pinned, w.county_dim)
 
 
 def risk_by_poverty_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -323,7 +324,7 @@ def risk_by_poverty_band(spark: SparkSession, base_dir: str) -> DataFrame:
 def county_risk_percentile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each county's mean risk in the latest snapshot as a percent rank within its state."""
     w = Warehouse(spark, base_dir)
-    return A.county_risk_percentile(w.hospital_access_fact, w.county_dim)
+    return A.county_risk_percentile(w.hospital_access_fact_pinned, w.county_dim)
 
 
 def unmatched_hospital_counties(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -462,7 +463,7 @@ def approx_risk_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
 def _latest_fact_hospitals(w: Warehouse) -> DataFrame:
     """Latest snapshot fact rows with the hospital's dimension values and its
     county version's measures."""
-    fact = latest(w.hospital_access_fact, "date_dim_id")
+    fact = latest(w.hospital_access_fact_pinned, "date_dim_id")
     county = w.county_dim.select("county_dim_id", "median_household_income", "poverty_rate",
                                  "poverty_rate_0_17", "deep_poverty_rate")
     return fact.join(w.hospital_dim, "hospital_dim_id").join(county, "county_dim_id")

@@ -195,6 +195,11 @@ class Warehouse:
             self.hospital_states, self.hospital_keys, self.hospital_clean, self.type_dim,
             self.county_snapshots, self.date_dim)
 
+    @cached_property
+    def hospital_access_fact_pinned(self) -> DataFrame:
+        """The same fact built once, for queries that read it more than once."""
+        return materialize(self.hospital_access_fact)
+
     @cached_property
     def state_ownership_counts(self) -> DataFrame:
         return facts.state_ownership_counts(
