@@ -1,13 +1,15 @@
 """Score texts by a bitwise language model with logistic context mixing.
 
-Each bit of a byte is predicted from the one to four bytes before it: every order looks
-up, in a hashed table, how often the next bit was 0 or 1 in the training texts.  The
-four predictions are combined in the logistic domain by weights that a gate selects (the
-bit's place, and how many orders know the context).  The weights are learned online,
-each step correcting them by the error of the prediction.
-
-What a byte costs depends only on itself and the four before it.  So the model learns
-from the counts of all runs of five bytes, and a batch scores each distinct run once.
+Each bit of a byte is predicted from what stands before it: the last one, two, three,
+four and six bytes, and the word so far.  For each of these contexts a table holds how
+often every byte followed it in the training texts, which tells how often the next bit
+was 0 or 1.  The predictions are combined in the logistic domain by weights that a gate
+selects (the bit's place, and how many contexts are known).  The weights are learned
+online, each step correcting them by the error of the prediction.
+
+The table grows with the training texts and stays in Spark; whoever scores is sent the
+contexts of its own texts.  What a byte costs depends only on itself, the six before it
+and the word so far, so each distinct run of these is scored once.
 """
 
 from __future__ import annotations
@@ -21,52 +23,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.language import held_out
-from dimforge.llm.words import slices, split_words
+from dimforge.llm.words import mix, slices, split_words, words_so_far
 from dimforge.session import materialize
 
-ORDERS = 4
-SLOT_BITS = 18
-SLOTS = ORDERS << SLOT_BITS
-GATES = 8 * (ORDERS + 1)
+ORDERS = (1, 2, 3, 4, 6)
+LONGEST = max(ORDERS)
+INPUTS = len(ORDERS) + 1
+GATES = 8 * (INPUTS + 1)
 #: Added to both counts of a context.
 PRIOR = 0.4
-START = np.tile(np.append(np.full(ORDERS, 0.3), 0.0), (GATES, 1))
+START = np.tile(np.append(np.full(INPUTS, 0.3), 0.0), (GATES, 1))
+_BYTE = np.uint64(255)
 
 
-def byte_runs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte the run of five that ends with it, and each text's number of
-    bytes."""
+def byte_runs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every byte the run of seven that ends with it and a hash of the word so far,
+    and each text's number of bytes."""
     parts = [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]
     size = np.array([len(p) for p in parts], dtype=np.int64)
-    data = np.frombuffer(b"".join(bytes(ORDERS) + p for p in parts), dtype=np.uint8)
-    place = np.arange(size.sum()) + ORDERS * (np.repeat(np.arange(len(parts)), size) + 1)
-    run = np.zeros(len(place), dtype=np.uint64)
-    for back in range(ORDERS, -1, -1):
-        run = (run << np.uint64(8)) | data[place - back]
-    return run, size
-
-
-def bits(runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the last byte, from the highest: its value, and its slot in the
-    table for each order as rows."""
-    byte = runs & np.uint64(255)
-    for n in range(8):
-        node = (byte | np.uint64(256)) >> np.uint64(8 - n)
-        slots = []
-        for order in range(1, ORDERS + 1):
-            context = (runs >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)
-            code = ((context << np.uint64(8)) | node) * np.uint64(0x9E3779B97F4A7C15)
-            slots.append((code >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + ((order - 1) << SLOT_BITS))
-        yield (byte >> np.uint64(7 - n)) & np.uint64(1), np.stack(slots)
-
-
-def _tally(hashes: Callable[[pd.Series], np.ndarray], most: int = 2_000_000):
-    """Count what ``hashes`` finds in texts, as rows (key, n).  About ``most`` keys are
-    held at a time."""
+    data = np.frombuffer(b"".join(bytes(LONGEST) + p for p in parts), dtype=np.uint8)
+    if not size.sum():
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), size
+    place = np.arange(size.sum()) + LONGEST * (np.repeat(np.arange(len(parts)), size) + 1)
+    run = data.astype(np.uint64)
+    for back in range(1, LONGEST + 1):
+        run[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
+    begins = np.cumsum(size + LONGEST) - size - 1
+    return run[place], words_so_far(data, begins)[place], size
+
+
+def distinct_runs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of run and word so far, for every byte the number of its pair,
+    and each text's number of bytes."""
+    runs, words, size = byte_runs(texts)
+    of, key = pd.factorize(words + runs * np.uint64(0x9E3779B97F4A7C15))
+    first = np.empty(len(key), dtype=np.int64)
+    first[of[::-1]] = np.arange(len(of))[::-1]
+    return runs[first], words[first], of, size
+
+
+def contexts(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of each run's contexts as rows; their lowest byte is free."""
+    before = runs >> np.uint64(8)
+    keys = [mix((before & np.uint64((1 << 8 * order) - 1)) | np.uint64(order << 56)) for order in ORDERS]
+    return np.stack([*keys, words]) & ~_BYTE
+
+
+def _tally(count: Callable[[pd.Series], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
+    """Sum what ``count`` finds in texts (keys and how often), as rows (key, n).  About
+    ``most`` keys are held at a time."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.Series] = []
         for part in slices(batches):
-            key, times = np.unique(hashes(part["text"]), return_counts=True)
+            key, times = count(part["text"])
             held.append(pd.Series(times, index=key.view(np.int64)))
             if sum(map(len, held)) > most:
                 held = [pd.concat(held).groupby(level=0).sum()]
@@ -79,90 +88,117 @@ def _tally(hashes: Callable[[pd.Series], np.ndarray], most: int = 2_000_000):
     return run
 
 
-def count_keys(texts: DataFrame, hashes: Callable[[pd.Series], np.ndarray]) -> DataFrame:
-    """How often each key that ``hashes`` finds occurs in all texts."""
-    return materialize(texts.select("text").mapInPandas(_tally(hashes), "key long, n long")
+def count_keys(texts: DataFrame, count: Callable[[pd.Series], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """How often each key that ``count`` finds occurs in all texts."""
+    return materialize(texts.select("text").mapInPandas(_tally(count), "key long, n long")
                        .groupBy("key").agg(F.sum("n").alias("n")))
 
 
-def _count_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A partition's counts of 0 and 1 in every slot."""
-    counts = np.zeros((2, SLOTS))
-    for part in batches:
-        times = part["n"].to_numpy()
-        for bit, slots in bits(part["key"].to_numpy().view(np.uint64)):
-            for value in (0, 1):
-                own = bit == value
-                np.add.at(counts[value], slots[:, own].ravel(), np.tile(times[own], ORDERS))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pd.DataFrame({"slot": seen, "zeros": counts[0, seen].astype(np.int64), "ones": counts[1, seen].astype(np.int64)})
-
-
-def _mix(weights: np.ndarray, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-    chosen = weights[gate]
-    return np.einsum("ij,ji->i", chosen[:, :-1], inputs) + chosen[:, -1]
+def count_followers(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """How often each byte follows each context: the context's key with the byte in its
+    lowest place, and the count."""
+    runs, words, of, _ = distinct_runs(texts)
+    times = np.bincount(of, minlength=len(runs))
+    at, key = pd.factorize((contexts(runs, words) | (runs & _BYTE)).ravel())
+    return key, np.bincount(at, np.tile(times, INPUTS), len(key)).astype(np.int64)
 
 
-def _learn(counts: np.ndarray, rate: float = 0.1):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Weights learned online over a partition, times the bytes they have seen.
-        An occurrence's own count is taken out of its prediction."""
-        weights, seen = START.copy(), 0
-        for part in batches:
-            runs, times = part["key"].to_numpy().view(np.uint64), part["n"].to_numpy()
-            for n, (bit, slots) in enumerate(bits(runs)):
-                ones, zeros = counts[1][slots] - bit, counts[0][slots] - (1 - bit.astype(np.float64))
-                inputs = np.log((np.maximum(ones, 0) + PRIOR) / (np.maximum(zeros, 0) + PRIOR))
-                gate = n * (ORDERS + 1) + (ones + zeros > 0).sum(axis=0)
-                error = (bit - 1 / (1 + np.exp(-_mix(weights, inputs, gate)))) * times
-                mass = np.bincount(gate, times, GATES) + 1
-                for i in range(ORDERS):
-                    weights[:, i] += rate * np.bincount(gate, error * inputs[i], GATES) / mass
-                weights[:, -1] += rate * np.bincount(gate, error, GATES) / mass
-            seen += int(times.sum())
-        yield pd.DataFrame({"place": np.arange(weights.size), "total": weights.ravel() * seen, "seen": float(seen)})
-    return run
+#: Which of the first 0, 1, ... 8 bits are shared, by how the last bytes differ.
+_SHARED = np.array([[apart >> (8 - n) == 0 for n in range(9)] for apart in range(256)] + [[False] * 9], dtype=np.float32)
 
 
 class BitModel:
-    """Counts by slot and mixing weights by gate."""
-
-    def __init__(self, counts: np.ndarray, weights: np.ndarray):
-        self.weights = weights
-        self.known = counts.sum(axis=0) > 0
-        self.stretch = np.log((counts[1] + PRIOR) / (counts[0] + PRIOR)).astype(np.float32)
-
-    def last_byte(self, runs: np.ndarray) -> np.ndarray:
+    """What followed the contexts (as ``count_followers`` gives it), and mixing weights by
+    gate."""
+
+    def __init__(self, key: np.ndarray, n: np.ndarray, weights: np.ndarray):
+        self.weights = weights.astype(np.float32)
+        self.key, first = np.unique(key, return_index=True)
+        sums = np.append(0, np.cumsum(n[first]))
+        #: For each key how often its context came with the first 0, 1, ... 8 bits of its byte.
+        self.times = np.zeros((len(self.key), 9), dtype=np.float32)
+        for bits in range(9 if len(self.key) else 0):
+            prefix = self.key >> np.uint64(8 - bits)
+            new = np.append(True, prefix[1:] != prefix[:-1])
+            self.times[:, bits] = np.diff(sums[np.append(np.flatnonzero(new), len(new))])[np.cumsum(new) - 1]
+
+    def seen(self, runs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """How often each context (second axis) of each run came with the first 0, 1, ...
+        8 bits (first axis) of the run's last byte."""
+        asked = contexts(runs, words) | (runs & _BYTE)
+        out = np.zeros((9, *asked.shape), dtype=np.float32)
+        for i, own in enumerate(asked if len(self.key) else ()):
+            order = np.argsort(own)  # neighbours are looked up together, which is far faster
+            own = own[order]
+            right = np.searchsorted(self.key, own)
+            left, right = np.maximum(right - 1, 0), np.minimum(right, len(self.key) - 1)
+            # The key that shares most bits is one of the two beside the place.
+            apart, other = self.key[right] ^ own, self.key[left] ^ own
+            near = np.where(other < apart, left, right)
+            shared = _SHARED[np.minimum(np.minimum(apart, other), np.uint64(256)).astype(np.int64)]
+            times = np.empty((len(own), 9), dtype=np.float32)
+            times[order] = self.times[near] * shared
+            out[:, i] = times.T
+        return out
+
+    def last_byte(self, runs: np.ndarray, words: np.ndarray, most: int = 200_000) -> np.ndarray:
         """The log10 probability of each run's last byte after the others."""
         cost = np.zeros(len(runs))
-        for n, (bit, slots) in enumerate(bits(runs)):
-            gate = n * (ORDERS + 1) + self.known[slots].sum(axis=0)
-            mixed = _mix(self.weights, self.stretch[slots], gate)
-            cost += np.log1p(np.exp(np.where(bit == 1, -mixed, mixed)))
+        for at in range(0, len(runs), most):
+            part = slice(at, at + most)
+            for inputs, gate in predictions(self.seen(runs[part], words[part]), runs[part]):
+                cost[part] += np.logaddexp(0, -mixed(self.weights, inputs, gate))
         return -cost / np.log(10)
 
     def score(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The log10 probability and number of bytes of each text."""
-        every, size = byte_runs(texts)
-        of, runs = pd.factorize(every)
+        runs, words, of, size = distinct_runs(texts)
         owner = np.repeat(np.arange(len(size)), size)
-        return np.bincount(owner, self.last_byte(runs)[of], len(size)).astype(float), size
-
-
-def fit(training: DataFrame) -> BitModel:
-    """Learn from every row's text.  The model's size is fixed, so it can go through
-    the driver; counts and weights are summed by Spark.  Without rows all bits are
-    equally likely."""
-    runs = count_keys(training, lambda texts: byte_runs(texts)[0])
-    table = (runs.mapInPandas(_count_bits, "slot long, zeros long, ones long").groupBy("slot")
-             .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toPandas())
-    counts = np.zeros((2, SLOTS), dtype=np.float32)
-    counts[:, table["slot"]] = table[["zeros", "ones"]].to_numpy().T
-    learned = (runs.mapInPandas(_learn(counts), "place int, total double, seen double").groupBy("place")
-               .agg((F.sum("total") / F.nullif(F.sum("seen"), F.lit(0.0))).alias("weight")).dropna().toPandas())
-    weights = START.copy()
-    weights.ravel()[learned["place"]] = learned["weight"]
-    return BitModel(counts, weights)
+        return np.bincount(owner, self.last_byte(runs, words)[of], len(size)).astype(float), size
+
+
+def mixed(weights: np.ndarray, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    """The weighted sum of the inputs."""
+    return sum(weights[:, i][gate] * own for i, own in enumerate(inputs))
+
+
+def predictions(seen: np.ndarray, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the last byte, from the highest: how strongly each context (and a
+    constant) speaks for the bit's value, and the gate."""
+    for n in range(8):
+        bit = ((runs >> np.uint64(7 - n)) & np.uint64(1)).astype(np.float32)
+        inputs = np.log((seen[n + 1] + np.float32(PRIOR)) / (seen[n] - seen[n + 1] + np.float32(PRIOR)))
+        yield np.vstack([inputs, 2 * bit - 1]), n * (INPUTS + 1) + (seen[n] > 0).sum(axis=0)
+
+
+def learn(model: BitModel, texts: Iterable[Iterable[str | None]], rate: float = 0.1, batch: int = 10_000) -> tuple[np.ndarray, int]:
+    """Weights learned online over training texts, and the number of bytes seen.  An
+    occurrence's own count is taken out of its prediction."""
+    weights, total = START.copy(), 0
+    for part in texts:
+        runs, words, of, size = distinct_runs(part)
+        times = np.bincount(of, minlength=len(runs))
+        total += int(size.sum())
+        for at in range(0, len(runs), batch):
+            own, n = runs[at:at + batch], times[at:at + batch]
+            for inputs, gate in predictions(np.maximum(model.seen(own, words[at:at + batch]) - 1, 0), own):
+                error = n / (1 + np.exp(mixed(weights, inputs, gate)))
+                mass = np.bincount(gate, n, GATES) + 1
+                for i, one in enumerate(inputs):
+                    weights[:, i] += rate * np.bincount(gate, error * one, GATES) / mass
+    return weights, total
+
+
+def _learn_block(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+    """The weights learned from a block's training texts, times their bytes."""
+    known = known[~known["whole"]]
+    model = BitModel(known["key"].to_numpy().view(np.uint64), known["n"].to_numpy(), START)
+    weights, total = learn(model, (part["text"] for part in slices([rows[rows["training"]]])))
+    return pd.DataFrame({"place": np.arange(weights.size), "total": weights.ravel() * total, "seen": float(total)})
+
+
+def _count_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(_words(texts), return_counts=True)
 
 
 def _words(texts: pd.Series) -> np.ndarray:
@@ -175,15 +211,16 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
 
 
-def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct words of each block."""
+def _keys_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct words and contexts of each block."""
     held: dict[int, np.ndarray] = {}
     for part in slices(batches):
         for block, rows in part.groupby("block"):
-            own = _distinct(_words(rows["text"]))
+            runs, words, *_ = distinct_runs(rows["text"])
+            own = _distinct(np.append(_words(rows["text"]), contexts(runs, words)))
             held[block] = _distinct(np.append(held[block], own)) if block in held else own
-    for block, words in held.items():
-        yield pd.DataFrame({"key": words.view(np.int64), "block": block})
+    for block, keys in held.items():
+        yield pd.DataFrame({"asked": keys.view(np.int64), "block": block})
 
 
 def score_texts(docs: DataFrame, is_training: Column, block_chars: int = 16_000_000) -> DataFrame:
@@ -199,12 +236,11 @@ def score_texts(docs: DataFrame, is_training: Column, block_chars: int = 16_000_
     in training, each counted.  No rows give no rows; other columns are ignored.
 
     Texts are dealt into blocks of about ``block_chars``; a block is sent the counts
-    of its own words only.
+    of its own words and contexts only.
     """
     texts = docs.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("training"))
     training = texts.where("training")
-    model = fit(training)
-    counts = count_keys(training, _words)
+    counts, followers = count_keys(training, _count_words), count_keys(training, count_followers)
     words = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("all")).first()
     size = texts.agg(F.sum(F.length("text") + 100).alias("chars"), F.count_if("training").alias("ends")).first()
     ends = size["ends"]
@@ -213,12 +249,21 @@ def score_texts(docs: DataFrame, is_training: Column, block_chars: int = 16_000_
     blocks = ceil((size["chars"] or 1) / block_chars)
     tasks = max(blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Both uses of this take all its columns, so that Spark moves the texts once.
-    dealt = (texts.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
+    dealt = (texts.select("doc_id", "text", "training", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
              .repartition(tasks, "block"))
-    asked = dealt.mapInPandas(_words_of_blocks, "key long, block int").join(counts, "key")
+    every = (followers.select(F.col("key").bitwiseAND(F.lit(-256)).alias("asked"), "key", "n", F.lit(False).alias("whole"))
+             .union(counts.select("key", "key", "n", F.lit(True))))
+    asked = materialize(dealt.mapInPandas(_keys_of_blocks, "asked long, block int").join(every, "asked").drop("asked"))
+    learned = (dealt.groupBy("block").cogroup(asked.groupBy("block"))
+               .applyInPandas(_learn_block, "place int, total double, seen double").groupBy("place")
+               .agg((F.sum("total") / F.nullif(F.sum("seen"), F.lit(0.0))).alias("weight")).dropna().toPandas())
+    weights = START.copy()
+    weights.ravel()[learned["place"]] = learned["weight"]
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        known = known.drop_duplicates("key").sort_values("key")
+        parts = known[~known["whole"]]
+        model = BitModel(parts["key"].to_numpy().view(np.uint64), parts["n"].to_numpy(), weights)
+        known = known[known["whole"]].drop_duplicates("key").sort_values("key")
         word, times = np.append(known["key"].to_numpy(), np.iinfo(np.int64).max), np.append(known["n"].to_numpy(), 0)
         out = []
         for part in slices([rows]):

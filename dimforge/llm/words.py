@@ -94,6 +94,19 @@ def split_words(texts: Iterable[str | None], lower: bool = False) -> Words:
     return Words(data, hashes, start, end, first)
 
 
+def words_so_far(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For each byte a hash of all before it since the last word began, with A-Z folded:
+    within a word its beginning, and at a word's first byte the word before.  Nothing
+    before the last of the places ``begins`` counts."""
+    low = _LOWER[data]
+    gap = _SEPARATOR[low]
+    opens = np.append(True, gap[:-1]) & ~gap
+    opens[begins] = True
+    start = np.maximum.accumulate(np.where(opens, np.arange(len(data)), 0))
+    start = np.append(0, start[:-1])
+    return _range_hashes(low.astype(np.uint64) + np.uint64(1), start, np.arange(len(data)), _WORD_BASE)
+
+
 def slices(batches: Iterable[pd.DataFrame], column: str = "text",
            max_chars: int = 2_000_000) -> Iterator[pd.DataFrame]:
     """Cut batches so that each part holds about ``max_chars`` characters of

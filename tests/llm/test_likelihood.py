@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dimforge.llm.likelihood import ORDERS, SLOTS, START, BitModel, document_scores, fit, score_texts
+from dimforge.llm.likelihood import START, BitModel, byte_runs, count_followers, document_scores, learn, score_texts
 
 
 def tokens(text):
@@ -47,17 +47,36 @@ def test_whole_table(spark, tables_root):
     assert per_byte < 0.6 * alone  # without context a byte costs its entropy, at best
 
 
-def test_probabilities_of_all_bytes_add_up(spark):
-    texts = spark.createDataFrame([("abcab " * 40,), ("bcd",)], "text string")
-    model = fit(texts)
-    for before in ("bcabc", "zzzzz"):
-        runs = np.array([int.from_bytes(before.encode()[-ORDERS:] + bytes([c])) for c in range(256)], dtype=np.uint64)
-        assert (10 ** model.last_byte(runs)).sum() == pytest.approx(1)
+def fit(texts):
+    key, n = count_followers(texts)
+    return BitModel(key, n, learn(BitModel(key, n, START), [texts])[0])
+
+
+def test_probabilities_of_all_bytes_add_up():
+    model = fit(["abcab " * 40, "bcd"])
+    for before in ("abcabc", "zzzzzz", "ab abc"):
+        # Every byte after the same text: the last byte of the run changes, not the word so far.
+        runs, words, _ = byte_runs([before + "a"])
+        after = (runs[-1] & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
+        assert (10 ** model.last_byte(after, np.repeat(words[-1], 256))).sum() == pytest.approx(1, rel=1e-5)
     assert model.score(["abcab"])[0][0] > model.score(["bbbbb"])[0][0]
-    even = BitModel(np.zeros((2, SLOTS)), START)
+    even = BitModel(np.zeros(0, np.uint64), np.zeros(0, np.int64), START)
     assert even.score(["ab", None])[0] == pytest.approx([-16 * math.log10(2), 0])
 
 
+def test_contexts_are_counted_exactly_and_reach_beyond_four_bytes():
+    """No two contexts share a count however many there are, and a byte that only earlier
+    ones tell is foreseen."""
+    rng = np.random.default_rng(5)
+    texts = ["".join(map(chr, rng.integers(97, 123, 300_000)))]
+    key, n = count_followers(texts)
+    seen = BitModel(key, n, START).seen(*byte_runs(["\0\0" + texts[0][:1000]])[:2])
+    runs = Counter(texts[0][i:i + 5] for i in range(len(texts[0])))
+    assert [int(x) for x in seen[8, 3, 6:]] == [runs[texts[0][i:i + 5]] for i in range(996)]
+    model = fit(["xabcd1 yabcd2 " * 200])
+    assert model.score(["xabcd1"])[0][0] > model.score(["xabcd2"])[0][0] + 0.1
+
+
 def test_odd_rows(spark):
     rows = [(1, "The the THE Éa"), (2, None), (3, ""), (4, " \n"), (5, "word " * 50_000), (6, "the éa Éa new"), (7, "zz")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("block", F.lit("x")).withColumn("word", F.lit(1))
