@@ -30,7 +30,7 @@ _START, _WORD = r"(?<![\p{L}\p{N}])", r"[\p{L}\p{N}._%+-]"
 _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 PATTERNS = {
     "email": rf"(?<!{_WORD}){_WORD}{{1,64}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,24}}",
-    "token": rf"{_START}(?=[0-9a-f]*[a-f])[0-9a-f]{{32,64}}(?![\p{{L}}\p{{N}}])",
+    "token": rf"{_START}(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{{32,64}}(?![\p{{L}}\p{{N}}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "card": rf"{_START}\d{{4}}([ -]?)\d{{4}}\1\d{{4}}\1\d{{4}}(?!\d)",
     "phone": rf"(?:\+\d{{1,3}}[ .-]?|{_START})(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)",
@@ -42,7 +42,7 @@ _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 def _kind(entity: Column) -> Column:
     """Which pattern found the entity, told from its form."""
     return (F.when(F.contains(entity, F.lit("@")), "email")
-            .when(entity.rlike(r"^[0-9a-f]{32,}$"), "token")
+            .when(entity.rlike(r"^[0-9a-fA-F]{32,}$"), "token")
             .when(entity.rlike(r"^[\d.]*$") & (F.length(F.regexp_replace(entity, r"\d", "")) == 3)
                   & ~entity.rlike(r"\d{4}"), "ip")
             .when(entity.rlike(r"^\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}$"), "card")
@@ -52,7 +52,7 @@ def _kind(entity: Column) -> Column:
 def _canonical(entity: Column, kind: Column) -> Column:
     """One form for all ways to write an entity."""
     digits = F.regexp_replace(entity, r"\D", "")
-    return (F.when(kind == "email", F.lower(entity)).when(kind == "card", digits)
+    return (F.when(kind.isin("email", "token"), F.lower(entity)).when(kind == "card", digits)
             .when(kind == "phone", F.right(digits, F.lit(10))).otherwise(entity))
 
 
@@ -95,7 +95,9 @@ def _dress(entity: Column, kind: Column, surrogate: Column) -> Column:
     form = r"^(.*?)\d{3}(\D{1,3})\d{3}(\D)\d{4}$"
     phone = F.concat(F.regexp_extract(entity, form, 1), part(1, 3), F.regexp_extract(entity, form, 2), part(4, 3),
                      F.regexp_extract(entity, form, 3), part(7, 4))
-    return F.when(kind == "card", card).when(kind == "phone", phone).otherwise(surrogate)
+    token = F.when(entity == F.upper(entity), F.upper(surrogate)).otherwise(surrogate)
+    return (F.when(kind == "card", card).when(kind == "phone", phone).when(kind == "token", token)
+            .otherwise(surrogate))
 
 
 def _entities(text: Column) -> Column:
