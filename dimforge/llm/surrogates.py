@@ -32,8 +32,9 @@ PATTERNS = {
     "email": rf"(?<!{_WORD}){_WORD}{{1,64}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,24}}",
     "token": rf"{_START}(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{{32,64}}(?![\p{{L}}\p{{N}}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "card": rf"{_START}\d{{4}}([ -]?)\d{{4}}\1\d{{4}}\1\d{{4}}(?!\d)",
-    "phone": rf"(?:\+\d{{1,3}}[ .-]?|{_START})(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)",
+    "card": rf"{_START}(?:\d{{4}}([ -]?)\d{{4}}\1\d{{4}}\1\d{{4}}|3[47]\d\d([ -]?)\d{{6}}\2\d{{5}})(?!\d)",
+    "phone": rf"(?:\+\d{{1,3}}[ .-]?|{_START})(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)"
+             rf"|{_START}\+[1-9](?:[ .()/-]{{0,2}}\d){{7,14}}(?!\d)",
     "person": rf"{_START}(?:{_NAMES}) \p{{Lu}}\p{{Ll}}+(?![\p{{L}}\p{{N}}])",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -45,15 +46,18 @@ def _kind(entity: Column) -> Column:
             .when(entity.rlike(r"^[0-9a-fA-F]{32,}$"), "token")
             .when(entity.rlike(r"^[\d.]*$") & (F.length(F.regexp_replace(entity, r"\d", "")) == 3)
                   & ~entity.rlike(r"\d{4}"), "ip")
-            .when(entity.rlike(r"^\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}$"), "card")
+            .when(entity.rlike(r"^\d{4}[ -]?(\d{4}[ -]?\d{4}[ -]?\d{4}|\d{6}[ -]?\d{5})$"), "card")
             .when(entity.rlike(r"\d"), "phone").otherwise("person"))
 
 
 def _canonical(entity: Column, kind: Column) -> Column:
     """One form for all ways to write an entity."""
     digits = F.regexp_replace(entity, r"\D", "")
+    # Ten digits after a country code, in groups of 3, 3 and 4 or after +1, may also stand without it.
+    ten = ~entity.startswith("+") | entity.rlike(r"^\+1(\D*\d){10}$|\d{3}\D{1,2}\d{3}[ .-]\d{4}$")
     return (F.when(kind.isin("email", "token"), F.lower(entity)).when(kind == "card", digits)
-            .when(kind == "phone", F.right(digits, F.lit(10))).otherwise(entity))
+            .when(kind == "phone", F.when(ten, F.right(digits, F.lit(10))).otherwise(F.concat(F.lit("+"), digits)))
+            .otherwise(entity))
 
 
 def _pick(options: list[str], digest: Column, at: int) -> Column:
@@ -84,19 +88,21 @@ def _surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Co
                         F.concat_ws(" ", _pick(names, digest, 1), family)).otherwise(person)
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "person", person)
             .when(kind == "token", F.concat(F.lit("f"), F.substring(digest, F.lit(2), F.length(canonical) - 1)))
-            .when(kind == "card", F.substring(digits, 1, 16)).otherwise(F.substring(digits, 1, 10)))
+            .when(F.startswith(canonical, F.lit("+")), F.concat(
+                F.substring(canonical, 1, 3), F.substring(digits, F.lit(1), F.length(canonical) - 3)))
+            .otherwise(F.substring(digits, F.lit(1), F.length(canonical))))
 
 
 def _dress(entity: Column, kind: Column, surrogate: Column) -> Column:
     """The surrogate written the way the entity was."""
-    part = lambda at, n: F.substring(surrogate, at, n)
-    gap = F.regexp_extract(entity, r"^\d{4}([ -]?)", 1)
-    card = F.concat(part(1, 4), gap, part(5, 4), gap, part(9, 4), gap, part(13, 4))
-    form = r"^(.*?)\d{3}(\D{1,3})\d{3}(\D)\d{4}$"
-    phone = F.concat(F.regexp_extract(entity, form, 1), part(1, 3), F.regexp_extract(entity, form, 2), part(4, 3),
-                     F.regexp_extract(entity, form, 3), part(7, 4))
+    new = F.ltrim(surrogate, F.lit("+"))
+    # Digits are put in from the right; those of a country code before them stay.
+    left = lambda i: F.length(F.translate(F.substring(entity, i + 1, F.lit(50)), " .()/+-", ""))
+    number = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(
+        c.between("0", "9") & (left(i) <= F.length(new)), F.substring(new, F.length(new) - left(i) + 1, F.lit(1)))
+        .otherwise(c)), "")
     token = F.when(entity == F.upper(entity), F.upper(surrogate)).otherwise(surrogate)
-    return (F.when(kind == "card", card).when(kind == "phone", phone).when(kind == "token", token)
+    return (F.when(kind.isin("card", "phone"), number).when(kind == "token", token)
             .otherwise(surrogate))
 
 
