@@ -58,7 +58,7 @@ def test_probabilities_of_all_bytes_add_up():
         # Every byte after the same text: the last byte of the run changes, not the word so far.
         runs, words, _ = byte_runs([before + "a"])
         after = (runs[-1] & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
-        assert (10 ** model.last_byte(after, np.repeat(words[-1], 256))).sum() == pytest.approx(1, rel=1e-5)
+        assert (10 ** model.last_byte(after, np.repeat(words[-1], 256))).sum() == pytest.approx(1)
     assert model.score(["abcab"])[0][0] > model.score(["bbbbb"])[0][0]
     even = BitModel(np.zeros(0, np.uint64), np.zeros(0, np.int64), START)
     assert even.score(["ab", None])[0] == pytest.approx([-16 * math.log10(2), 0])
