@@ -4,10 +4,14 @@ so a hot batch, facility or content group is never gathered in one task."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimforge.functions.days import days_after
+from dimforge.operators.dimensions import expand_over_calendar
+from dimforge.operators.facts import UNKNOWN_OWNERSHIP_KEY
 
 MEASURES = ("median_household_income", "poverty_rate", "poverty_rate_0_17", "deep_poverty_rate")
 
@@ -66,27 +70,6 @@ def batch_reconciliation(feeds: dict[str, tuple[DataFrame, DataFrame]]) -> DataF
     return out
 
 
-def load_events(steps: list[tuple[str, str, DataFrame, str, bool]],
-                process_name: str = "dimforge") -> DataFrame:
-    """Audit events of load steps computed from their outputs: one row per
-    target table, action and batch with the step's row count.
-
-    ``steps`` holds (target_table, action_type, rows, status, only_when_positive).
-    """
-    out = None
-    for target, action, rows, status, positive_only in steps:
-        counts = rows.groupBy("batch_date").agg(F.count(F.lit(1)).alias("row_count"))
-        if positive_only:
-            counts = counts.filter(F.col("row_count") > 0)
-        ev = counts.select(F.lit(process_name).alias("process_name"),
-                           F.lit(target).alias("target_table"),
-                           F.lit(action).alias("action_type"), "batch_date",
-                           F.col("row_count").cast("bigint"), F.lit(status).alias("status"),
-                           F.current_timestamp().alias("log_tms"))
-        out = ev if out is None else out.unionByName(ev)
-    return out
-
-
 def exact_duplicate_lines(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed and batch: lines, distinct lines (every column, NULLs equal),
     duplicates and lines re-sending an earlier line's content."""
@@ -250,3 +233,101 @@ def constraint_checks(county_dim: DataFrame, hospital_dim: DataFrame, state_dim:
             | F.col("hospital_ownership_dim_id").isNull()))),
     ]
     return check_table(checks)
+
+
+# Longest texts that the hospital dimension is meant to hold.
+HOSPITAL_LENGTHS = {"hospital_name": 255, "address": 255, "city": 100, "county_name": 100}
+
+
+def _repeated_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For each key that several rows hold, the batch (``since``) that brought the second."""
+    per_batch = rows.groupBy(*keys, "since").agg(F.count(F.lit(1)).alias("_n"))
+    dates = F.sort_array(F.collect_list("since"))
+    return (per_batch.groupBy(*keys).agg(dates.alias("_dates"), F.min_by("_n", "since").alias("_first"))
+            .select(F.when(F.col("_first") > 1, F.col("_dates")[0])
+                    .when(F.size("_dates") > 1, F.get("_dates", F.lit(1))).alias("since"))
+            .where("since is not null"))
+
+
+def _dangling(rows: DataFrame, references: dict[str, DataFrame]) -> DataFrame:
+    """Rows in which a column of ``references`` is null or has no row in its dimension."""
+    broken = F.lit(False)
+    for i, (column, dimension) in enumerate(references.items()):
+        known = dimension.select(F.col(dimension.columns[0]).alias(column)).distinct().withColumn(f"_k{i}", F.lit(True))
+        rows = rows.join(known, column, "left")
+        broken = broken | F.col(f"_k{i}").isNull()
+    return rows.where(broken)
+
+
+def checks_after_each_batch(calendar: DataFrame, county_dim: DataFrame, hospital_states: DataFrame,
+                            hospital_keys: DataFrame, state_presence: DataFrame, state_keys: DataFrame,
+                            type_dim: DataFrame, ownership_dim: DataFrame, date_dim: DataFrame,
+                            hospital_fact: DataFrame, state_fact: DataFrame) -> DataFrame:
+    """Key, reference, not-null and length checks of the warehouse as of every batch.
+
+    Rows are added to dimensions and facts but never taken away, so each row and each
+    violation counts from the batch that brought it: one pass covers all batches.  Only
+    whether a county has one current row is looked at batch by batch.  Returns batch_date,
+    check_name, rows_checked, violations and broken_since, the batch at which the violations
+    last rose from zero.
+    """
+    day = F.to_date(F.col("date_dim_id").cast("string"), "yyyyMMdd")
+    tables = {
+        "state_dim": state_presence.join(state_keys, "state_code")
+        .where("batch_date = first_batch_date").withColumn("since", F.col("batch_date")),
+        "county_dim": county_dim.withColumn("since", F.col("scd2_start_date")),
+        "hospital_dim": hospital_states.join(hospital_keys, "facility_id")
+        .where("batch_date = first_batch_date").withColumn("since", F.col("batch_date")),
+        "hospital_fact": hospital_fact.withColumn("since", day),
+        "state_fact": state_fact.withColumn("since", day),
+    }
+    too_long = reduce(lambda a, b: a | b, [F.length(c) > n for c, n in HOSPITAL_LENGTHS.items()])
+    owners = ownership_dim.select("hospital_ownership_dim_id").unionByName(
+        ownership_dim.sparkSession.createDataFrame([(UNKNOWN_OWNERSHIP_KEY,)], "hospital_ownership_dim_id long"))
+    dates = date_dim.select("date_dim_id")
+    found = {
+        "state_dim_key": _repeated_keys(tables["state_dim"], ["state_code"]),
+        "county_dim_key": _repeated_keys(tables["county_dim"], ["fips_code", "scd2_start_date"]),
+        "hospital_dim_key": _repeated_keys(tables["hospital_dim"], ["facility_id"]),
+        "hospital_fact_key": _repeated_keys(tables["hospital_fact"],
+                                            ["date_dim_id", "hospital_dim_id", "hospital_type_dim_id"]),
+        "state_fact_key": _repeated_keys(tables["state_fact"],
+                                         ["date_dim_id", "state_dim_id", "hospital_ownership_dim_id"]),
+        "hospital_fact_references": _dangling(tables["hospital_fact"], {
+            "date_dim_id": dates, "fact_insert_date_dim_id": dates, "hospital_dim_id": hospital_keys.select("hospital_dim_id"),
+            "county_dim_id": county_dim.select("county_dim_id"),
+            "hospital_type_dim_id": type_dim.select("hospital_type_dim_id")}),
+        "state_fact_references": _dangling(tables["state_fact"], {
+            "date_dim_id": dates, "state_dim_id": state_keys.select("state_dim_id"), "hospital_ownership_dim_id": owners}),
+        "hospital_dim_not_null": tables["hospital_dim"].where("hospital_name is null"),
+        "county_dim_not_null": tables["county_dim"].where("county_name is null"),
+        "hospital_dim_lengths": tables["hospital_dim"].where(too_long),
+    }
+    names = [*found, "county_dim_one_current"]
+    table_of = {name: next(t for t in tables if name.startswith(t)) for name in names}
+    per_batch = lambda rows, label, name: (rows.groupBy(F.col("since").alias("batch_date")).agg(F.count(F.lit(1)).alias(name))
+                                           .withColumn("of", F.lit(label)))
+    sizes = reduce(DataFrame.unionByName, [per_batch(rows, t, "_rows") for t, rows in tables.items()])
+    broken = reduce(DataFrame.unionByName, [per_batch(rows, name, "_new") for name, rows in found.items()])
+
+    held = expand_over_calendar(county_dim.select("fips_code", "scd2_start_date", "scd2_end_date"),
+                                "scd2_start_date", None, calendar)
+    current = (held.groupBy("as_of_date", "fips_code")
+               .agg(F.count_if(F.col("scd2_end_date") >= F.col("as_of_date")).alias("_n")).where("_n <> 1")
+               .groupBy(F.col("as_of_date").alias("batch_date")).agg(F.count(F.lit(1)).alias("_now"))
+               .withColumn("of", F.lit("county_dim_one_current")))
+
+    # From here on there is one row per batch and check.
+    pairs = F.explode(F.create_map(*[F.lit(x) for name in names for x in (name, table_of[name])]))
+    grid = calendar.select("batch_date", pairs.alias("check_name", "_table"))
+    upto = Window.partitionBy("check_name").orderBy("batch_date")
+    total = lambda c: F.coalesce(F.sum(c).over(upto), F.lit(0)).cast("bigint")
+    rows = (grid.join(sizes.withColumnRenamed("of", "_table"), ["batch_date", "_table"], "left")
+            .join(broken.withColumnRenamed("of", "check_name"), ["batch_date", "check_name"], "left")
+            .join(current.withColumnRenamed("of", "check_name"), ["batch_date", "check_name"], "left")
+            .select("batch_date", "check_name", total("_rows").alias("rows_checked"),
+                    (total("_new") + F.coalesce("_now", F.lit(0))).alias("violations")))
+    rose = (F.col("violations") > 0) & (F.coalesce(F.lag("violations").over(upto), F.lit(0)) == 0)
+    return (rows.withColumn("_rose", F.when(rose, F.col("batch_date")))
+            .select("batch_date", "check_name", "rows_checked", "violations",
+                    F.when(F.col("violations") > 0, F.last("_rose", True).over(upto)).alias("broken_since")))

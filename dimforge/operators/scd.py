@@ -43,17 +43,19 @@ def typed_county_measures() -> dict[str, Column]:
 # ---------------------------------------------------------------- type 2
 
 def county_batch_rows(clean: DataFrame) -> DataFrame:
-    """One row per (fips_code, batch_date): exact repeats collapse, and two
-    different hashes for one fips in one batch fail the job when it runs."""
+    """One row per (fips_code, batch_date): of rows with one hash the smallest state and
+    name counts (a missing name last), and two different hashes for one fips in one batch
+    fail the job when it runs."""
     per = clean.groupBy("fips_code", "batch_date").agg(
         F.min("record_hash").alias("_h_lo"),
         F.max("record_hash").alias("_h_hi"),
-        F.min(F.struct("state_code", "county_name", *MEASURES)).alias("_row"))
+        F.min(F.struct("state_code", F.col("county_name").isNull().alias("_unnamed"), "county_name", *MEASURES))
+        .alias("_row"))
     checked = F.when(F.col("_h_lo") == F.col("_h_hi"), F.col("batch_date")).otherwise(
         F.raise_error(F.concat(F.lit("conflicting county rows in one batch for fips "),
                                F.col("fips_code"))))
     return per.select("fips_code", checked.alias("batch_date"), "_row.*",
-                      F.col("_h_hi").alias("record_hash"))
+                      F.col("_h_hi").alias("record_hash")).drop("_unnamed")
 
 
 def scd2_versions(clean: DataFrame) -> DataFrame:
@@ -153,32 +155,17 @@ HOSPITAL_CONTENT = (
 
 
 def latest_per_batch(clean: DataFrame, key: str = "facility_id",
-                     content: tuple[str, ...] = HOSPITAL_CONTENT,
-                     fail_on_tie: bool = True) -> DataFrame:
+                     content: tuple[str, ...] = HOSPITAL_CONTENT) -> DataFrame:
     """The row with the latest ``loaded_at`` per (key, batch_date).
 
-    Exact repeats are one row.  Two different rows sharing the latest
-    ``loaded_at`` fail the job when it runs (the dimension load must not
-    guess); with ``fail_on_tie`` off the greatest row in content-column
-    order (NULL lowest) is taken instead, for reports that only count
-    facilities.  Pure
-    aggregation, so a hot key is combined map-side before the shuffle.
+    Of different rows that share it, the greatest in content-column order counts
+    (text by code point, NULL lowest).  Pure aggregation, so a hot key is combined
+    map-side before the shuffle.
     """
-    rest = [F.col(c) for c in content if c != key]
-    per = clean.groupBy(key, "batch_date").agg(
-        F.max_by(F.struct(*rest, F.col("loaded_at")),
-                 F.struct(F.col("loaded_at"), F.struct(*rest))).alias("_row"),
-        F.min_by(F.struct(*rest, F.col("loaded_at")),
-                 F.struct(-F.unix_micros(F.col("loaded_at")), F.struct(*rest))).alias("_least"))
-    tie = ~F.col("_row").eqNullSafe(F.col("_least"))
-    # The check rides on batch_date, which every consumer reads (joins,
-    # windows), so column pruning cannot drop it.
-    checked = F.when(tie & F.lit(fail_on_tie), F.raise_error(F.concat(
-        F.lit("different rows share the latest loaded_at for "), F.col(key)))) \
-        .otherwise(F.col("batch_date"))
-    fields = [F.col(f"_row.{c}").alias(c) for c in content if c != key]
-    return per.select(key, checked.alias("batch_date"), *fields,
-                      F.col("_row.loaded_at").alias("loaded_at"))
+    rest = [c for c in content if c != key]
+    row = F.max(F.struct("loaded_at", *rest)).alias("_row")
+    return (clean.groupBy(key, "batch_date").agg(row)
+            .select(key, "batch_date", *[F.col(f"_row.{c}").alias(c) for c in (*rest, "loaded_at")]))
 
 
 def _flag(c: Column) -> Column:

@@ -179,14 +179,14 @@ def scrub_county(rows: DataFrame, state_ref: DataFrame | None, strict: bool = Tr
 
 # ---------------------------------------------------------------- quarantine
 
-def quarantine_payload(rejected: DataFrame, payload_cols: list[str], now) -> DataFrame:
+def quarantine_payload(rejected: DataFrame, payload_cols: list[str], now, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rejected rows as quarantine records: the row as JSON with NULL fields
-    kept, its reason and the time it was quarantined."""
+    kept, its reason and the time it was quarantined, and the columns to ``keep``."""
     body = F.to_json(F.struct(*[F.col(c) for c in payload_cols]),
                      {"ignoreNullFields": "false"})
     return rejected.select(body.alias("row_data"), F.col("reason"),
                            F.lit(now).cast("timestamp").alias("created_at"),
-                           F.col("batch_date"))
+                           F.col("batch_date"), *keep)
 
 
 def split(annotated: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -266,31 +266,31 @@ def _scratch_store(spark: SparkSession, name: str) -> Store:
 
 
 def staging_reload(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staged hospital lines after loading every batch twice into a store:
-    a reload overwrites the batch's partition, so no line appears twice."""
+    """Staged hospital lines after loading every batch twice into a store, all batches
+    in one job: a reload takes the place of what a batch held, so no line appears twice."""
     w = Warehouse(spark, base_dir)
     store = _scratch_store(spark, "staging_reload")
-    dates = [r["batch_date"] for r in w.hospital_batches.orderBy("batch_date").collect()]
+    dates = [r["batch_date"].isoformat() for r in w.hospital_batches.collect()]
     for _ in range(2):
-        for d in dates:
-            store.replace_partition("staging/hospital", "batch_date", d.isoformat(),
-                                    w.hospital_staged.filter(F.col("batch_date") == F.lit(d))
-                                    .drop("batch_date"))
-    return store.read("staging/hospital").select(*w.hospital_staged.columns)
+        draft = store.draft()
+        draft.write_parts("staging/hospital", w.hospital_staged.withColumn("part", F.col("batch_date").cast("string")),
+                          "part", dates)
+        draft.publish()
+    return store.version().read("staging/hospital")
 
 
 def snapshot_replace(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hospital access facts after writing every snapshot and then rewriting
-    each one: a rerun replaces its own date and leaves the others alone."""
+    """Hospital access facts after writing all snapshots and then rewriting each one:
+    a rerun replaces its own dates and leaves the others alone."""
     w = Warehouse(spark, base_dir)
     fact = materialize(w.hospital_access_fact)
+    parts = fact.withColumn("part", F.col("date_dim_id").cast("string"))
     store = _scratch_store(spark, "snapshot_replace")
-    keys = [r["date_dim_id"] for r in w.hospital_batches.select(
-        date_key(F.col("batch_date")).alias("date_dim_id")).orderBy("date_dim_id").collect()]
-    for _ in range(2):
-        for k in keys:
-            store.replace_partition("facts/hospital_access", "date_dim_id", str(k),
-                                    fact.filter(F.col("date_dim_id") == k).drop("date_dim_id"))
-    stored = store.read("facts/hospital_access").withColumn(
-        "date_dim_id", F.col("date_dim_id").cast("int"))
-    return stored.select(*fact.columns)
+    keys = sorted(str(r["date_dim_id"]) for r in w.hospital_batches.select(
+        date_key(F.col("batch_date")).alias("date_dim_id")).collect())
+    for names in (keys, keys[::2], keys[1::2]):
+        if names:
+            draft = store.draft()
+            draft.write_parts("facts/hospital_access", parts.where(F.col("part").isin(names)), "part", names)
+            draft.publish()
+    return store.version().read("facts/hospital_access") if keys else fact

@@ -1,50 +1,136 @@
-"""The warehouse load, batch by batch, into a :class:`Store`.
-
-For each delivered batch (oldest first) the load stages both feeds, scrubs
-them (clean rows to staging marked processed, rejected rows to quarantine as
-JSON with their reason), merges the batch into every dimension and publishes
-a new version of each, then replaces that batch's fact snapshots.  Every step
-logs its row counts; a failing step logs an error event that survives it.  A
-batch is marked complete only after its last write, so a stopped load
-resumes at the first batch not marked, and rerunning a batch rewrites exactly
-its own partitions, versions and snapshots.
+"""The warehouse load, run by run, into a :class:`Store`.
+
+A run takes in new feed lines and publishes one new version of all tables:
+
+1. The new lines are staged, each group of lines once.  Hospital lines are scrubbed as
+   they are; of the county feed, the batches that got lines are pivoted and scrubbed again.
+2. The dimensions are rebuilt from the clean rows of all batches.  Keys are given in
+   order of batch, so those of batches before the first one touched stay as they are.
+3. The snapshots from the first touched batch on are rebuilt; earlier ones are kept.
+4. Every table is checked, and a violation stops the run before anything is published.
+
+New lines are found by comparing how many lines the feeds hold, per batch and time of
+arrival, with how many were taken in; feeds only grow.  Lines that arrive for a batch
+already loaded thus reopen it, and a run without new lines changes nothing.  Every step
+appends its row counts to the log, and a failing one an error event.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.operators import dimensions as dims
+from dimforge.functions.days import days_after
 from dimforge.operators import facts, scd
 from dimforge.operators.audit import AuditLog
+from dimforge.operators.dimensions import date_key
 from dimforge.operators.ingest import mark_processed
-from dimforge.operators.quality import check_table, county_dim_checks
+from dimforge.operators.quality import constraint_checks
 from dimforge.operators.reshape import pivot_attributes
-from dimforge.operators.scrub import quarantine_payload, scrub_county, scrub_hospital
-from dimforge.operators.store import Store
+from dimforge.operators.scrub import quarantine_payload, scrub_county, scrub_hospital, split
+from dimforge.operators.store import Draft, Store, Version
 from dimforge.plans.warehouse import COUNTY_KEYS, Warehouse
+from dimforge.session import materialize
+
+FEEDS = ("hospital", "county")
+# Where each feed's lines are staged, and what the log calls that table.
+STAGED = {"hospital": "staging/hospital", "county": "dock/county"}
+TARGETS = {"hospital": "staging.hospital", "county": "dock.county"}
 
 
 class ConstraintViolation(RuntimeError):
-    """A table failed a check and was not published."""
+    """A table failed a check, so nothing was published."""
 
 
-def _key(d: dt.date) -> int:
-    return d.year * 10000 + d.month * 100 + d.day
+def check_before_publish(checks: DataFrame) -> None:
+    """Stop when any check has violations."""
+    failed = [(r["check_name"], r["violations"]) for r in checks.where(~F.col("passed")).collect()]
+    if failed:
+        raise ConstraintViolation(f"not published: {failed}")
 
 
-def _version(d: dt.date) -> str:
-    return d.isoformat()
+def arrival_run(batch_date: Column, loaded_at: Column, runs: list[dt.date]) -> Column:
+    """The run in which a line arrives: the latest of ``runs`` not after the UTC day of
+    its ``loaded_at``, but none before the line's own batch."""
+    reached = F.filter(F.array(*[F.lit(r) for r in runs]), lambda run: days_after(run, loaded_at) >= 0)
+    return F.greatest(batch_date, F.array_max(reached))
 
 
-def check_before_publish(name: str, checks: DataFrame) -> None:
-    """Block publication when any check has violations."""
-    failed = [(r["check_name"], r["violations"]) for r in checks.filter(~F.col("passed")).collect()]
-    if failed:
-        raise ConstraintViolation(f"{name} not published: {failed}")
+def _group(batch_date: Column, run: Column) -> Column:
+    """The name of a group of lines: those of one batch that arrived in one run."""
+    return F.concat_ws("_", batch_date.cast("string"), run.cast("string"))
+
+
+def _batch_of(group: str) -> dt.date:
+    return dt.date.fromisoformat(group.partition("_")[0])
+
+
+def _run_of(group: str) -> dt.date:
+    return dt.date.fromisoformat(group.partition("_")[2])
+
+
+def staged_batches(version: Version, *feeds: str) -> list[dt.date]:
+    """The batches of which a version holds lines."""
+    return sorted({_batch_of(group) for feed in feeds for group in version.parts(STAGED[feed])})
+
+
+def together(*steps: Callable[[], object]) -> None:
+    """Run independent steps at the same time, so that their small jobs share the cluster."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for step in [pool.submit(step) for step in steps]:
+            step.result()
+
+
+class LoadedWarehouse(Warehouse):
+    """The layers of a warehouse over the clean rows in a version of the store."""
+
+    def __init__(self, inputs: Warehouse, version: Version):
+        super().__init__(inputs.spark, inputs.base_dir)
+        self.version = version
+
+    @property
+    def batches(self) -> list[dt.date]:
+        """The batch dates of both feeds so far."""
+        return staged_batches(self.version, *FEEDS)
+
+    def _dates(self, feed: str) -> DataFrame:
+        return self.spark.createDataFrame([(d,) for d in staged_batches(self.version, feed)], "batch_date date")
+
+    @cached_property
+    def hospital_batches(self) -> DataFrame:
+        return self._dates("hospital")
+
+    @cached_property
+    def county_batches(self) -> DataFrame:
+        return self._dates("county")
+
+    @cached_property
+    def hospital_feed(self) -> DataFrame:
+        """The calendar and the date dimension need the batch dates alone."""
+        return self.hospital_batches
+
+    @cached_property
+    def county_feed(self) -> DataFrame:
+        return self.county_batches
+
+    @cached_property
+    def hospital_clean(self) -> DataFrame:
+        return self.version.read("clean/hospital")
+
+    @cached_property
+    def county_clean(self) -> DataFrame:
+        return self.version.read("clean/county")
+
+    @cached_property
+    def hospital_states(self) -> DataFrame:
+        """Pinned: the dimension, its keys, three facts and the log read them."""
+        return materialize(scd.hospital_states(self.hospital_clean))
 
 
 class Pipeline:
@@ -53,188 +139,206 @@ class Pipeline:
     def __init__(self, spark: SparkSession, base_dir: str, store_root: str,
                  process_name: str = "warehouse_load", now: dt.datetime | None = None):
         self.spark = spark
-        self.w = Warehouse(spark, base_dir)
+        self.inputs = Warehouse(spark, base_dir)
+        self.lines = {"hospital": self.inputs.hospital_staged, "county": self.inputs.county_dock}
         self.store = Store(spark, store_root)
         self.log = AuditLog(spark, self.store.path("etl_log"), process_name)
-        self.now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        self.now = now or dt.datetime.now(dt.timezone.utc)
+
+    # ------------------------------------------------------------ what is new
+    @cached_property
+    def runs(self) -> list[dt.date]:
+        """The batch dates of both feeds: one run each when loading by arrival."""
+        return sorted(r["batch_date"] for r in self.inputs.calendar.select("batch_date").collect())
+
+    def _groups(self, lines: DataFrame) -> DataFrame:
+        run = arrival_run(F.col("batch_date"), F.col("loaded_at"), self.runs)
+        return lines.withColumn("group", _group(F.col("batch_date"), run))
+
+    def received(self) -> dict[str, dict[str, int]]:
+        """Of each feed, the number of lines per group (a few per batch)."""
+        return {feed: {r["group"]: r["count"] for r in self._groups(lines).groupBy("group").count().collect()}
+                for feed, lines in self.lines.items()}
+
+    def run(self, until: dt.date | None = None, by_arrival: bool = False) -> list[dt.date]:
+        """Take in all new lines and return the runs that this took, oldest first.
+
+        A run takes in a batch with all its lines or, with ``by_arrival``, the lines of
+        any batch that arrived after the previous batch date.  Runs after ``until`` wait.
+        """
+        received = self.received()
+        known = self.store.version().notes.get("received", {})
+        runs: dict[dt.date, dict[str, dict[str, int]]] = defaultdict(lambda: {feed: {} for feed in FEEDS})
+        for feed in FEEDS:
+            for group, count in received[feed].items():
+                if known.get(feed, {}).get(group) != count:
+                    runs[(_run_of if by_arrival else _batch_of)(group)][feed][group] = count
+        done = [date for date in sorted(runs) if until is None or date <= until]
+        for date in done:
+            draft = self.store.draft()
+            draft.notes["run"] = date.isoformat()
+            self.load(draft, runs[date])
+            draft.publish()
+        return done
+
+    def load(self, draft: Draft, new: dict[str, dict[str, int]]) -> None:
+        """Take groups of lines into a draft, rebuild what depends on them and check it."""
+        self.ingest(draft, new)
+        first = min(_batch_of(group) for groups in new.values() for group in groups)
+        w = LoadedWarehouse(self.inputs, draft)
+        batches = [b for b in w.batches if b >= first]
+        self._rebuild_dimensions(draft, w, batches)
+        self._rebuild_facts(draft, w, batches)
+        recent = lambda table: draft.read(table, [b.isoformat() for b in batches])
+        checks = constraint_checks(
+            *[draft.read(f"dims/{name}") for name in ("county", "hospital", "state", "type", "date")],
+            recent("facts/hospital_access"), recent("facts/state_ownership_access"))
+        together(self.log.append_counts,
+                 self.log.guarded("checks", "INF", first, lambda: check_before_publish(checks)))
+
+    # ------------------------------------------------------------ staging and scrubs
+    def ingest(self, draft: Draft, new: dict[str, dict[str, int]]) -> None:
+        """Stage and scrub groups of new lines."""
+        together(*[lambda feed=feed, scrub=scrub: self._ingest_feed(draft, feed, new[feed], scrub)
+                   for feed, scrub in (("hospital", self._scrub_hospitals), ("county", self._scrub_counties)) if new[feed]])
+        known = draft.notes.get("received", {})
+        draft.notes["received"] = {feed: known.get(feed, {}) | new[feed] for feed in FEEDS}
+
+    def _ingest_feed(self, draft: Draft, feed: str, groups: dict[str, int], scrub: Callable) -> None:
+        batches = sorted({_batch_of(g) for g in groups})
+        with self.log.step(TARGETS[feed], "I", batches[0]):
+            lines = self._groups(self.lines[feed].where(F.col("batch_date").isin(batches)))
+            staged = draft.write_parts(STAGED[feed], lines.where(F.col("group").isin(list(groups))), "group", groups)
+            self.log.count(TARGETS[feed], "I", staged, source_file=F.col("source_file"))
+        target = f"staging.{feed}_infirmary"
+        with self.log.step(target, "INF", batches[0]):
+            scrubbed, parts, payload = scrub(draft, staged, groups, batches)
+            clean, rejected = split(scrubbed)
+            record = quarantine_payload(rejected, [*payload, "reason"], self.now, keep=("part",))
+            held = draft.write_parts(f"quarantine/{feed}", record, "part", parts)
+            draft.write_parts(f"clean/{feed}", mark_processed(clean, self.now), "part", parts)
+            self.log.count(target, "INF", held, message=F.col("reason"))
+
+    def _scrub_hospitals(self, draft: Draft, staged: DataFrame, groups: dict[str, int],
+                         batches: list[dt.date]) -> tuple[DataFrame, list[str], list[str]]:
+        """New lines alone: each is judged by itself."""
+        scrubbed = self._groups(scrub_hospital(staged, self.inputs.rules)).withColumnRenamed("group", "part")
+        return scrubbed, list(groups), [c for c in staged.columns if c != "processed_flag"]
+
+    def _scrub_counties(self, draft: Draft, staged: DataFrame, groups: dict[str, int],
+                        batches: list[dt.date]) -> tuple[DataFrame, list[str], list[str]]:
+        """All lines of the batches that got new ones: a county's row takes several."""
+        dock = draft.read(STAGED["county"], [g for g in draft.parts(STAGED["county"]) if _batch_of(g) in batches])
+        pivot = pivot_attributes(dock, COUNTY_KEYS, "attribute", "value")
+        states = self.inputs.state_ref.where(F.col("batch_date").isin(batches))
+        scrubbed = materialize(scrub_county(pivot, states, strict=True))
+        return (scrubbed.withColumn("part", F.col("batch_date").cast("string")), [b.isoformat() for b in batches],
+                pivot.columns)
+
+    # ------------------------------------------------------------ dimensions
+    def _rebuild_dimensions(self, draft: Draft, w: LoadedWarehouse, batches: list[dt.date]) -> None:
+        """Write all dimensions, and count what each of ``batches`` inserted and changed."""
+        log = self.log
+        recent = lambda rows, since="batch_date": (
+            rows.select(F.col(since).alias("batch_date")).where(F.col("batch_date").isin(batches)))
+
+        def county() -> None:
+            dim = draft.write("dims/county", w.county_dim)
+            log.count("dbo.county_dim", "I", recent(dim, "scd2_start_date"))
+            closed = dim.where("current_flag = 'N'").withColumn("closed_by", F.date_add("scd2_end_date", 1))
+            log.count("dbo.county_dim", "U", recent(closed, "closed_by"))
+
+        def hospital() -> None:
+            draft.write("dims/hospital", w.hospital_dim)
+            new = w.hospital_states.where("batch_date = first_batch_date")
+            log.count("dbo.hospital_dim", "I", recent(new), expected=batches)
+            log.count("dbo.hospital_dim", "U", recent(w.hospital_states.where("changed")), expected=batches)
+
+        def state() -> None:
+            draft.write("dims/state", w.state_dim)
+            for code, action in (("I", "insert"), ("U", "update")):
+                log.count("dbo.state_dim", code, recent(w.state_presence.where(F.col("action") == action)))
+
+        def lookup(name: str, target: str, rows: DataFrame) -> None:
+            log.count(target, "I", recent(draft.write(f"dims/{name}", rows), "first_batch_date"), expected=batches)
+
+        with log.step("dbo.hospital_dim", "U", batches[0]):
+            w.hospital_states.count()
+        together(
+            lambda: draft.write("dims/date", w.date_dim),
+            log.guarded("dbo.county_dim", "U", batches[0], county),
+            log.guarded("dbo.hospital_dim", "U", batches[0], hospital),
+            log.guarded("dbo.state_dim", "U", batches[0], state),
+            log.guarded("dbo.hospital_ownership_dim", "I", batches[0],
+                        lambda: lookup("ownership", "dbo.hospital_ownership_dim", w.ownership_dim)),
+            log.guarded("dbo.hospital_type_dim", "I", batches[0],
+                        lambda: lookup("type", "dbo.hospital_type_dim", w.type_dim)))
+
+    # ------------------------------------------------------------ facts
+    def _rebuild_facts(self, draft: Draft, w: LoadedWarehouse, batches: list[dt.date]) -> None:
+        """Write the snapshots of ``batches``."""
+        first, names = F.lit(batches[0]), [b.isoformat() for b in batches]
+        day = F.to_date(F.col("date_dim_id").cast("string"), "yyyyMMdd")
+        recent = lambda rows, column="batch_date": rows.where(F.col(column) >= first)
+        states, counties = recent(w.hospital_states), recent(w.county_snapshots, "as_of_date")
+        dim = {name: draft.read(f"dims/{name}") for name in ("date", "hospital", "state", "type", "ownership")}
+        by_state = (w.state_presence, dim["state"].select("state_code", "state_dim_id"), w.hospital_states,
+                    recent(w.hospital_latest_clean))
+        snapshots = (w.calendar, recent(w.hospital_batches))
+
+        def write(table: str, fact: DataFrame) -> None:
+            stored = draft.write_parts(f"facts/{table}", fact.withColumn("part", day.cast("string")), "part", names)
+            if table != "state_access":
+                self.log.count(f"dbo.{table}_fact", "I", stored.select(day.alias("batch_date")), expected=batches)
+
+        def hospital_access() -> None:
+            write("hospital_access", facts.hospital_access_fact(
+                states, hospital_keys(draft), recent(w.hospital_clean), dim["type"], counties, dim["date"]))
+            unmatched = (facts.unmatched_hospitals(states, counties)
+                         .withColumn("_each", F.explode(F.sequence(F.lit(1), F.col("unmatched")))).where("unmatched > 0"))
+            self.log.count("dbo.hospital_access_fact", "INF", unmatched, message="unmatched hospitals")
+
+        steps = {
+            "hospital_access": hospital_access,
+            "state_ownership_access": lambda: write("state_ownership_access", facts.state_ownership_fact_from_counts(
+                facts.state_ownership_counts(*by_state, dim["ownership"], *snapshots), dim["date"])),
+            "state_access": lambda: write("state_access", facts.state_ownership_fact_raw(
+                *by_state, *snapshots, dim["date"])),
+        }
+        together(*[self.log.guarded(f"dbo.{table}_fact", "I", batches[0], step) for table, step in steps.items()])
+
+
+def hospital_keys(version: Version) -> DataFrame:
+    """The surrogate key of each facility in the hospital dimension."""
+    return version.read("dims/hospital").select("facility_id", "hospital_dim_id")
+
+
+# ---------------------------------------------------------------- comparing versions
+
+SCORES = ("risk_access_index", "high_risk_area", "availability_score", "quality_score")
+_FACT = ["snapshot_date", "facility_id", "hospital_type_name"]
+
+
+def _named_facts(version: Version, parts: Iterable[str]) -> DataFrame:
+    """Hospital access facts of some snapshots under their natural keys."""
+    return (version.read("facts/hospital_access", parts)
+            .join(hospital_keys(version), "hospital_dim_id")
+            .join(F.broadcast(version.read("dims/type")), "hospital_type_dim_id")
+            .select(F.to_date(F.col("date_dim_id").cast("string"), "yyyyMMdd").alias("snapshot_date"),
+                    "facility_id", "hospital_type_name", F.struct(*SCORES).alias("scores")))
 
-    def batches(self) -> list[dt.date]:
-        """Delivered batch dates, one row per delivery collected."""
-        return sorted(r["batch_date"] for r in self.w.calendar.select("batch_date").collect())
-
-    def run(self, until: dt.date | None = None) -> list[dt.date]:
-        """Load every batch not yet complete (up to ``until``); return them."""
-        done = set(self.store.completed_batches())
-        date_dim = self.store.publish_version("date", "all", self.w.date_dim)
-        loaded = []
-        for b in self.batches():
-            if until is not None and b > until:
-                break
-            if b in done:
-                continue
-            self.run_batch(b, date_dim)
-            self.store.mark_batch(b)
-            loaded.append(b)
-        return loaded
-
-    # ------------------------------------------------------------ one batch
-    def run_batch(self, b: dt.date, date_dim: DataFrame) -> None:
-        hosp_clean, county_clean = self._stage_and_scrub(b)
-        dims_b = self._merge_dimensions(b, hosp_clean, county_clean)
-        self._replace_facts(b, hosp_clean, dims_b, date_dim)
-
-    def _stage_and_scrub(self, b: dt.date) -> tuple[DataFrame, DataFrame]:
-        w, st, log = self.w, self.store, self.log
-        in_batch = F.col("batch_date") == F.lit(b)
-        with log.step("staging.hospital", "I", b):
-            n = st.replace_partition("staging/hospital", "batch_date", b.isoformat(),
-                                     w.hospital_staged.filter(in_batch).drop("batch_date"))
-            self._log_per_file("staging/hospital", "staging.hospital", b, n)
-        with log.step("dock.county", "I", b):
-            n = st.replace_partition("dock/county", "batch_date", b.isoformat(),
-                                     w.county_dock.filter(in_batch).drop("batch_date"))
-            self._log_per_file("dock/county", "dock.county", b, n)
-
-        staged = st.read_partition("staging/hospital", "batch_date", b.isoformat()) \
-            .withColumn("batch_date", F.lit(b).cast("date"))
-        with log.step("staging.hospital_infirmary", "INF", b):
-            scrubbed = scrub_hospital(staged, w.rules)
-            rejected = scrubbed.filter(F.col("status") == "rejected")
-            payload_cols = [c for c in staged.columns if c != "processed_flag"] + ["reason"]
-            st.replace_partition("quarantine/hospital", "batch_date", b.isoformat(),
-                                 quarantine_payload(rejected, payload_cols, self.now).drop("batch_date"))
-            self._log_per_reason("quarantine/hospital", "staging.hospital_infirmary", b)
-            clean = mark_processed(scrubbed.filter(F.col("status") == "clean"), self.now)
-            n_clean = st.replace_partition("clean/hospital", "batch_date", b.isoformat(),
-                                           clean.drop("batch_date"))
-            log.count_event("clean.hospital", "S", b, n_clean)
-
-        dock = st.read_partition("dock/county", "batch_date", b.isoformat()) \
-            .withColumn("batch_date", F.lit(b).cast("date"))
-        with log.step("staging.county_infirmary", "INF", b):
-            pivot = pivot_attributes(dock, COUNTY_KEYS, "attribute", "value")
-            ref = w.state_ref.filter(in_batch)
-            scrubbed = scrub_county(pivot, ref, strict=True)
-            rejected = scrubbed.filter(F.col("status") == "rejected")
-            st.replace_partition("quarantine/county", "batch_date", b.isoformat(),
-                                 quarantine_payload(rejected, list(pivot.columns) + ["reason"], self.now)
-                                 .drop("batch_date"))
-            self._log_per_reason("quarantine/county", "staging.county_infirmary", b)
-            clean = mark_processed(scrubbed.filter(F.col("status") == "clean"), self.now)
-            n_clean = st.replace_partition("staging/county", "batch_date", b.isoformat(),
-                                           clean.drop("batch_date"))
-            log.count_event("staging.county", "S", b, n_clean)
-
-        def read_clean(table: str) -> DataFrame:
-            return st.read_partition(table, "batch_date", b.isoformat()) \
-                .withColumn("batch_date", F.lit(b).cast("date"))
-
-        return read_clean("clean/hospital"), read_clean("staging/county")
-
-    def _log_per_file(self, table: str, target: str, b: dt.date, total: int) -> None:
-        """One loaded-rows event per delivered source file of the batch."""
-        rows = self.store.read_partition(table, "batch_date", b.isoformat()) \
-            .groupBy("source_file").count().collect()
-        if not rows:
-            self.log.count_event(target, "I", b, total)
-        for r in rows:
-            self.log.count_event(target, "I", b, r["count"], source_file=r["source_file"])
-
-    def _log_per_reason(self, table: str, target: str, b: dt.date) -> None:
-        """One warning per reason for which rows of the batch were quarantined."""
-        for r in self.store.read_partition(table, "batch_date", b.isoformat()) \
-                .groupBy("reason").count().collect():
-            self.log.count_event(target, "INF", b, r["count"], "warning", message=r["reason"])
-
-    def _log_inserted(self, target: str, b: dt.date, before: DataFrame | None, after: DataFrame,
-                      only_positive: bool = False) -> None:
-        """Rows that a merge added to a dimension, which never loses any."""
-        inserted = after.count() - (before.count() if before is not None else 0)
-        self.log.count_event(target, "I", b, inserted, only_positive=only_positive)
-
-    def _log_overwritten(self, target: str, b: dt.date, before: DataFrame | None, after: DataFrame,
-                         key: str, values: list[str], only_positive: bool = False) -> None:
-        """Rows of a dimension in which a merge changed any of ``values``."""
-        changed = 0
-        if before is not None:
-            old = before.select(key, F.struct(*values).alias("_old"))
-            changed = after.select(key, F.struct(*values).alias("_new")).join(old, key) \
-                .where(~F.col("_new").eqNullSafe(F.col("_old"))).count()
-        self.log.count_event(target, "U", b, changed, only_positive=only_positive)
-
-    def _merge_dimensions(self, b: dt.date, hosp_clean: DataFrame,
-                          county_clean: DataFrame) -> dict[str, DataFrame]:
-        st, log, v = self.store, self.log, _version(b)
-        out = {}
-        with log.step("dbo.county_dim", "U", b):
-            prev = st.latest_before("county", v)
-            nxt = scd.scd2_merge(prev, county_clean, b)
-            check_before_publish("county_dim", check_table(county_dim_checks(nxt)))
-            out["county"] = st.publish_version("county", v, nxt)
-            cur = out["county"]
-            log.count_event("dbo.county_dim", "U", b, cur.filter(
-                F.col("scd2_end_date") == F.date_sub(F.lit(b), 1)).count(), only_positive=True)
-            log.count_event("dbo.county_dim", "I", b, cur.filter(
-                F.col("scd2_start_date") == F.lit(b)).count(), only_positive=True)
-        with log.step("dbo.hospital_dim", "U", b):
-            prev = st.latest_before("hospital", v)
-            out["hospital"] = st.publish_version("hospital", v, scd.scd3_merge(prev, hosp_clean))
-            self._log_inserted("dbo.hospital_dim", b, prev, out["hospital"])
-            self._log_overwritten("dbo.hospital_dim", b, prev, out["hospital"], "facility_id", ["record_hash"])
-        with log.step("dbo.state_dim", "U", b):
-            prev = st.latest_before("state", v)
-            states = (county_clean.select("batch_date", "state_code").distinct()
-                      .join(F.broadcast(self.w.state_ref), ["batch_date", "state_code"]))
-            out["state"] = st.publish_version("state", v, scd.scd1_merge(prev, states)
-                                              if states.take(1) or prev is None else prev)
-            self._log_inserted("dbo.state_dim", b, prev, out["state"], only_positive=True)
-            self._log_overwritten("dbo.state_dim", b, prev, out["state"], "state_code",
-                                  list(scd.STATE_ATTRS), only_positive=True)
-        with log.step("dbo.hospital_ownership_dim", "I", b):
-            prev = st.latest_before("ownership", v)
-            out["ownership"] = st.publish_version("ownership", v, dims.ownership_dim_merge(
-                prev, hosp_clean, self.w.table("ownership_rules"), b))
-            self._log_inserted("dbo.hospital_ownership_dim", b, prev, out["ownership"])
-        with log.step("dbo.hospital_type_dim", "I", b):
-            prev = st.latest_before("type", v)
-            out["type"] = st.publish_version("type", v, dims.type_dim_merge(prev, hosp_clean, b))
-            self._log_inserted("dbo.hospital_type_dim", b, prev, out["type"])
-        return out
-
-    def _replace_facts(self, b: dt.date, hosp_clean: DataFrame, d: dict[str, DataFrame],
-                       date_dim: DataFrame) -> None:
-        st, log, key = self.store, self.log, str(_key(b))
-        present = hosp_clean.select("facility_id").distinct()
-        hdim = d["hospital"]
-        hstates = (hdim.join(present, "facility_id")
-                   .select("facility_id", F.lit(b).cast("date").alias("batch_date"), "county_name",
-                           "state_code", "emergency_flag_2025", "birthing_friendly_flag_2025",
-                           "overall_rating_2025"))
-        county_snap = (d["county"].filter(F.col("current_flag") == "Y")
-                       .withColumn("as_of_date", F.lit(b).cast("date")))
-        with log.step("dbo.hospital_access_fact", "I", b):
-            fact = facts.hospital_access_fact(hstates, hdim.select("facility_id", "hospital_dim_id"),
-                                              hosp_clean, d["type"], county_snap, date_dim)
-            n = st.replace_partition("facts/hospital_access", "date_dim_id", key,
-                                     fact.drop("date_dim_id"))
-            log.count_event("dbo.hospital_access_fact", "I", b, n)
-            unmatched = facts.unmatched_hospitals(hstates, county_snap).agg(
-                F.sum("unmatched")).first()[0] or 0
-            log.count_event("dbo.hospital_access_fact", "INF", b, int(unmatched), "warning", True,
-                            message="unmatched hospitals")
-        latest_rows = scd.latest_per_batch(hosp_clean)
-        today = F.lit(b).cast("date").alias("as_of_date")
-        states = d["state"].select(today, "state_dim_id", "state_code", "population")
-        facilities = hdim.select(today, "facility_id", "state_code", "emergency_flag_2025",
-                                 "birthing_friendly_flag_2025", "overall_rating_2025").join(
-            latest_rows.select("facility_id", "ownership_group", "hospital_ownership"), "facility_id", "left")
-        with log.step("dbo.state_ownership_access_fact", "I", b):
-            counts = facts.state_counts_from_rows(facilities, states, d["ownership"])
-            fact = facts.state_ownership_fact_from_counts(counts, date_dim)
-            n = st.replace_partition("facts/state_ownership_access", "date_dim_id", key,
-                                     fact.drop("date_dim_id"))
-            log.count_event("dbo.state_ownership_access_fact", "I", b, n)
-        with log.step("dbo.state_access_fact", "I", b):
-            raw = facts.state_fact_raw_from_rows(facilities, states, date_dim)
-            st.replace_partition("facts/state_access_raw", "date_dim_id", key, raw.drop("date_dim_id"))
 
+def changed_facts(old: Version, new: Version) -> DataFrame:
+    """Hospital access facts of snapshots in ``old`` that ``new`` added, removed or scored
+    differently.  Snapshots whose data folder is the same in both aren't read."""
+    table = "facts/hospital_access"
+    before, after = old.parts(table), new.parts(table)
+    dates = [d.isoformat() for d in staged_batches(old, *FEEDS)]
+    parts = [d for d in dates if before.get(d) != after.get(d)]
+    was = _named_facts(old, parts).withColumnRenamed("scores", "was")
+    now = _named_facts(new, parts).withColumnRenamed("scores", "now")
+    change = (F.when(F.col("was").isNull(), "added").when(F.col("now").isNull(), "removed").otherwise("changed"))
+    return (was.join(now, _FACT, "full").where(~F.col("was").eqNullSafe(F.col("now")))
+            .select(*_FACT, change.alias("change"),
+                    *[F.col(f"{side}.{s}").alias(f"{name}_{s}") for s in SCORES
+                      for side, name in (("was", "old"), ("now", "new"))]))

@@ -8,6 +8,8 @@ DataFrame with the query's columns.  They share the layers of
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,10 @@ from dimforge.operators import analytics as A
 from dimforge.operators import approx, learn, quality, repair
 from dimforge.operators.analytics import latest
 from dimforge.operators.facts import unmatched_hospitals
+from dimforge.plans.pipeline import Pipeline, changed_facts
 from dimforge.plans.warehouse import Warehouse
 from dimforge.session import materialize
+from dimforge.streaming.runner import stream_root
 
 HOSPITAL_STAGING_COLUMNS = (
     "facility_id", "facility_name", "address", "city_town", "state_code", "zip_code",
@@ -120,9 +124,11 @@ def date_dim_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def hospital_access_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The dated hospital access snapshot of every batch."""
-    return Warehouse(spark, base_dir).hospital_access_fact
+def hospital_access_fact_load(spark: SparkSession, base_dir: str, load_date: dt.date | None = None) -> DataFrame:
+    """The dated hospital access snapshot of every batch.  ``load_date`` is the day on which
+    the facts count as inserted, by default that of the snapshot."""
+    w = Warehouse(spark, base_dir)
+    return w.hospital_access_fact if load_date is None else w.hospital_access_fact_loaded_on(load_date)
 
 
 def state_ownership_fact_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,16 +160,47 @@ def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def etl_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit events of the ingest and quarantine steps of every batch."""
+    """Audit events that ingesting and scrubbing all batches appended to the log, one per
+    step and batch."""
+    load = Pipeline(spark, base_dir, stream_root(spark, "ingest"))
+    draft = load.store.draft()
+    load.ingest(draft, load.received())
+    load.log.append_counts()
+    draft.publish()
+    return (load.log.read().groupBy("process_name", "target_table", "action_type", "batch_date", "status")
+            .agg(F.sum("row_count").alias("row_count"), F.max("log_tms").alias("log_tms"))
+            .select("process_name", "target_table", "action_type", "batch_date", "row_count", "status", "log_tms"))
+
+
+def pipeline_audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Audit events that a load of all batches, one after the other, appended to the log."""
+    load = Pipeline(spark, base_dir, stream_root(spark, "load"))
+    load.run()
+    return load.log.read().select("batch_date", "target_table", "action_type", "source_file", "message",
+                                  "row_count", "status", "process_name", "log_tms")
+
+
+def late_line_reload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published hospital facts that lines arriving late added, removed or changed, with the
+    run that did it: the feeds are loaded as they arrived, and each version of the store is
+    compared with the one before."""
+    load = Pipeline(spark, base_dir, stream_root(spark, "arrivals"))
+    load.run(by_arrival=True)
+    versions = [load.store.version(n) for n in load.store.versions()]
+    changes = [changed_facts(old, new).select(F.lit(new.notes["run"]).cast("date").alias("run_date"), "*")
+               for old, new in pairwise(versions)]
+    if not changes:
+        return changed_facts(versions[0], versions[0]).select(F.lit(None).cast("date").alias("run_date"), "*")
+    return reduce(DataFrame.unionByName, changes)
+
+
+def state_fact_as_of_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checks of all dimensions and facts as they stood after each batch, with the batch
+    that broke one."""
     w = Warehouse(spark, base_dir)
-    rej_h = w.hospital_scrubbed.filter(F.col("status") == "rejected")
-    rej_c = w.county_scrubbed.filter(F.col("status") == "rejected")
-    return quality.load_events([
-        ("staging.hospital", "I", w.hospital_staged, "success", False),
-        ("dock.county", "I", w.county_dock, "success", False),
-        ("staging.hospital_infirmary", "INF", rej_h, "warning", True),
-        ("staging.county_infirmary", "INF", rej_c, "warning", True),
-    ], process_name="warehouse_load")
+    return quality.checks_after_each_batch(
+        w.calendar, w.county_dim, w.hospital_states, w.hospital_keys, w.state_presence, w.state_keys, w.type_dim,
+        w.ownership_dim, w.date_dim, w.hospital_access_fact_pinned, materialize(w.state_ownership_fact))
 
 
 def constraint_audit(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ surrogate-key operator checkpoints the frames it numbers.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,10 +156,8 @@ class Warehouse:
 
     @cached_property
     def hospital_latest_clean(self) -> DataFrame:
-        """Per facility and batch, the clean row with the latest loaded_at
-        (ties between different rows resolved to the greatest content; the
-        dimension load itself refuses them)."""
-        return scd.latest_per_batch(self.hospital_clean, fail_on_tie=False)
+        """Per facility and batch, the clean row with the latest loaded_at."""
+        return scd.latest_per_batch(self.hospital_clean)
 
     @cached_property
     def state_presence(self) -> DataFrame:
@@ -191,9 +190,13 @@ class Warehouse:
 
     @cached_property
     def hospital_access_fact(self) -> DataFrame:
+        return self.hospital_access_fact_loaded_on(None)
+
+    def hospital_access_fact_loaded_on(self, day: dt.date | None) -> DataFrame:
+        """The fact with ``day``, or else the snapshot date, as its insert date."""
         return facts.hospital_access_fact(
             self.hospital_states, self.hospital_keys, self.hospital_clean, self.type_dim,
-            self.county_snapshots, self.date_dim)
+            self.county_snapshots, self.date_dim, None if day is None else F.lit(day))
 
     @cached_property
     def hospital_access_fact_pinned(self) -> DataFrame:

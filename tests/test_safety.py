@@ -8,25 +8,33 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.days import days_after
 from dimforge.operators.approx import approx_distinct
-from dimforge.operators.quality import check_table, county_dim_checks
-from dimforge.operators.scd import HOSPITAL_CONTENT, latest_per_batch
+from dimforge.operators.dimensions import batch_calendar
+from dimforge.operators.quality import check_table, checks_after_each_batch, county_dim_checks
 from dimforge.operators.store import Store
 
 
-def test_failed_rerun_keeps_the_old_partition(spark, scratch_dir):
+def test_store_publishes_whole_drafts_and_keeps_versions(spark, scratch_dir):
     store = Store(spark, scratch_dir)
-    assert store.replace_partition("facts", "day", "1", spark.range(3)) == 3
+    assert store.version().number == 0
+    days = spark.range(6).withColumn("day", (F.col("id") % 3).cast("string"))
+    draft = store.draft()
+    assert draft.write("names", spark.range(3)).count() == 3
+    assert draft.write_parts("facts", days, "day", ["0", "1", "2"]).columns == ["id"]
+    assert store.versions() == [] and draft.read("facts", ["1"]).count() == 2
+    draft.publish()
     broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).alias("id"))
     with pytest.raises(Exception, match="stop"):
-        store.replace_partition("facts", "day", "1", broken)
-    assert store.read("facts").count() == 3
-    assert store.replace_partition("facts", "day", "1", spark.range(5)) == 5
-    assert store.replace_partition("facts", "day", "2", spark.range(2)) == 2
-    assert store.read("facts").count() == 7
-    store.publish_version("county", "1", spark.range(4))
-    with pytest.raises(Exception, match="stop"):
-        store.publish_version("county", "1", broken)
-    assert store.latest("county").count() == 4
+        store.draft().write("names", broken)
+    with pytest.raises(ValueError, match="outside"):
+        store.draft().write_parts("facts", days, "day", ["1"])
+    second, rival = store.draft(), store.draft()
+    second.write_parts("facts", days.where("id = 4"), "day", ["1", "2"])
+    second.publish()
+    with pytest.raises(RuntimeError, match="another load"):
+        rival.publish()
+    ids = lambda version: sorted(r["id"] for r in version.read("facts").collect())
+    assert ids(store.version()) == [0, 3, 4] and ids(store.version(1)) == [0, 1, 2, 3, 4, 5]
+    assert store.version().read("names").count() == 3 and store.version().read("facts", ["2"]).count() == 0
 
 
 def test_days_do_not_follow_the_session_zone(spark):
@@ -40,17 +48,6 @@ def test_days_do_not_follow_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-def test_tied_rows_differ_even_if_a_value_only_moves_to_a_null_column(spark):
-    at = dt.datetime(2024, 1, 1)
-    names = [c for c in HOSPITAL_CONTENT if c != "facility_id"]
-    row = lambda place: ("1", dt.date(2024, 1, 1), at, *["x" if i == place else None for i in range(len(names))])
-    schema = "facility_id string, batch_date date, loaded_at timestamp, " + ", ".join(f"{c} string" for c in names)
-    same = spark.createDataFrame([row(0), row(0)], schema)
-    assert latest_per_batch(same).count() == 1
-    with pytest.raises(Exception, match="different rows share"):
-        latest_per_batch(spark.createDataFrame([row(0), row(1)], schema)).collect()
-
-
 def test_every_overlapping_pair_counts(spark):
     day = lambda d: dt.date(2024, 1, d)
     rows = [(1, "a", day(1), day(9), "N"), (2, "a", day(2), day(8), "N"), (3, "a", day(3), day(7), "Y"), (4, "b", day(1), day(9), "Y")]
@@ -63,3 +60,38 @@ def test_distinct_counts_are_exact_for_small_groups(spark):
     rows = spark.range(200_000).select(F.when(F.col("id") < 99, "small").otherwise("large").alias("g"), "id")
     got = {r["g"]: r["n"] for r in approx_distinct(rows, ["g"], "id", "n").collect()}
     assert got["small"] == 99 and abs(got["large"] - 199_901) < 0.05 * 199_901
+
+
+def test_checks_name_the_batch_that_broke_them(spark):
+    """Two facilities under one id from the second batch on, a county without a current
+    version in the second batch only, and a fact of an unknown type."""
+    first, second, third = (dt.date(2024, m, 1) for m in (1, 4, 7))
+    frame = spark.createDataFrame
+    calendar = batch_calendar(frame([(first,), (second,), (third,)], "batch_date date"))
+    county = frame([(1, "a", "A", first, dt.date(2024, 3, 31)), (2, "a", "A", third, dt.date(9999, 12, 31)),
+                    (3, "b", None, first, dt.date(9999, 12, 31))],
+                   "county_dim_id long, fips_code string, county_name string, scd2_start_date date, scd2_end_date date")
+    hospitals = frame([("h", first, first, "H", "x" * 256, "C", "A"), ("i", second, second, "I", "x", "C", "A"),
+                       ("i", second, second, "I", "x", "C", "A")],
+                      "facility_id string, batch_date date, first_batch_date date, hospital_name string, address string, "
+                      "city string, county_name string")
+    keys = frame([("h", 1), ("i", 2)], "facility_id string, hospital_dim_id long")
+    states = frame([("AL", first, first)], "state_code string, batch_date date, first_batch_date date")
+    fact = frame([(20240101, 20240101, 1, 1, 1), (20240701, 20240701, 1, 2, 9)], "date_dim_id int, fact_insert_date_dim_id int, "
+                 "hospital_dim_id long, county_dim_id long, hospital_type_dim_id long")
+    checks = checks_after_each_batch(
+        calendar, county, hospitals, keys, states, frame([("AL", 1)], "state_code string, state_dim_id long"),
+        frame([(1,)], "hospital_type_dim_id long"), frame([(1,)], "hospital_ownership_dim_id long"),
+        frame([(20240101,), (20240701,)], "date_dim_id int"), fact,
+        frame([(20240101, 1, -1), (20240101, 1, None)], "date_dim_id int, state_dim_id long, hospital_ownership_dim_id long"))
+    rows = checks.collect()
+    assert len(rows) == 3 * 11
+    broken = {(r["check_name"], r["batch_date"]): (r["rows_checked"], r["violations"], r["broken_since"])
+              for r in rows if r["violations"]}
+    always = lambda name, sizes, since=first: {(name, d): (n, 1, since) for d, n in zip((first, second, third), sizes)}
+    assert broken == {
+        **always("county_dim_not_null", (2, 2, 3)), **always("hospital_dim_lengths", (1, 3, 3)),
+        **always("state_fact_references", (2, 2, 2)),
+        ("county_dim_one_current", second): (2, 1, second),
+        ("hospital_dim_key", second): (3, 1, second), ("hospital_dim_key", third): (3, 1, second),
+        ("hospital_fact_references", third): (2, 1, third)}

@@ -131,12 +131,16 @@ def test_scd3_shift_and_descriptive_columns(spark):
     assert (h["hospital_dim_id"], dim["010001"]["hospital_dim_id"]) == (1, 2)
 
 
-def test_scd3_tie_on_latest_loaded_at_fails(spark):
-    a = hospital_row("010001", BATCHES[0], 1, 1, "3")
-    b = hospital_row("010001", BATCHES[0], 0, 1, "3")
-    with pytest.raises(Exception, match="share the latest loaded_at"):
-        states = scd.hospital_states(spark.createDataFrame([a, b], CLEAN_HOSPITAL))
-        scd.hospital_dim(states, scd.hospital_keys(states)).collect()
+def test_scd3_takes_the_greatest_of_tied_rows(spark):
+    """Rows are compared column by column, a missing value being the lowest."""
+    rows = [hospital_row("010001", BATCHES[0], 1, 1, "3", name="A NAME"),
+            hospital_row("010001", BATCHES[0], 0, 1, "2", name="B NAME"),
+            hospital_row("010001", BATCHES[0], 0, 1, None, name="B NAME")]
+    for order in (rows, rows[::-1]):
+        states = scd.hospital_states(spark.createDataFrame(order, CLEAN_HOSPITAL))
+        dim = scd.hospital_dim(states, scd.hospital_keys(states)).collect()
+        assert [(r["hospital_name"], r["emergency_flag_2025"], r["overall_rating_2025"]) for r in dim] == [
+            ("B NAME", False, 2)]
 
 
 STATE_REF = ("batch_date date, state_code string, state_name string, census_region string, "
@@ -170,6 +174,5 @@ def test_scd1_closed_form_equals_batch_merges(spark, seed):
 def test_reports_resolve_tied_corrections_by_content_order(spark):
     a = hospital_row("010001", BATCHES[0], 1, 1, "3", name="A NAME")
     b = hospital_row("010001", BATCHES[0], 0, 1, "3", name="B NAME")
-    rows = scd.latest_per_batch(spark.createDataFrame([a, b, b], CLEAN_HOSPITAL),
-                                fail_on_tie=False).collect()
+    rows = scd.latest_per_batch(spark.createDataFrame([a, b, b], CLEAN_HOSPITAL)).collect()
     assert len(rows) == 1 and rows[0]["facility_name"] == "B NAME"
