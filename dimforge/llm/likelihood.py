@@ -1,20 +1,22 @@
 """Score texts by a bitwise language model with logistic context mixing.
 
-Each bit of a byte is predicted from what stands before it: the last one, two, three,
-four and six bytes, and the word so far.  For each of these contexts a table holds how
-often every byte followed it in the training texts, which tells how often the next bit
-was 0 or 1.  The predictions are combined in the logistic domain by weights that a gate
-selects (the bit's place, and how many contexts are known).  The weights are learned
-online, each step correcting them by the error of the prediction.
-
-The table grows with the training texts and stays in Spark; whoever scores is sent the
-contexts of its own texts.  What a byte costs depends only on itself, the six before it
-and the word so far, so each distinct run of these is scored once.
+Each bit of a byte is predicted from the one to six bytes before it.  For each of these
+contexts, how often every byte followed it in the training texts tells how often the next
+bit was 0 or 1.  The predictions are combined in the logistic domain by weights that a gate
+selects (the bit's place, and how many contexts are known), which are learned online, each
+step correcting them by the error of the prediction.  A last table, learned the same way,
+corrects predictions that turn out too sure or not sure enough.
+
+What a byte costs depends only on itself and the six bytes before it.  So texts are dealt
+into blocks, a block sends each distinct run of seven bytes once, with its count in
+training, and gets its price back.  Runs with the same three bytes before the last meet in
+one task, which thus knows all of what followed their contexts.  A byte that no text has
+ends each text, so that the probabilities of all texts add up to one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from math import ceil
 
 import numpy as np
@@ -23,266 +25,316 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.language import held_out
-from dimforge.llm.words import mix, slices, split_words, words_so_far
+from dimforge.llm.words import mix, slices, split_words
 from dimforge.session import materialize
 
-ORDERS = (1, 2, 3, 4, 6)
-LONGEST = max(ORDERS)
-INPUTS = len(ORDERS) + 1
+LONGEST = 6
+#: The contexts of up to this many bytes are counted over all texts beforehand.
+COMMON = 2
+INPUTS = LONGEST
 GATES = 8 * (INPUTS + 1)
 #: Added to both counts of a context.
 PRIOR = 0.4
-START = np.tile(np.append(np.full(INPUTS, 0.3), 0.0), (GATES, 1))
-_BYTE = np.uint64(255)
+#: Steps of the correcting table, in units of half a natural logarithm of the odds.
+LEVELS = 33
+END = b"\xff"
 
 
-def byte_runs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every byte the run of seven that ends with it and a hash of the word so far,
-    and each text's number of bytes."""
-    parts = [t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"" for t in texts]
+def byte_runs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of each text, and its end, the run of seven bytes that ends there
+    (the last one lowest), and the number of runs of each text."""
+    parts = [(t.encode("utf-8", "surrogatepass") if isinstance(t, str) else b"") + END for t in texts]
     size = np.array([len(p) for p in parts], dtype=np.int64)
     data = np.frombuffer(b"".join(bytes(LONGEST) + p for p in parts), dtype=np.uint8)
-    if not size.sum():
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), size
-    place = np.arange(size.sum()) + LONGEST * (np.repeat(np.arange(len(parts)), size) + 1)
     run = data.astype(np.uint64)
     for back in range(1, LONGEST + 1):
         run[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
-    begins = np.cumsum(size + LONGEST) - size - 1
-    return run[place], words_so_far(data, begins)[place], size
+    keep = np.ones(len(data), dtype=bool)
+    begins = np.cumsum(size + LONGEST) - size - LONGEST
+    for i in range(LONGEST):
+        keep[begins + i] = False
+    return run[keep], size
 
 
-def distinct_runs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of run and word so far, for every byte the number of its pair,
-    and each text's number of bytes."""
-    runs, words, size = byte_runs(texts)
-    of, key = pd.factorize(words + runs * np.uint64(0x9E3779B97F4A7C15))
-    first = np.empty(len(key), dtype=np.int64)
-    first[of[::-1]] = np.arange(len(of))[::-1]
-    return runs[first], words[first], of, size
+def _sum_equal(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys with the sums of their ``n``."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    return keys[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
-def contexts(runs: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The keys of each run's contexts as rows; their lowest byte is free."""
-    before = runs >> np.uint64(8)
-    keys = [mix((before & np.uint64((1 << 8 * order) - 1)) | np.uint64(order << 56)) for order in ORDERS]
-    return np.stack([*keys, words]) & ~_BYTE
+def _context(runs: np.ndarray, order: int) -> np.ndarray:
+    """The last byte of each run with the ``order`` bytes before it."""
+    return runs & np.uint64((1 << 8 * (order + 1)) - 1)
 
 
-def _tally(count: Callable[[pd.Series], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
-    """Sum what ``count`` finds in texts (keys and how often), as rows (key, n).  About
-    ``most`` keys are held at a time."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.Series] = []
-        for part in slices(batches):
-            key, times = count(part["text"])
-            held.append(pd.Series(times, index=key.view(np.int64)))
-            if sum(map(len, held)) > most:
-                held = [pd.concat(held).groupby(level=0).sum()]
-                if len(held[0]) > most // 2:
-                    yield pd.DataFrame({"key": held[0].index, "n": held[0].to_numpy()})
-                    held = []
-        if held:
-            total = pd.concat(held).groupby(level=0).sum()
-            yield pd.DataFrame({"key": total.index, "n": total.to_numpy()})
-    return run
+class Followers:
+    """How often each byte followed each context of one length."""
 
-
-def count_keys(texts: DataFrame, count: Callable[[pd.Series], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """How often each key that ``count`` finds occurs in all texts."""
-    return materialize(texts.select("text").mapInPandas(_tally(count), "key long, n long")
-                       .groupBy("key").agg(F.sum("n").alias("n")))
-
-
-def count_followers(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """How often each byte follows each context: the context's key with the byte in its
-    lowest place, and the count."""
-    runs, words, of, _ = distinct_runs(texts)
-    times = np.bincount(of, minlength=len(runs))
-    at, key = pd.factorize((contexts(runs, words) | (runs & _BYTE)).ravel())
-    return key, np.bincount(at, np.tile(times, INPUTS), len(key)).astype(np.int64)
-
-
-#: Which of the first 0, 1, ... 8 bits are shared, by how the last bytes differ.
-_SHARED = np.array([[apart >> (8 - n) == 0 for n in range(9)] for apart in range(256)] + [[False] * 9], dtype=np.float32)
+    def __init__(self, keys: np.ndarray, n: np.ndarray):
+        """``keys`` are sorted and distinct contexts with their byte."""
+        self.keys = keys
+        sums = np.append(0, np.cumsum(n))
+        #: For each key how often its context came with the first 0, 1, ... 8 bits of its byte.
+        self.times = np.zeros((len(keys), 9), dtype=np.float32)
+        for bits in range(9 if len(keys) else 0):
+            prefix = keys >> np.uint64(8 - bits)
+            new = np.append(True, prefix[1:] != prefix[:-1])
+            edges = np.append(np.flatnonzero(new), len(new))
+            self.times[:, bits] = np.diff(sums[edges])[np.cumsum(new) - 1]
 
 
 class BitModel:
-    """What followed the contexts (as ``count_followers`` gives it), and mixing weights by
-    gate."""
-
-    def __init__(self, key: np.ndarray, n: np.ndarray, weights: np.ndarray):
-        self.weights = weights.astype(np.float32)
-        self.key, first = np.unique(key, return_index=True)
-        sums = np.append(0, np.cumsum(n[first]))
-        #: For each key how often its context came with the first 0, 1, ... 8 bits of its byte.
-        self.times = np.zeros((len(self.key), 9), dtype=np.float32)
-        for bits in range(9 if len(self.key) else 0):
-            prefix = self.key >> np.uint64(8 - bits)
-            new = np.append(True, prefix[1:] != prefix[:-1])
-            self.times[:, bits] = np.diff(sums[np.append(np.flatnonzero(new), len(new))])[np.cumsum(new) - 1]
-
-    def seen(self, runs: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """How often each context (second axis) of each run came with the first 0, 1, ...
-        8 bits (first axis) of the run's last byte."""
-        asked = contexts(runs, words) | (runs & _BYTE)
-        out = np.zeros((9, *asked.shape), dtype=np.float32)
-        for i, own in enumerate(asked if len(self.key) else ()):
-            order = np.argsort(own)  # neighbours are looked up together, which is far faster
-            own = own[order]
-            right = np.searchsorted(self.key, own)
-            left, right = np.maximum(right - 1, 0), np.minimum(right, len(self.key) - 1)
-            # The key that shares most bits is one of the two beside the place.
-            apart, other = self.key[right] ^ own, self.key[left] ^ own
-            near = np.where(other < apart, left, right)
-            shared = _SHARED[np.minimum(np.minimum(apart, other), np.uint64(256)).astype(np.int64)]
-            times = np.empty((len(own), 9), dtype=np.float32)
-            times[order] = self.times[near] * shared
-            out[:, i] = times.T
-        return out
-
-    def last_byte(self, runs: np.ndarray, words: np.ndarray, most: int = 200_000) -> np.ndarray:
-        """The log10 probability of each run's last byte after the others."""
-        cost = np.zeros(len(runs))
-        for at in range(0, len(runs), most):
-            part = slice(at, at + most)
-            for inputs, gate in predictions(self.seen(runs[part], words[part]), runs[part]):
-                cost[part] += np.logaddexp(0, -mixed(self.weights, inputs, gate))
-        return -cost / np.log(10)
-
-    def score(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The log10 probability and number of bytes of each text."""
-        runs, words, of, size = distinct_runs(texts)
-        owner = np.repeat(np.arange(len(size)), size)
-        return np.bincount(owner, self.last_byte(runs, words)[of], len(size)).astype(float), size
-
-
-def mixed(weights: np.ndarray, inputs: np.ndarray, gate: np.ndarray) -> np.ndarray:
-    """The weighted sum of the inputs."""
-    return sum(weights[:, i][gate] * own for i, own in enumerate(inputs))
-
-
-def predictions(seen: np.ndarray, runs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the last byte, from the highest: how strongly each context (and a
-    constant) speaks for the bit's value, and the gate."""
-    for n in range(8):
-        bit = ((runs >> np.uint64(7 - n)) & np.uint64(1)).astype(np.float32)
-        inputs = np.log((seen[n + 1] + np.float32(PRIOR)) / (seen[n] - seen[n + 1] + np.float32(PRIOR)))
-        yield np.vstack([inputs, 2 * bit - 1]), n * (INPUTS + 1) + (seen[n] > 0).sum(axis=0)
-
-
-def learn(model: BitModel, texts: Iterable[Iterable[str | None]], rate: float = 0.1, batch: int = 10_000) -> tuple[np.ndarray, int]:
-    """Weights learned online over training texts, and the number of bytes seen.  An
-    occurrence's own count is taken out of its prediction."""
-    weights, total = START.copy(), 0
-    for part in texts:
-        runs, words, of, size = distinct_runs(part)
-        times = np.bincount(of, minlength=len(runs))
-        total += int(size.sum())
-        for at in range(0, len(runs), batch):
-            own, n = runs[at:at + batch], times[at:at + batch]
-            for inputs, gate in predictions(np.maximum(model.seen(own, words[at:at + batch]) - 1, 0), own):
-                error = n / (1 + np.exp(mixed(weights, inputs, gate)))
-                mass = np.bincount(gate, n, GATES) + 1
-                for i, one in enumerate(inputs):
-                    weights[:, i] += rate * np.bincount(gate, error * one, GATES) / mass
-    return weights, total
-
-
-def _learn_block(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-    """The weights learned from a block's training texts, times their bytes."""
-    known = known[~known["whole"]]
-    model = BitModel(known["key"].to_numpy().view(np.uint64), known["n"].to_numpy(), START)
-    weights, total = learn(model, (part["text"] for part in slices([rows[rows["training"]]])))
-    return pd.DataFrame({"place": np.arange(weights.size), "total": weights.ravel() * total, "seen": float(total)})
-
-
-def _count_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_words(texts), return_counts=True)
-
-
-def _words(texts: pd.Series) -> np.ndarray:
-    return split_words(texts, lower=True).hashes
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """The sorted distinct values; sorting is several times faster than numpy's hashing."""
+    """The model of some runs, which must be all that share the three bytes before the last
+    with any of them.  ``times`` counts each run in training (0 if it is only to be priced);
+    ``common`` are the followers of shorter contexts, over all texts."""
+
+    def __init__(self, runs: np.ndarray, times: np.ndarray, common: list[Followers], passes: int = 1):
+        self.runs, self.times = _sum_equal(runs, times)
+        self.tables, self.places = [], []
+        for order in range(1, LONGEST + 1):
+            own = _context(self.runs, order)
+            if order <= COMMON:
+                table = common[order - 1]
+                place = np.searchsorted(table.keys, own)
+            elif order == LONGEST:
+                table, place = Followers(self.runs, self.times), np.arange(len(self.runs))
+            else:
+                keys, n = _sum_equal(own, self.times)
+                table, place = Followers(keys, n), np.searchsorted(keys, own)
+            self.tables.append(table)
+            self.places.append(place)
+        self.weights = np.tile(np.append(np.full(INPUTS, 0.3), 0.0), (GATES, 1))
+        #: Of each gate and step of the odds: how often the bit was 1, and how often it came.
+        level = (np.arange(LEVELS) - LEVELS // 2) / 2
+        self.fixes = np.stack([20 / (1 + np.exp(-level)), np.full(LEVELS, 20.0)])[:, None].repeat(8, axis=1)
+        self._learn(passes)
+
+    def _bits(self, rows: np.ndarray, without: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bit of the last byte, from the highest: whether it is 1, how strongly each
+        context (and a constant) speaks for 1, and the gate."""
+        seen = np.stack([table.times[place[rows]] for table, place in zip(self.tables, self.places, strict=True)])
+        seen = np.maximum(seen - without, 0).transpose(2, 0, 1)
+        last = self.runs[rows].astype(np.uint8)
+        for n in range(8):
+            one = (last >> (7 - n)) & 1 == 1
+            inputs = np.log((seen[n + 1] + np.float32(PRIOR)) / (seen[n] - seen[n + 1] + np.float32(PRIOR)))
+            yield one, np.vstack([np.where(one, inputs, -inputs), np.ones(len(rows))]), n * (INPUTS + 1) + (seen[n] > 0).sum(axis=0)
+
+    def _learn(self, passes: int, rate: float = 0.1, batch: int = 4096) -> None:
+        """Go over the training runs, each time without the occurrence that is predicted."""
+        known = np.flatnonzero(self.times)
+        known = known[np.argsort(mix(self.runs[known]), kind="stable")]
+        for turn in range(passes):
+            for at in range(0, len(known), batch):
+                rows = known[at:at + batch]
+                times = self.times[rows]
+                for one, inputs, gate in self._bits(rows, 1):
+                    odds = (self.weights[gate].T * inputs).sum(axis=0)
+                    error = times * (one - 1 / (1 + np.exp(-odds)))
+                    mass = np.bincount(gate, times, GATES) + 1
+                    for i, own in enumerate(inputs):
+                        self.weights[:, i] += rate * np.bincount(gate, error * own, GATES) / mass
+                    if turn == passes - 1:
+                        level, share = self._level(odds)
+                        for step, part in ((level, 1 - share), (level + 1, share)):
+                            cell = gate // (INPUTS + 1) * LEVELS + step
+                            for side, weight in enumerate((times * part * one, times * part)):
+                                self.fixes[side] += np.bincount(cell, weight, 8 * LEVELS).reshape(8, LEVELS)
+
+    @staticmethod
+    def _level(odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The step of the correcting table below some odds, and how far they are past it."""
+        place = np.clip(odds * 2 + LEVELS // 2, 0, LEVELS - 1.001)
+        level = place.astype(np.int64)
+        return level, place - level
+
+    def prices(self, most: int = 100_000) -> np.ndarray:
+        """The log10 probability of the last byte of each of ``self.runs`` after the others."""
+        cost = np.zeros(len(self.runs))
+        fixed = self.fixes[0] / self.fixes[1]
+        for at in range(0, len(self.runs), most):
+            rows = np.arange(at, min(at + most, len(self.runs)))
+            for n, (one, inputs, gate) in enumerate(self._bits(rows)):
+                odds = (self.weights[gate].T * inputs).sum(axis=0)
+                level, share = self._level(odds)
+                chance = (1 / (1 + np.exp(-odds)) + fixed[n, level] * (1 - share) + fixed[n, level + 1] * share) / 2
+                cost[rows] += np.log10(np.where(one, chance, 1 - chance))
+        return cost
+
+
+# Word hashes have this bit set; keys below it are contexts of two bytes with their byte.
+_WORD_BIT = np.uint64(1 << 24)
+
+
+def _words(texts: Iterable[str | None]) -> np.ndarray:
+    return split_words(texts, lower=True).hashes | _WORD_BIT
+
+
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values and how often each occurs; sorting is several times
+    faster than hashing."""
     values = np.sort(values)
-    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return values[first], np.diff(np.append(first, len(values)))
+
+
+def _run_counts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of texts, and how often each occurs in those for training."""
+    found = []
+    for part in slices([rows]):
+        for training, texts in part.groupby("training")["text"]:
+            runs, n = _distinct(byte_runs(texts)[0])
+            found.append((runs, n * int(training)))
+    return _sum_equal(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
 
 
-def _keys_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The distinct words and contexts of each block."""
+def _count(batches: Iterator[pd.DataFrame], most: int = 1_000_000) -> Iterator[pd.DataFrame]:
+    """How often words and contexts of two bytes occur in training texts; contexts of other
+    texts count 0.  About ``most`` keys are held at a time."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    frame = lambda keys, n: pd.DataFrame({"key": keys.view(np.int64), "n": n})
+    for part in slices(batches):
+        runs, n = _run_counts(part)
+        held += [_sum_equal(_context(runs, COMMON), n), _distinct(_words(part["text"][part["training"]]))]
+        if sum(len(keys) for keys, _ in held) > most:
+            held = [_sum_equal(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held]))]
+            if len(held[0][0]) > most // 2:
+                yield frame(*held.pop())
+    if held:
+        yield frame(*_sum_equal(np.concatenate([h[0] for h in held]), np.concatenate([h[1] for h in held])))
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Integers as bytes, all first ones, then all second ones and so on: the many zeros
+    then lie together, which Spark's compression makes small."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _by_bucket(runs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of sorted runs by bucket, and where each bucket ends.  Runs with the same
+    three bytes before the last share a bucket."""
+    bucket = mix((runs >> np.uint64(8)) & np.uint64((1 << 24) - 1)) % np.uint64(buckets)
+    return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
+
+
+def _ask(buckets: int):
+    def ask(rows: pd.DataFrame) -> pd.DataFrame:
+        """The distinct runs of one block of texts, by bucket."""
+        runs, times = _run_counts(rows)
+        order, ends = _by_bucket(runs, buckets)
+        own = [(int(rows["block"].iloc[0]), bucket, _planes(np.diff(runs[at], prepend=np.uint64(0))),
+                _planes(times[at].astype(np.uint32)))
+               for bucket, at in enumerate(np.split(order, ends[:-1])) if len(at)]
+        return pd.DataFrame(own, columns=["block", "bucket", "runs", "times"])
+    return ask
+
+
+def _price(common: list[Followers]):
+    def price(rows: pd.DataFrame) -> pd.DataFrame:
+        """The prices of one bucket's runs, for each block in its own order."""
+        asked = [np.cumsum(_from_planes(data, np.uint64), dtype=np.uint64) for data in rows["runs"]]
+        times = [_from_planes(data, np.uint32).astype(np.int64) for data in rows["times"]]
+        model = BitModel(np.concatenate(asked), np.concatenate(times), common)
+        prices = model.prices().astype(np.float32)
+        return pd.DataFrame({"block": rows["block"], "bucket": rows["bucket"],
+                             "prices": [prices[np.searchsorted(model.runs, own)].tobytes() for own in asked]})
+    return price
+
+
+def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The distinct words of each block."""
     held: dict[int, np.ndarray] = {}
     for part in slices(batches):
         for block, rows in part.groupby("block"):
-            runs, words, *_ = distinct_runs(rows["text"])
-            own = _distinct(np.append(_words(rows["text"]), contexts(runs, words)))
-            held[block] = _distinct(np.append(held[block], own)) if block in held else own
+            own = _words(rows["text"])
+            held[block] = _distinct(np.append(held[block], own) if block in held else own)[0]
     for block, keys in held.items():
-        yield pd.DataFrame({"asked": keys.view(np.int64), "block": block})
+        yield pd.DataFrame({"key": keys.view(np.int64), "block": block})
+
+
+def _score(buckets: int, tokens: int, distinct: int, ends: int):
+    below = tokens + distinct + 1
+
+    def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        """The scores of one block's texts from the prices of its runs and the counts of
+        its words."""
+        priced = known[known["prices"].notna()].sort_values("bucket")
+        runs = _run_counts(rows)[0]
+        prices = np.empty(len(runs))
+        prices[_by_bucket(runs, buckets)[0]] = np.frombuffer(b"".join(priced["prices"]), np.float32)
+        counted = known[known["prices"].isna()].sort_values("key")
+        word, times = np.append(counted["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(counted["n"].to_numpy(np.int64), 0)
+        out = []
+        for part in slices([rows]):
+            own = split_words(part["text"], lower=True)
+            keys = (own.hashes | _WORD_BIT).view(np.int64)
+            at = np.searchsorted(word[:-1], keys)
+            c = np.where(word[at] == keys, times[at], 0)
+            add = lambda values, of: np.bincount(of, values, len(part)).astype(float)
+            every, size = byte_runs(part["text"])
+            number, single = pd.factorize(every)
+            out.append(pd.DataFrame({
+                "doc_id": part["doc_id"], "n_tokens": np.diff(own.first) + 1,
+                "n_known": add(c > 0, own.text_of).astype(np.int64) + (ends > 0), "train_tokens": tokens,
+                "base_score": add(np.log10((c + 1) / below), own.text_of) + np.log10((ends + 1) / below),
+                "score": add(prices[np.searchsorted(runs, single)][number], np.repeat(np.arange(len(part)), size)),
+                "n_bytes": size - 1}))
+        return pd.concat(out)
+    return score
 
 
 def score_texts(docs: DataFrame, is_training: Column, block_chars: int = 16_000_000) -> DataFrame:
     """Log10 probabilities of each text under two models of the training rows.
 
-    ``score`` is by the bit model, ``n_bytes`` the UTF-8 bytes it covers.
-    ``base_score`` is by single tokens (words with A-Z in lower case, then an end):
-    the sum of log10((c + 1) / (N + V + 1)), where c is the token's count, N that of
+    ``score`` is by the bit model and covers the ``n_bytes`` UTF-8 bytes of the text and
+    its end.  ``base_score`` is by single tokens (words with A-Z in lower case, then an
+    end): the sum of log10((c + 1) / (N + V + 1)), where c is the token's count, N that of
     all and V that of distinct tokens in training.  ``n_known`` tokens have c > 0, and
-    ``train_tokens`` is N.  Words are counted by 64-bit hashes.
+    ``train_tokens`` is N.  Words are counted by 63-bit hashes.
 
     A null text is empty: one token and no bytes.  Repeated rows are each scored and,
-    in training, each counted.  No rows give no rows; other columns are ignored.
+    in training, each counted; a null doc_id is passed on.  No rows give no rows; other
+    columns are ignored.
 
-    Texts are dealt into blocks of about ``block_chars``; a block is sent the counts
-    of its own words and contexts only.
+    Texts are dealt into blocks of about ``block_chars``, and their runs of bytes into twice
+    as many buckets.
     """
-    texts = docs.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("training"))
-    training = texts.where("training")
-    counts, followers = count_keys(training, _count_words), count_keys(training, count_followers)
-    words = counts.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("all")).first()
-    size = texts.agg(F.sum(F.length("text") + 100).alias("chars"), F.count_if("training").alias("ends")).first()
-    ends = size["ends"]
-    tokens, distinct = words["all"] + ends, words["distinct"] + (ends > 0)
-    below = tokens + distinct + 1
-    blocks = ceil((size["chars"] or 1) / block_chars)
+    texts = docs.select(F.col("doc_id").cast("string"), "text", F.coalesce(is_training, F.lit(False)).alias("training"))
+    counts = materialize(texts.select("text", "training").mapInPandas(_count, "key long, n long")
+                         .groupBy("key").agg(F.sum("n").alias("n")))
+    short = F.col("key").between(0, int(_WORD_BIT) - 1)
+    words = counts.where(~short)
+    total = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("all")).first()
+    # Three bytes in a row: some hundred thousand kinds in ordinary text, and 2**24 at most.
+    triples = counts.where(short).toPandas().sort_values("key")
+    keys, n = triples["key"].to_numpy(np.int64).view(np.uint64), triples["n"].to_numpy(np.int64)
+    common = [Followers(*_sum_equal(_context(keys, order), n)) for order in range(1, COMMON + 1)]
+    size = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + 100).alias("chars"),
+                     F.count_if("training").alias("ends")).first()
+    ends, blocks = size["ends"], ceil((size["chars"] or 1) / block_chars)
     tasks = max(blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Both uses of this take all its columns, so that Spark moves the texts once.
-    dealt = (texts.select("doc_id", "text", "training", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
-             .repartition(tasks, "block"))
-    every = (followers.select(F.col("key").bitwiseAND(F.lit(-256)).alias("asked"), "key", "n", F.lit(False).alias("whole"))
-             .union(counts.select("key", "key", "n", F.lit(True))))
-    asked = materialize(dealt.mapInPandas(_keys_of_blocks, "asked long, block int").join(every, "asked").drop("asked"))
-    learned = (dealt.groupBy("block").cogroup(asked.groupBy("block"))
-               .applyInPandas(_learn_block, "place int, total double, seen double").groupBy("place")
-               .agg((F.sum("total") / F.nullif(F.sum("seen"), F.lit(0.0))).alias("weight")).dropna().toPandas())
-    weights = START.copy()
-    weights.ravel()[learned["place"]] = learned["weight"]
-
-    def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        parts = known[~known["whole"]]
-        model = BitModel(parts["key"].to_numpy().view(np.uint64), parts["n"].to_numpy(), weights)
-        known = known[known["whole"]].drop_duplicates("key").sort_values("key")
-        word, times = np.append(known["key"].to_numpy(), np.iinfo(np.int64).max), np.append(known["n"].to_numpy(), 0)
-        out = []
-        for part in slices([rows]):
-            own = split_words(part["text"], lower=True)
-            at = np.searchsorted(word[:-1], own.hashes.view(np.int64))
-            c = np.where(word[at] == own.hashes.view(np.int64), times[at], 0)
-            add = lambda values: np.bincount(own.text_of, values, len(part)).astype(float)
-            n_tokens = np.diff(own.first) + 1
-            total, n_bytes = model.score(part["text"])
-            out.append(pd.DataFrame({
-                "doc_id": part["doc_id"], "n_tokens": n_tokens,
-                "n_known": add(c > 0).astype(np.int64) + (ends > 0), "train_tokens": tokens,
-                "base_score": add(np.log10((c + 1) / below)) + np.log10((ends + 1) / below),
-                "score": total, "n_bytes": n_bytes}))
-        return pd.concat(out) if out else pd.DataFrame(columns=["doc_id", "n_tokens", "n_known", "train_tokens",
-                                                                "base_score", "score", "n_bytes"])
-
-    return (dealt.groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, n_bytes long"))
+    # All uses of this take all its columns, so that Spark moves the texts once.
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block")
+    dealt = texts.select("doc_id", "text", "training", place).repartition(tasks, "block")
+    prices = (dealt.groupBy("block").applyInPandas(_ask(2 * blocks), "block int, bucket int, runs binary, times binary")
+              .groupBy("bucket").applyInPandas(_price(common), "block int, bucket int, prices binary"))
+    known = dealt.mapInPandas(_words_of_blocks, "key long, block int").join(words, "key")
+    # Without nulls among them, pandas keeps the 64-bit keys as they are.
+    zero, none = F.lit(0).cast("long"), F.lit(None)
+    answers = (prices.select("block", "bucket", "prices", zero.alias("key"), zero.alias("n"))
+               .union(known.select("block", F.lit(0), none.cast("binary"), "key", "n")))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (dealt.groupBy("block").cogroup(answers.groupBy("block"))
+            .applyInPandas(_score(2 * blocks, total["all"] + ends, total["distinct"] + (ends > 0), ends),
+                           "doc_id string, n_tokens long, n_known long, train_tokens long, base_score double, "
+                           "score double, n_bytes long").withColumn("doc_id", F.col("doc_id").cast(kind)))
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

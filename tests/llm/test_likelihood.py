@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dimforge.llm.likelihood import START, BitModel, byte_runs, count_followers, document_scores, learn, score_texts
+from dimforge.llm.likelihood import PRIOR, BitModel, Followers, _sum_equal, byte_runs, document_scores, score_texts
 
 
 def tokens(text):
@@ -47,42 +47,74 @@ def test_whole_table(spark, tables_root):
     assert per_byte < 0.6 * alone  # without context a byte costs its entropy, at best
 
 
-def fit(texts):
-    key, n = count_followers(texts)
-    return BitModel(key, n, learn(BitModel(key, n, START), [texts])[0])
+def fit(texts, asked=()):
+    """A model of ``texts`` that can also price the runs of other texts."""
+    runs = np.concatenate([byte_runs(t)[0] for t in (texts, asked) if len(t)])
+    times = np.append(np.ones(len(byte_runs(texts)[0]), int), np.zeros(len(runs) - len(byte_runs(texts)[0]), int))
+    common = [Followers(*_sum_equal(runs & np.uint64((1 << 8 * (order + 1)) - 1), times)) for order in (1, 2)]
+    return BitModel(runs, times, common)
+
+
+def price(model, text):
+    return model.prices()[np.searchsorted(model.runs, byte_runs([text])[0])].sum()
 
 
 def test_probabilities_of_all_bytes_add_up():
-    model = fit(["abcab " * 40, "bcd"])
-    for before in ("abcabc", "zzzzzz", "ab abc"):
-        # Every byte after the same text: the last byte of the run changes, not the word so far.
-        runs, words, _ = byte_runs([before + "a"])
-        after = (runs[-1] & ~np.uint64(255)) | np.arange(256, dtype=np.uint64)
-        assert (10 ** model.last_byte(after, np.repeat(words[-1], 256))).sum() == pytest.approx(1)
-    assert model.score(["abcab"])[0][0] > model.score(["bbbbb"])[0][0]
-    even = BitModel(np.zeros(0, np.uint64), np.zeros(0, np.int64), START)
-    assert even.score(["ab", None])[0] == pytest.approx([-16 * math.log10(2), 0])
-
-
-def test_contexts_are_counted_exactly_and_reach_beyond_four_bytes():
-    """No two contexts share a count however many there are, and a byte that only earlier
-    ones tell is foreseen."""
-    rng = np.random.default_rng(5)
-    texts = ["".join(map(chr, rng.integers(97, 123, 300_000)))]
-    key, n = count_followers(texts)
-    seen = BitModel(key, n, START).seen(*byte_runs(["\0\0" + texts[0][:1000]])[:2])
-    runs = Counter(texts[0][i:i + 5] for i in range(len(texts[0])))
-    assert [int(x) for x in seen[8, 3, 6:]] == [runs[texts[0][i:i + 5]] for i in range(996)]
-    model = fit(["xabcd1 yabcd2 " * 200])
-    assert model.score(["xabcd1"])[0][0] > model.score(["xabcd2"])[0][0] + 0.1
+    """After any text, over all bytes and the end."""
+    contexts = ["abcabc", "zzzzzz", "ab abc", ""]
+    after = {c: (byte_runs([c])[0][-1] & ~np.uint64(255)) | np.arange(256, dtype=np.uint64) for c in contexts}
+    texts = ["abcab " * 40, "bcd"]
+    runs = np.concatenate([byte_runs(texts)[0], *after.values()])
+    times = np.append(np.ones(len(byte_runs(texts)[0]), int), np.zeros(256 * len(contexts), int))
+    common = [Followers(*_sum_equal(runs & np.uint64((1 << 8 * (order + 1)) - 1), times)) for order in (1, 2)]
+    model = BitModel(runs, times, common)
+    prices = model.prices()
+    for own in after.values():
+        assert (10 ** prices[np.searchsorted(model.runs, own)]).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_prices_equal_a_plain_bit_by_bit_model():
+    """With the learned weights and corrections, but contexts counted in the texts."""
+    texts, asked = ["the cat sat on the mat " * 5, "thé end"], "the hat"
+    model = fit(texts, [asked])
+    padded = [b"\0" * 6 + t.encode() + b"\xff" for t in texts]
+    want = 0.0
+    data = b"\0" * 6 + asked.encode() + b"\xff"
+    for i in range(6, len(data)):
+        for bit in range(8):
+            odds, known = [], 0
+            for order in range(1, 7):
+                follow = [p[j] for p in padded for j in range(6, len(p)) if p[j - order:j] == data[i - order:i]]
+                follow = [f for f in follow if f >> (8 - bit) == data[i] >> (8 - bit)]
+                ones = sum(f >> (7 - bit) & 1 for f in follow)
+                odds.append(math.log((ones + PRIOR) / (len(follow) - ones + PRIOR)))
+                known += bool(follow)
+            x = sum(w * o for w, o in zip(model.weights[bit * 7 + known], [*odds, 1.0]))
+            step = min(max(2 * x + 16, 0), 31.999)
+            low, share = int(step), step % 1
+            fixed = model.fixes[0][bit] / model.fixes[1][bit]
+            chance = (1 / (1 + math.exp(-x)) + fixed[low] * (1 - share) + fixed[low + 1] * share) / 2
+            want += math.log10(chance if data[i] >> (7 - bit) & 1 else 1 - chance)
+    assert price(model, asked) == pytest.approx(want, rel=1e-4)
+
+
+def test_a_byte_that_only_earlier_ones_tell_is_foreseen():
+    model = fit(["xabcd1 yabcd2 " * 200], ["xabcd1", "xabcd2"])
+    assert price(model, "xabcd1") > price(model, "xabcd2") + 0.1
 
 
 def test_odd_rows(spark):
     rows = [(1, "The the THE Éa"), (2, None), (3, ""), (4, " \n"), (5, "word " * 50_000), (6, "the éa Éa new"), (7, "zz")]
     frame = spark.createDataFrame(rows, "doc_id long, text string").withColumn("block", F.lit("x")).withColumn("word", F.lit(1))
     for training in ({1, 2, 5}, set()):
+        found = []
         for block_chars in (16_000_000, 1000):
             got = score_texts(frame, F.col("doc_id").isin(*training) if training else F.lit(False), block_chars).collect()
             check(got, base(rows, training))
-            assert all(r["score"] <= 0 and (r["score"] == 0) == (r["n_bytes"] == 0) for r in got)
+            found.append({r["doc_id"]: r["score"] for r in got})
+            assert all(r["score"] < 0 for r in got)
+            if not training:  # every bit is a toss, those of the end too
+                assert all(r["score"] == pytest.approx(-8 * (r["n_bytes"] + 1) * math.log10(2)) for r in got)
+    large = spark.createDataFrame([(2 ** 60 + 1, "a"), (None, "b"), (None, "b")], "doc_id long, text string")
+    assert sorted([r["doc_id"] for r in score_texts(large, F.lit(True)).collect()], key=str) == [2 ** 60 + 1, None, None]
     assert score_texts(frame.limit(0), F.lit(True)).count() == 0
