@@ -9,7 +9,7 @@ split by prefix into groups that fit in memory:
 2. Documents send the words around the other prefixes.  Each prefix is a subtree, built
    by sorting its suffixes; neighbours that agree over the whole window are below one
    deep internal node, which is a repeat.
-3. A prefix shared by very many documents is extended to the full window.  Its suffixes
+3. A prefix with very many windows is extended to the full window.  Its suffixes
    then lie below a single node, of which only the smallest document matters.  Such
    nodes travel in chunks cut by their content, so that copies send equal chunks, and
    each distinct chunk is looked up once.
@@ -46,13 +46,14 @@ def _filed(words: Words, window: int, prefix: int) -> tuple[np.ndarray, np.ndarr
 
 def _prefixes(window: int, prefix: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The distinct prefixes of each document."""
+        """The distinct prefixes of each document, with the number of windows filed there."""
         for part in slices(batches):
             words = split_words(part["text"])
             start, place, gram = _filed(words, window, prefix)
             new = np.flatnonzero(np.diff(place, prepend=-1))
             owner = part["doc_id"].to_numpy()[words.text_of[start[new]]] if len(new) else start
-            yield pd.DataFrame({"doc_id": owner, "gram": gram[new]}).drop_duplicates()
+            found = pd.DataFrame({"doc_id": owner, "gram": gram[new], "windows": np.diff(new, append=len(place))})
+            yield found.groupby(["doc_id", "gram"], sort=False, as_index=False)["windows"].sum()
     return run
 
 
@@ -161,14 +162,17 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
 
 
-def repeated_passages(docs: DataFrame, window: int = 13, prefix: int = 6, subtree_docs: int = 2000) -> DataFrame:
+def repeated_passages(docs: DataFrame, window: int = 13, prefix: int = 6, subtree_windows: int = 10_000) -> DataFrame:
     """Spans of words (doc_id, start, stop) covered by windows of ``window`` words that
     also occur in a document with a smaller doc_id.  Spans of a document may overlap.
-    A prefix of more than ``subtree_docs`` documents is extended."""
+    A prefix of more than ``subtree_windows`` windows is extended."""
     texts = _keyed(docs)
-    filed = texts.mapInPandas(_prefixes(window, prefix), "doc_id long, gram long")
-    shared = filed.groupBy("gram").agg(F.count("*").alias("docs")).where("docs > 1")
-    marks = filed.join(shared, "gram").withColumn("many", F.col("docs") > subtree_docs)
+    # Counts and marks both come from this one shuffle, for which they must use all columns.
+    filed = texts.mapInPandas(_prefixes(window, prefix), "doc_id long, gram long, windows long").repartition("gram")
+    shared = (filed.groupBy("gram").agg(F.count("doc_id").alias("docs"), F.sum("windows").alias("size"))
+              .where("docs > 1").select("gram", "size"))
+    marks = (filed.join(shared, "gram").where("windows > 0")
+             .select("doc_id", "gram", (F.col("size") > subtree_windows).alias("many")))
 
     def suffixes(many: bool, schema: str) -> DataFrame:
         own = marks.where(F.col("many") == many).groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
@@ -197,7 +201,7 @@ def _strip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["doc_id", "kept", "n_words", "n_removed"])
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, subtree_docs: int = 2000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, subtree_windows: int = 10_000) -> DataFrame:
     """Each document without the words that :func:`repeated_passages` covers.
 
     Returns doc_id, kept (the words left, joined by one space), n_words and n_removed.
@@ -207,7 +211,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, subtree_docs: int = 2000)
     those without one, which come before all others.
     No rows give no rows; other columns are ignored.
     """
-    spans = (repeated_passages(docs, window, subtree_docs=subtree_docs).groupBy("doc_id")
+    spans = (repeated_passages(docs, window, subtree_windows=subtree_windows).groupBy("doc_id")
              .agg(F.flatten(F.collect_list(F.array("start", "stop"))).alias("spans")))
     return (_keyed(docs).join(spans, "doc_id", "left")
             .mapInPandas(_strip, "doc_id long, kept string, n_words long, n_removed long")

@@ -33,8 +33,8 @@ def test_whole_table(spark, tables_root):
     assert any(k for _, k, _ in got.values())
 
 
-@pytest.mark.parametrize("subtree_docs", [1, 2000])
-def test_odd_rows(spark, subtree_docs):
+@pytest.mark.parametrize("subtree_windows", [1, 10_000])
+def test_odd_rows(spark, subtree_windows):
     draw = random.Random(8)
     word = lambda: draw.choice("abcdé")
     passages = [" ".join(word() for _ in range(20)) for _ in range(6)]
@@ -44,7 +44,7 @@ def test_odd_rows(spark, subtree_docs):
              (206, rows[0][1]), (207, "a b " * 14), (208, "a b " * 13)]
     frame = (spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
              .withColumn("gram", F.lit(1)).withColumn("start", F.lit("x")))
-    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in remove_repeats(frame, subtree_docs=subtree_docs).collect()}
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in remove_repeats(frame, subtree_windows=subtree_windows).collect()}
     assert got == brute(rows)
 
 
