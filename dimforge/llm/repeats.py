@@ -167,12 +167,14 @@ def repeated_passages(docs: DataFrame, window: int = 13, prefix: int = 6, subtre
     also occur in a document with a smaller doc_id.  Spans of a document may overlap.
     A prefix of more than ``subtree_windows`` windows is extended."""
     texts = _keyed(docs)
-    # Counts and marks both come from this one shuffle, for which they must use all columns.
-    filed = texts.mapInPandas(_prefixes(window, prefix), "doc_id long, gram long, windows long").repartition("gram")
-    shared = (filed.groupBy("gram").agg(F.count("doc_id").alias("docs"), F.sum("windows").alias("size"))
-              .where("docs > 1").select("gram", "size"))
-    marks = (filed.join(shared, "gram").where("windows > 0")
-             .select("doc_id", "gram", (F.col("size") > subtree_windows).alias("many")))
+    # Sizes and marks both come from this one shuffle.  For that they must use all of its
+    # columns, and these must not be nullable, or joins would filter one of the two.
+    filed = (texts.mapInPandas(_prefixes(window, prefix), "doc_id long, gram long, windows long")
+             .select(*[F.coalesce(c, F.lit(0)).alias(c) for c in ("doc_id", "gram", "windows")]).repartition("gram"))
+    shared = (filed.groupBy("gram").agg(F.sum("windows").alias("size"), F.min("doc_id").alias("low"),
+                                        F.max("doc_id").alias("high")).where("low < high").select("gram", "size"))
+    marks = filed.join(shared, "gram").select(
+        "doc_id", "gram", (F.greatest("size", "windows") > subtree_windows).alias("many"))
 
     def suffixes(many: bool, schema: str) -> DataFrame:
         own = marks.where(F.col("many") == many).groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
