@@ -67,16 +67,18 @@ def _near(text: str, place: int, run: str, edits: int) -> bool:
 
 class Passages:
     """Search for (item_id, text) items with up to ``error_rate`` edits a
-    character.  Null texts and those under ``least_chars`` are not searched for."""
+    character.  Items under ``least_chars`` must occur unchanged, as whole words.  Null
+    and empty ones are not searched for."""
 
     def __init__(self, items: Iterable[tuple[int, str | None]], error_rate: float, least_chars: int):
         self.items = []
         pieces = defaultdict(list)
         for item_id, raw in items:
             text = normalise(raw or "")
-            if len(text) < max(1, least_chars):
+            if not text:
                 continue
-            budget = int(error_rate * len(text))
+            short = len(text) < least_chars
+            budget = 0 if short else int(error_rate * len(text))
             cuts = [len(text) * i // (budget + 1) for i in range(budget + 2)]
             for i, (begin, end) in enumerate(zip(cuts, cuts[1:])):
                 runs, n = [], 2
@@ -85,7 +87,7 @@ class Passages:
                     runs.append((text[cuts[first]:cuts[past]], begin - cuts[first], past - first - 1))
                     n *= 2
                 pieces[text[begin:end]].append((len(self.items), begin, runs))
-            self.items.append((item_id, text, budget))
+            self.items.append((item_id, text, budget, short))
         self.pieces = ahocorasick.Automaton()
         for piece, places in pieces.items():
             self.pieces.add_word(piece, (len(piece), places))
@@ -102,12 +104,14 @@ class Passages:
         for last, (size, places) in self.pieces.iter(text):
             here = last + 1 - size
             for item, begin, runs in places:
+                if self.items[item][3] and (text[here - 1:here].isalnum() or text[last + 1:last + 2].isalnum()):
+                    continue
                 if here - begin not in starts[item] and all(_near(text, here - before, run, edits)
                                                             for run, before, edits in runs):
                     starts[item].add(here - begin)
         found = []
         for item, places in starts.items():
-            item_id, pattern, budget = self.items[item]
+            item_id, pattern, budget, _ = self.items[item]
             spans: list[list[int]] = []
             for place in sorted(places):  # the item may start up to ``budget`` off
                 low, high = max(0, place - budget), place + len(pattern) + budget
@@ -140,10 +144,10 @@ def benchmark_passages(text: Column, items: list[tuple[int, str | None]], error_
     return find(text)
 
 
-def read_items(benchmark: DataFrame, most_chars: int = 50_000_000) -> list[tuple[int, str | None]]:
+def read_items(benchmark: DataFrame, most_chars: int = 2_500_000) -> list[tuple[int, str | None]]:
     """The items on the driver, from where they go to every task.  Test sets are
-    small; one of more than ``most_chars`` characters is refused, and its parts can
-    be searched for one after the other."""
+    small; one of more than ``most_chars`` characters, which take about 200 bytes each in
+    every Python worker, is refused, and its parts can be searched for one by one."""
     rows = benchmark.select("item_id", "text")
     size = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     if size > most_chars:
@@ -155,7 +159,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -
     """A row (doc_id, item_id, distance, start, end) for each benchmark item that a
     document contains, at its closest occurrence.
 
-    Case and white space don't count.  Null and empty texts hold nothing.  Repeated
+    Case and white space don't count.  Items under 20 characters are found where they
+    occur unchanged as whole words.  Null and empty texts hold nothing.  Repeated
     documents and items are each reported; other columns are ignored.
     """
     found = benchmark_passages(F.col("text"), read_items(benchmark), error_rate)
@@ -163,8 +168,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.1) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return docs.where(F.size(benchmark_passages(F.col("text"), read_items(benchmark), error_rate)) == 0)
+    """The documents that hold no benchmark item.
+
+    Items under 20 characters don't count here, as clean text holds them by chance.  Rows
+    without a text, repeated ones and other columns are kept as they are."""
+    items = [(item_id, text) for item_id, text in read_items(benchmark) if len(normalise(text or "")) >= 20]
+    return docs.where(F.size(benchmark_passages(F.col("text"), items, error_rate)) == 0)
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,15 +16,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Quantised components are clipped to this, so that sums stay exact in doubles.
-LARGEST = 1 << 20
-
 
 def best_in_block(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, k: int,
                   rounds: int = 4) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query the row numbers and scores of every row that may be among
-    its ``k`` best.  ``own[q, r]`` marks rows that are no candidates of q."""
+    its ``k`` best.  ``own[q, r]`` marks rows that are no candidates of q.
+
+    Queries and rows hold integers.  Bounds are computed in doubles, and kept apart by
+    more than their rounding; scores are exact."""
     n, dims = rows.shape
+    whole_queries, whole_rows = queries, rows
+    queries, rows = queries.astype(np.float64), rows.astype(np.float64)
+    largest = np.abs(rows).max(initial=0)
+    if largest * np.abs(queries).max(initial=0) * dims >= 2.0 ** 63:
+        raise ValueError("components are too large for inner products in 64 bits")
+    rounding = np.abs(queries).sum(axis=1) * largest * dims * 2.0 ** -51
     order = np.argsort(rows, axis=0, kind="stable")
     place = np.empty_like(order)
     np.put_along_axis(place, order, np.arange(n)[:, None], axis=0)
@@ -39,14 +45,14 @@ def best_in_block(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, k: int
         gap = unread.astype(np.float64)
         most = np.maximum(q * low, q * high)
         least = np.minimum(q * low, q * high)
-        lower = np.where(own[open_].T, -np.inf, partial + gap @ least.T)
-        upper = np.where(own[open_].T, -np.inf, partial + gap @ most.T)
+        lower = np.where(own[open_].T, -np.inf, partial + gap @ least.T - rounding[open_])
+        upper = np.where(own[open_].T, -np.inf, partial + gap @ most.T + rounding[open_])
         bar = np.partition(lower, n - k, axis=0)[n - k] if n > k else np.full(len(q), -np.inf)
         inside = (upper >= bar) & (upper > -np.inf)
         ready = (inside.sum(axis=0) <= 4 * k) | (step == rounds)
         for j in np.flatnonzero(ready):
             picked = np.flatnonzero(inside[:, j])
-            found[open_[j]] = (picked, rows[picked] @ q[j])
+            found[open_[j]] = (picked, whole_rows[picked] @ whole_queries[open_[j]])
         open_ = open_[~ready]
         if not len(open_):
             break
@@ -55,10 +61,10 @@ def best_in_block(queries: np.ndarray, rows: np.ndarray, own: np.ndarray, k: int
 
 def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
     """Quantised vectors as rows; missing components at the end are 0."""
-    out = np.zeros((len(vectors), width))
+    out = np.zeros((len(vectors), width), dtype=np.int64)
     for i, v in enumerate(vectors):
         out[i, :len(v)] = v
-    return np.clip(out, -LARGEST, LARGEST)
+    return out
 
 
 def _search(k: int):
@@ -90,8 +96,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
     Returns query_id, rank (from 1), vec_id, score; equal scores go to the smaller
     vec_id.  Vectors that are null or hold a null or non-finite component take no
     part.  Shorter vectors count as ending in zeros.  Of rows that repeat a vec_id
-    the one with the smallest vector counts.  Quantised components are clipped to
-    2**20 either way.  No rows, or no other vector, give no rows.
+    the one with the smallest vector counts.  No rows, or no other vector, give no rows.
+    Components too large for exact scores in 64 bits are an error.
 
     Queries and candidates are dealt into blocks of about ``block_rows``; every
     pair of blocks is one group, and a query's best rows of all blocks are merged.
@@ -100,8 +106,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256,
                       & (F.abs(x) < F.lit(float("inf"))))
     rows = (vectors.where(F.col("embedding").isNotNull() & usable & F.col("vec_id").isNotNull())
             .withColumn("asked", F.coalesce(is_query, F.lit(False)))
-            .select("vec_id", "asked", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)
-                                                   .cast("double")).alias("v")))
+            .select("vec_id", "asked", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v")))
     n = vectors.agg(F.count("*").alias("rows"), F.count(F.when(is_query, 1)).alias("queries")).first()
     q_blocks, r_blocks = (max(1, ceil(x / block_rows)) for x in (n["queries"], n["rows"]))
     block = lambda count: F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")

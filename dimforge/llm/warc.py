@@ -27,15 +27,16 @@ _RECORD = ("page_id long, url string, record_type string, refers_to long, payloa
            "payload_digest string, intact boolean")
 
 
-def encode_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
+def encode_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None,
                   date: str, level: int = 6) -> bytes:
     """One gzip member holding a response, or a revisit of ``refers_to``.  A
-    revisit keeps the HTTP header with the payload's length, not the payload."""
+    revisit keeps the HTTP header with the payload's length, not the payload.
+    A page without an id gets a random record id."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = head.encode() + (payload if refers_to is None else b"")
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _ID % page_id,
+        "WARC-Record-ID": f"<{uuid.uuid4().urn}>" if page_id is None else _ID % page_id,
         "WARC-Date": date,
         "WARC-Payload-Digest": "sha256:" + hashlib.sha256(payload).hexdigest(),
         "WARC-Block-Digest": "sha256:" + hashlib.sha256(block).hexdigest(),
@@ -115,6 +116,7 @@ def write_archives(records: DataFrame, folder: str, date: str,
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
+        number = lambda text: None if text is None else int(text)
         out, written, done = None, 0, []
         for batch in batches:
             for page_id, url, payload, refers_to in batch.itertuples(index=False):
@@ -123,8 +125,7 @@ def write_archives(records: DataFrame, folder: str, date: str,
                     out = store.open_output_stream(name, compression=None)
                     written = 0
                     done.append([name, 0])
-                written += out.write(encode_record(page_id, url, bytes(payload),
-                                                   None if pd.isna(refers_to) else int(refers_to), date))
+                written += out.write(encode_record(number(page_id), url, bytes(payload), number(refers_to), date))
                 done[-1][1] += 1
                 if written >= archive_bytes:
                     out.close()
@@ -136,7 +137,8 @@ def write_archives(records: DataFrame, folder: str, date: str,
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root, recursive=True)
     listing = f"{folder}/archives.parquet"
-    (records.select("page_id", "url", "payload", "refers_to")
+    # As text, ids keep all their digits beside missing ones.
+    (records.select(F.col("page_id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
      .mapInPandas(write, "archive string, records long").write.parquet(listing))
     return records.sparkSession.read.schema("archive string, records long").parquet(listing)
 
@@ -148,7 +150,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     ``intact``, false where data don't fit their digest."""
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = fs.FileSystem.from_uri(folder)
-        number = lambda field: int(field.rpartition(":")[2].rstrip(">")) if field else None
+        number = lambda field: int(field[10:-1]) if field and field.startswith("<urn:page:") else None
         for path in (p for batch in batches for p in batch["archive"]):
             rows = []
             with store.open_input_stream(path, compression=None) as stream:
@@ -170,13 +172,14 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     names = [part.split()[0] for part in _RECORD.split(", ")]
-    return pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+    return pd.DataFrame(rows, columns=names, dtype=object).astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 def archive_pages(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write a record per row of (page_id, url, html) and read the archives back.
 
-    A null html is an empty payload and a null url is left out.  Rows that repeat a
+    A null html is an empty payload, a null url is left out, and a page without an id is
+    always a response.  Rows that repeat a
     page_id each get a record.  No rows give no records; other columns are ignored.
     ``date`` is the time of capture that the records state.
     """

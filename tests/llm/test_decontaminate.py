@@ -50,12 +50,14 @@ def test_edited_copies_and_odd_rows(spark):
         edited[place] = letters.choice("xyz")
     docs = [(1, "Intro. " + ITEM.upper().replace(" ", "\n\t") + " More."), (2, "So: " + "".join(edited)), (3, None),
             (4, ""), (5, "the tall ship turn into the wind"), (6, "word " * 50_000 + ITEM), (1, ITEM)]
-    items = [(10, ITEM), (11, None), (12, ""), (13, "the"), (10, ITEM)]
+    items = [(10, ITEM), (11, None), (12, ""), (13, "tall  Ship turn"), (14, "all ship"), (10, ITEM)]
     frame = spark.createDataFrame(docs, "doc_id long, text string").withColumn("item_id", F.lit("x"))
     tests = spark.createDataFrame(items, "item_id long, text string").withColumn("doc_id", F.lit(1))
     got = sorted(tuple(r)[:3] for r in find_leaks(frame, tests).collect())
-    assert got == sorted([(1, 10, 0)] * 4 + [(2, 10, 6)] * 2 + [(6, 10, 0)] * 2)
-    span = find_leaks(frame, tests).where("doc_id = 6").first()
+    short = [row for row in got if row[1] != 10]
+    assert [row for row in got if row[1] == 10] == sorted([(1, 10, 0)] * 4 + [(2, 10, 6)] * 2 + [(6, 10, 0)] * 2)
+    assert (5, 13, 0) in short and {item for _, item, _ in short} == {13}  # "all ship" is no run of whole words
+    span = find_leaks(frame, tests).where("doc_id = 6 and item_id = 10").first()
     assert (span["start"], span["end"]) == (250_000, 250_000 + len(ITEM))
     kept = drop_contaminated(frame, tests)
     assert kept.columns == frame.columns and sorted(r["doc_id"] for r in kept.collect()) == [3, 4, 5]

@@ -51,3 +51,12 @@ def test_whole_table_and_odd_rows(spark, vocabulary, tables_root):
     assert out.where("rank = 1").count() == docs.count() + odd.count()
     assert {r["doc_id"] for r in out.where("size(ids) = 0").collect()} == {-1, -2}
     assert encode(odd.limit(0), vocabulary).count() == 0
+
+
+def test_many_equal_ways_end_soon():
+    """A made-up vocabulary whose fractional scores make every cut of a run equally good."""
+    pieces = [("a" * n, -0.1 * n, n) for n in range(1, 9)]
+    lattice = Lattice(Vocabulary(pieces, [0] * 256, []))
+    found = lattice.best("a" * 50_000, 3)
+    assert [score for score, _ in found] == pytest.approx([-5000] * 3, rel=1e-6)
+    assert len({tuple(ids) for _, ids in found}) == 3 and all(sum(ids) == 50_000 for _, ids in found)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from dimforge.llm.topk import nearest_embeddings, top_k
@@ -46,3 +47,11 @@ def test_few_or_no_rows(spark):
     assert top_k(one, F.lit(True)).count() == 0 and top_k(one.limit(0), F.lit(True)).count() == 0
     two = spark.createDataFrame([(0, [1.0]), (1, [0.5])], SCHEMA)
     assert [tuple(r) for r in top_k(two, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 128)]
+
+
+def test_large_components_count_in_full(spark):
+    rows = [(0, [9000.0, -1.0]), (1, [5000.0, 0.0]), (2, [9000.0, 3.0]), (3, [1e5, 1e5]), (4, [1e5, 100000.0078125])]
+    got = {tuple(r) for r in top_k(spark.createDataFrame(rows, SCHEMA), F.lit(True)).collect()}
+    assert got == brute(rows, lambda i: True)
+    with pytest.raises(Exception, match="too large"):
+        top_k(spark.createDataFrame([(0, [1e12]), (1, [1e12])], SCHEMA), F.lit(True)).collect()

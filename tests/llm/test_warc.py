@@ -50,3 +50,12 @@ def test_damage_is_noticed(spark, scratch_dir):
 
 def test_no_pages(spark, scratch_dir):
     assert archive_pages(spark.createDataFrame([], SCHEMA), f"file://{scratch_dir}/w").count() == 0
+
+
+def test_large_and_missing_ids(spark, scratch_dir):
+    """Ids beyond 2**53 keep all digits, with a missing one among them."""
+    big = 2 ** 60 + 977
+    pages = spark.createDataFrame([(big + 1, "u", LONG), (big, "u", LONG), (None, "u", LONG), (None, "u", None)], SCHEMA)
+    rows = archive_pages(pages.coalesce(1), f"file://{scratch_dir}/ids").collect()
+    assert sorted([(r["page_id"], r["record_type"], r["refers_to"]) for r in rows], key=str) == sorted([
+        (big, "response", None), (big + 1, "revisit", big), (None, "response", None), (None, "response", None)], key=str)
