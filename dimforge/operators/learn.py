@@ -67,7 +67,8 @@ def kmeans_segments(df: DataFrame, key: str, features: list[str], k: int = 6,
     DataFrame form then run until no row changes segment, so on return every
     row is in the segment of its nearest centroid (ties to the lower number)
     and every centroid is the mean of its members.  An empty segment is
-    re-seeded with the row farthest from its centroid.
+    re-seeded with the row farthest from its centroid.  Of fewer distinct points
+    than ``k`` each is a segment.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -81,6 +82,10 @@ def kmeans_segments(df: DataFrame, key: str, features: list[str], k: int = 6,
         z_cols.append(z.alias(f"z_{f}"))
     z = materialize(df.select(key, *z_cols))
     zc = [F.col(f"z_{f}") for f in features]
+    points = z.select(*zc).distinct().take(k)
+    if len(points) < k:
+        centers = sorted([float(x) for x in point] for point in points)
+        return z.withColumn("segment", _nearest(zc, centers) if centers else F.lit(0)), centers
     vec = VectorAssembler(inputCols=[f"z_{f}" for f in features], outputCol="_v").transform(z)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50, tol=0.0).fit(vec)
     centers = [[float(x) for x in c] for c in model.clusterCenters()]

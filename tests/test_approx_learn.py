@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from dimforge.operators import approx
+from dimforge.operators import approx, learn
 from dimforge.plans import queries as q
 from dimforge.plans.warehouse import Warehouse
 
@@ -107,3 +107,10 @@ def test_rating_prediction_beats_median(spark, tables_root):
     mae_model = np.mean([abs(p - y) for p, y in held])
     mae_median = np.mean([abs(median - y) for _, y in held])
     assert mae_model < mae_median
+
+
+def test_fewer_distinct_points_than_segments(spark):
+    rows = [(str(i), i % 3, 2.0 * (i % 3)) for i in range(12)]
+    frame = spark.createDataFrame(rows, "key string, a long, b double")
+    found, centers = learn.kmeans_segments(frame, "key", ["a", "b"])
+    assert len(centers) == 3 and {(int(r["key"]) % 3, r["segment"]) for r in found.collect()} == {(0, 0), (1, 1), (2, 2)}
