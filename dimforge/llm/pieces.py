@@ -60,7 +60,8 @@ class Vocabulary:
 
 #: Scores are added up as whole numbers of this part of one, so that equal sums are equal
 #: in whatever order they came about.  Else a search would try all of very many equal ways.
-_UNIT = 2.0 ** -32
+#: Doubles hold these sums exactly as long as a word scores above -2**33.
+_UNIT = 2.0 ** -20
 
 
 class Lattice:
@@ -70,19 +71,19 @@ class Lattice:
         self.bytes = vocabulary.byte_ids
         self.single = {text for text, _, _ in vocabulary.pieces if len(text) == 1}
         self.unknown = min((score for _, score, _ in vocabulary.pieces), default=0.0) - 10
-        self.unknown_units = round(self.unknown / _UNIT)
+        self.unknown_units = float(round(self.unknown / _UNIT))
         self.pieces = ahocorasick.Automaton()
         for text, score, i in vocabulary.pieces:
-            self.pieces.add_word(text, (len(text), round(score / _UNIT), (i,)))
+            self.pieces.add_word(text, (len(text), float(round(score / _UNIT)), (i,)))
         self.pieces.make_automaton()
 
-    def forward(self, word: str) -> tuple[list[list], list[int]]:
+    def forward(self, word: str) -> tuple[list[list], list[float]]:
         """The pieces (start, score, ids) ending at each place of the word, and the
         best score from the start to there, in units."""
         edges: list[list] = [[] for _ in range(len(word) + 1)]
         for last, (size, score, ids) in self.pieces.iter(word):
             edges[last + 1].append((last + 1 - size, score, ids))
-        best = [0]
+        best = [0.0]
         for end, char in enumerate(word, 1):
             if char not in self.single:
                 edges[end].append((end - 1, self.unknown_units, tuple(self.bytes[b] for b in char.encode())))
@@ -92,7 +93,7 @@ class Lattice:
     def best_two(self, word: str) -> tuple[float, list[int], float]:
         """The best score and ids, and how much the second best scores less."""
         none, size = -np.inf, len(word)
-        top, second, back = [0] + [none] * size, [none] * (size + 1), [(0, ())] * (size + 1)
+        top, second, back = [0.0] + [none] * size, [none] * (size + 1), [(0, ())] * (size + 1)
         if self.single.issuperset(word):
             edges = self.pieces.iter(word)  # in order of their ends
         else:
@@ -120,7 +121,7 @@ class Lattice:
         """The ``n`` best (score, ids), or all if there are fewer."""
         edges, forward = self.forward(word)
         found, order = [], count()
-        heap = [(-forward[-1], len(word), 0, 0, None)]
+        heap = [(-forward[-1], len(word), 0, 0.0, None)]
         while heap and len(found) < n:
             cost, place, _, behind, path = heapq.heappop(heap)
             if place == 0:

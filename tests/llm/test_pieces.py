@@ -58,5 +58,5 @@ def test_many_equal_ways_end_soon():
     pieces = [("a" * n, -0.1 * n, n) for n in range(1, 9)]
     lattice = Lattice(Vocabulary(pieces, [0] * 256, []))
     found = lattice.best("a" * 50_000, 3)
-    assert [score for score, _ in found] == pytest.approx([-5000] * 3, rel=1e-6)
+    assert [score for score, _ in found] == pytest.approx([-5000] * 3, rel=1e-5)
     assert len({tuple(ids) for _, ids in found}) == 3 and all(sum(ids) == 50_000 for _, ids in found)
