@@ -329,21 +329,33 @@ def nonprofit_access_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.nonprofit_access_ranking(w.state_ownership_fact, w.ownership_dim, w.state_dim)
 
 
-def hospital_risk_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every hospital fact row numbered by descending risk, overall and within its county."""
-    w = Warehouse(spark, base_dir)
-    return A.hospital_risk_ranks(w.hospital_access_fact)
+def _risk_inputs(w: Warehouse, snapshot: dt.date | None, current_only: bool) -> tuple[DataFrame, DataFrame]:
+    """Hospital facts of one ``snapshot`` or of all, and the county versions: with
+    ``current_only`` the current ones."""
+    fact = w.hospital_access_fact
+    if snapshot is not None:
+        fact = fact.where(F.col("date_dim_id") == int(f"{snapshot:%Y%m%d}"))
+    return fact, w.county_current if current_only else w.county_dim
 
 
-def county_risk_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per county version: hospital fact rows and their exact mean risk, with income and band."""
-    w = Warehouse(spark, base_dir)
-    return A.county_risk_stats(w.hospital_access_fact, w.county_dim)
+def hospital_risk_ranks(spark: SparkSession, base_dir: str, snapshot: dt.date | None = None) -> DataFrame:
+    """Every hospital fact row, or those of one ``snapshot``, numbered by descending risk,
+    overall and within its county."""
+    return A.hospital_risk_ranks(_risk_inputs(Warehouse(spark, base_dir), snapshot, False)[0])
+
 
+def county_risk_stats(spark: SparkSession, base_dir: str, snapshot: dt.date | None = None,
+                      current_only: bool = False) -> DataFrame:
+    """Per county version: hospital fact rows and their exact mean risk, with income and band.
+    ``snapshot`` and ``current_only`` restrict it to one snapshot and to current counties."""
+    return A.county_risk_stats(*_risk_inputs(Warehouse(spark, base_dir), snapshot, current_only))
 
-def poverty_band_income(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mean income and number of county versions per poverty band, over all history."""
-    return A.poverty_band_income(Warehouse(spark, base_dir).county_dim)
+
+def poverty_band_income(spark: SparkSession, base_dir: str, current_only: bool = False) -> DataFrame:
+    """Mean income and number of county versions per poverty band, over all history or with
+    ``current_only`` of the current versions."""
+    w = Warehouse(spark, base_dir)
+    return A.poverty_band_income(w.county_current if current_only else w.county_dim)
 
 
 def top_risk_hospitals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -352,10 +364,11 @@ def top_risk_hospitals(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.top_risk_hospitals(w.hospital_access_fact_pinned, w.county_dim)
 
 
-def risk_by_poverty_band(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How hospital access risk is distributed across county poverty bands."""
-    w = Warehouse(spark, base_dir)
-    return A.risk_by_poverty_band(w.hospital_access_fact, w.county_dim)
+def risk_by_poverty_band(spark: SparkSession, base_dir: str, snapshot: dt.date | None = None,
+                         current_only: bool = False) -> DataFrame:
+    """How hospital access risk is distributed across county poverty bands.
+    ``snapshot`` and ``current_only`` restrict it to one snapshot and to current counties."""
+    return A.risk_by_poverty_band(*_risk_inputs(Warehouse(spark, base_dir), snapshot, current_only))
 
 
 def county_risk_percentile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@ join in the warehouse queries, and filters and column pruning reach the scan."""
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
 import pytest
 
 from dimforge.plans import queries
@@ -38,3 +41,14 @@ def test_top_k_is_taken_before_ranking(spark, tables_root):
 def test_group_limits_apply_before_the_shuffle(spark, tables_root, name):
     text = plan_text(getattr(queries, name)(spark, f"{tables_root}/sf0.001"))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_risk_of_one_snapshot_and_of_current_counties(spark, tables_root):
+    base, day = f"{tables_root}/sf0.001", dt.date(2024, 1, 1)
+    fact = [r for r in queries.hospital_access_fact_load(spark, base).collect() if r["date_dim_id"] == 20240101]
+    current = {r["county_dim_id"] for r in queries.county_dim_scd2(spark, base).where("current_flag = 'Y'").collect()}
+    counts = lambda df: {r["county_dim_id"]: r["hospitals_in_county"] for r in df.collect()}
+    every = Counter(r["county_dim_id"] for r in fact)
+    assert counts(queries.county_risk_stats(spark, base, day)) == every
+    assert counts(queries.county_risk_stats(spark, base, day, True)) == {c: n for c, n in every.items() if c in current}
+    assert queries.hospital_risk_ranks(spark, base, day).count() == len(fact)
