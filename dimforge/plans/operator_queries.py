@@ -18,14 +18,14 @@ from dimforge.operators.dimensions import (
     PERCENT_POVERTY_BANDS, date_key, deep_poverty_band, income_band, poverty_band,
 )
 from dimforge.operators.facts import county_match_side, require_dates
-from dimforge.operators.ingest import active_rules, check_mapped, map_headers, mark_processed
+from dimforge.operators.ingest import active_rules, map_headers, mark_processed
 from dimforge.operators.scrub import (
     MEASURES, county_measure_hash, quarantine_payload, split,
 )
 from dimforge.operators.store import Store
 from dimforge.plans.warehouse import Warehouse
 from dimforge.session import materialize
-from dimforge.sources.csv import DEFAULT_NA_TOKENS, header, parse_csv
+from dimforge.sources.csv import DEFAULT_NA_TOKENS, check_headers, parse_csv
 from dimforge.streaming.runner import stream_root
 
 PIVOT_KEYS = ("batch_date", "fips_code", "state_code", "county_name")
@@ -41,10 +41,9 @@ def _delivered_records(w: Warehouse, dataset: str, encoding: str, **options) ->
     """Records of a dataset's delivered files under the names of its header rules, with
     the name of their file."""
     files, rules = w.table(f"{dataset}_files"), active_rules(w.header_rules, dataset)
-    names = header(files, encoding)
-    if names:
-        check_mapped(names, rules)
-    records = parse_csv(files, list(dict.fromkeys(r.source_column for r in rules)), encoding, **options)
+    columns = list(dict.fromkeys(r.source_column for r in rules))
+    check_headers(files, columns, encoding)
+    records = parse_csv(files, columns, encoding, **options)
     return records.select(*[F.col(f"`{r.source_column}`").alias(r.target_column) for r in rules],
                           F.col("file_name").alias("source_file"), F.lit(0).alias("processed_flag"))
 

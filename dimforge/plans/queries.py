@@ -19,6 +19,7 @@ from dimforge.operators import analytics as A
 from dimforge.operators import approx, learn, quality, repair
 from dimforge.operators.analytics import latest
 from dimforge.operators.facts import unmatched_hospitals
+from dimforge.plans.file_load import FileLoad, FileWarehouse
 from dimforge.plans.pipeline import Pipeline, changed_facts
 from dimforge.plans.warehouse import Warehouse
 from dimforge.session import materialize
@@ -399,10 +400,20 @@ def emergency_access_by_income_band(spark: SparkSession, base_dir: str) -> DataF
     return A.emergency_access_by_income_band(w.hospital_access_fact, w.county_dim)
 
 
+def _access_and_risk_by_area(w: Warehouse) -> DataFrame:
+    return A.access_and_risk_by_area(w.state_ownership_fact, w.hospital_access_fact, w.state_dim, w.hospital_dim)
+
+
 def access_and_risk_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hospital access and risk per snapshot for every state, census region and the nation."""
-    w = Warehouse(spark, base_dir)
-    return A.access_and_risk_by_area(w.state_ownership_fact, w.hospital_access_fact, w.state_dim, w.hospital_dim)
+    return _access_and_risk_by_area(Warehouse(spark, base_dir))
+
+
+def warehouse_from_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hospital access and risk per area, from the delivered CSV files instead of the feeds:
+    they are loaded into a store, and the warehouse is built over its lines."""
+    load = FileLoad(spark, base_dir, stream_root(spark, "files"))
+    return _access_and_risk_by_area(FileWarehouse(load.inputs, load.run()))
 
 
 def snapshot_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:

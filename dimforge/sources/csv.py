@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,39 +33,62 @@ def csv_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _records(content: bytes, encoding: str, errors: str = "strict") -> Iterator[list[str]]:
-    """Records of a file, without empty lines."""
+    """Records of a file, without empty lines, decoded as they are read."""
     csv.field_size_limit(max(csv.field_size_limit(), len(content)))
-    return filter(None, csv.reader(io.StringIO(content.decode(encoding, errors), newline="")))
+    return filter(None, csv.reader(io.TextIOWrapper(io.BytesIO(content), encoding, errors, newline="")))
 
 
-def header(files: DataFrame, encoding: str = "utf-8-sig") -> list[str]:
-    """The column names that a delivery's files start with, read from one of them."""
-    first = files.select(F.substring("content", 1, 1 << 16)).first()
-    return next(_records(bytes(first[0]), encoding, "replace"), []) if first else []
+def check_headers(files: DataFrame, columns: list[str], encoding: str = "utf-8-sig") -> None:
+    """Fail when a file's header lacks one of ``columns``; a file without any line passes.
+    Headers are looked for in a file's first megabyte."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            names = [next(_records(start, encoding, "replace"), columns) for start in batch["start"]]
+            lacking = [", ".join(c for c in columns if c not in have) for have in names]
+            found = pd.DataFrame({"file_name": batch["file_name"], "lacking": lacking})
+            yield found[found["lacking"] != ""]
+
+    starts = files.select("file_name", F.substring("content", 1, 1 << 20).alias("start"))
+    broken = starts.mapInPandas(run, "file_name string, lacking string").take(5)
+    if broken:
+        raise ValueError("mapped columns missing: " + "; ".join(f"{f}: {lacking}" for f, lacking in broken))
 
 
 def parse_csv(files: DataFrame, columns: list[str], encoding: str = "utf-8-sig", skip_long: bool = False,
-              missing: tuple[str, ...] = ("",)) -> DataFrame:
-    """The records of ``files`` (file_name, content): ``columns`` as text, and file_name.
+              missing: tuple[str, ...] = ("",), keep: tuple[str, ...] = ("file_name",),
+              long_record: str | None = None) -> DataFrame:
+    """The records of ``files`` (file_name, content): ``columns`` as text, and the file's
+    own columns in ``keep``.
 
     Every file starts with a header line; columns it lacks are NULL.  Short records are
     filled up with NULL and empty lines are skipped.  A record with more fields than the
-    header fails the job, or is left out with ``skip_long``.  Fields that equal one of
-    ``missing`` become NULL.
+    header fails the job, or is left out with ``skip_long``.  If ``long_record`` names a
+    column, such records are returned as well: as a list of all their fields in that
+    column, which is NULL for all others.  Fields that equal one of ``missing`` become NULL.
     """
+    absent = frozenset(missing)
+
+    def rows(file: dict) -> Iterator[list]:
+        records = _records(file["content"], encoding)
+        names = next(records, [])
+        places = [names.index(c) if c in names else len(names) for c in columns]
+        for record in records:
+            extra = [file[c] for c in keep] + [None] * bool(long_record)
+            if len(record) <= len(names):
+                yield [record[i] if i < len(record) and record[i] not in absent else None for i in places] + extra
+            elif long_record:
+                yield [None] * len(places) + extra[:-1] + [record]
+            elif not skip_long:
+                raise ValueError(f"{file['file_name']}: a record has {len(record)} fields, the header {len(names)}")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
-                records = _records(content, encoding)
-                names = next(records, [])
-                rows = []
-                for record in records:
-                    if len(record) <= len(names):
-                        rows.append(record + [None] * (len(names) - len(record)))
-                    elif not skip_long:
-                        raise ValueError(f"{name}: a record has {len(record)} fields, the header {len(names)}")
-                table = pd.DataFrame(rows, columns=names, dtype=object).reindex(columns=columns)
-                yield table.mask(table.isin(missing), None).assign(file_name=name)
-
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "file_name"]])
-    return files.select("file_name", "content").mapInPandas(run, schema)
+            for file in batch.to_dict("records"):
+                for part in batched(rows(file), 10_000):
+                    yield pd.DataFrame(part, columns=schema.names, dtype=object)
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
+                          + [T.StructField(c, files.schema[c].dataType) for c in keep])
+    if long_record:
+        schema = schema.add(long_record, T.ArrayType(T.StringType()))
+    return files.select(*dict.fromkeys(["file_name", "content", *keep])).mapInPandas(run, schema)

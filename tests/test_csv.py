@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from dimforge.plans import operator_queries
-from dimforge.sources.csv import DEFAULT_NA_TOKENS, csv_files, header, parse_csv
+from dimforge.sources.csv import DEFAULT_NA_TOKENS, check_headers, csv_files, parse_csv
 
 
 def rows(frame):
@@ -20,9 +20,12 @@ def test_odd_records(spark, scratch_dir):
         f.write('id,name\n007,"x\ny"\n\n2,"say ""hi"", é"\n3\n"4",\n')
     open(f"{scratch_dir}/b.csv", "w").close()
     files = csv_files(spark, scratch_dir)
-    assert header(files.where("file_name = 'a.csv'")) == ["id", "name"]
+    check_headers(files, ["id", "name"])
+    with pytest.raises(ValueError, match="a.csv: born, died$"):
+        check_headers(files, ["id", "born", "died"])
     assert rows(parse_csv(files, ["id", "name"])) == [
         ("007", "x\ny", "a.csv"), ("2", 'say "hi", é', "a.csv"), ("3", None, "a.csv"), ("4", None, "a.csv")]
+    assert {r["born"] for r in parse_csv(files, ["id", "born"]).collect()} == {None}
 
 
 def test_long_records(spark):
@@ -31,6 +34,8 @@ def test_long_records(spark):
     files = spark.createDataFrame([("x.csv", text)], "file_name string, content binary")
     got = parse_csv(files, ["a", "b"], "latin-1", skip_long=True, missing=DEFAULT_NA_TOKENS)
     assert rows(got) == [("1", "2", "x.csv"), (None, " NA", "x.csv")]
+    both = parse_csv(files, ["a"], "latin-1", keep=(), long_record="long")
+    assert rows(both) == [("1", None), ("NA", None), (None, ["3", "4", ""]), (None, ["5", "6", "", "7"])]
     with pytest.raises(Exception, match="a record has 3 fields"):
         parse_csv(files, ["a", "b"]).collect()
 
