@@ -13,6 +13,9 @@ New lines are found by comparing how many lines the feeds hold, per batch and ti
 arrival, with how many were taken in; feeds only grow.  Lines that arrive for a batch
 already loaded thus reopen it, and a run without new lines changes nothing.  Every step
 appends its row counts to the log, and a failing one an error event.
+
+A faulty batch can be recalled: its lines are kept apart, and what depended on them is
+rebuilt without them, until the batch is restored.
 """
 
 from __future__ import annotations
@@ -42,6 +45,9 @@ FEEDS = ("hospital", "county")
 # Where each feed's lines are staged, and what the log calls that table.
 STAGED = {"hospital": "staging/hospital", "county": "dock/county"}
 TARGETS = {"hospital": "staging.hospital", "county": "dock.county"}
+# Tables that hold a batch's own lines, and where those of recalled batches are kept.
+LINES = [*STAGED.values(), *[f"{kind}/{feed}" for kind in ("clean", "quarantine") for feed in FEEDS]]
+APART = "recalled/"
 
 
 class ConstraintViolation(RuntimeError):
@@ -167,11 +173,13 @@ class Pipeline:
         any batch that arrived after the previous batch date.  Runs after ``until`` wait.
         """
         received = self.received()
-        known = self.store.version().notes.get("received", {})
+        notes = self.store.version().notes
+        known = notes.get("received", {})
+        recalled = {_batch_of(group) for groups in notes.get("recalled", {}).values() for group in groups}
         runs: dict[dt.date, dict[str, dict[str, int]]] = defaultdict(lambda: {feed: {} for feed in FEEDS})
         for feed in FEEDS:
             for group, count in received[feed].items():
-                if known.get(feed, {}).get(group) != count:
+                if known.get(feed, {}).get(group) != count and _batch_of(group) not in recalled:
                     runs[(_run_of if by_arrival else _batch_of)(group)][feed][group] = count
         done = [date for date in sorted(runs) if until is None or date <= until]
         for date in done:
@@ -184,9 +192,39 @@ class Pipeline:
     def load(self, draft: Draft, new: dict[str, dict[str, int]]) -> None:
         """Take groups of lines into a draft, rebuild what depends on them and check it."""
         self.ingest(draft, new)
-        first = min(_batch_of(group) for groups in new.values() for group in groups)
+        self._rebuild(draft, min(_batch_of(group) for groups in new.values() for group in groups))
+
+    def recall(self, batch: dt.date) -> Version:
+        """Publish the warehouse without a batch.  Its lines are kept apart, and runs leave
+        the batch alone until it is restored."""
+        return self._move(batch, "", APART, "received", "recalled")
+
+    def restore(self, batch: dt.date) -> Version:
+        """Publish the warehouse with a recalled batch again."""
+        return self._move(batch, APART, "", "recalled", "received")
+
+    def _move(self, batch: dt.date, source: str, target: str, old_note: str, new_note: str) -> Version:
+        draft = self.store.draft()
+        groups = {feed: {g: n for g, n in draft.notes.get(old_note, {}).get(feed, {}).items() if _batch_of(g) == batch}
+                  for feed in FEEDS}
+        if not any(groups.values()):
+            raise ValueError(f"the store holds no {old_note} lines of {batch}")
+        for table in LINES:
+            draft.move_parts(source + table, target + table,
+                             [part for part in draft.parts(source + table) if _batch_of(part) == batch])
+        for feed, moved in groups.items():
+            draft.notes[old_note][feed] = {g: n for g, n in draft.notes[old_note][feed].items() if g not in moved}
+            draft.notes.setdefault(new_note, {})[feed] = draft.notes.get(new_note, {}).get(feed, {}) | moved
+            if moved:
+                self.log.count(TARGETS[feed], "INF", draft.read(target + STAGED[feed], moved),
+                               "recalled" if target else "restored")
+        self._rebuild(draft, batch)
+        return draft.publish()
+
+    def _rebuild(self, draft: Draft, first: dt.date) -> None:
+        """Rebuild what depends on the batches from ``first`` on, and check it."""
         w = LoadedWarehouse(self.inputs, draft)
-        batches = [b for b in w.batches if b >= first]
+        batches = [first, *[b for b in w.batches if b > first]]
         self._rebuild_dimensions(draft, w, batches)
         self._rebuild_facts(draft, w, batches)
         recent = lambda table: draft.read(table, [b.isoformat() for b in batches])

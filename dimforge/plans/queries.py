@@ -19,6 +19,7 @@ from dimforge.operators import analytics as A
 from dimforge.operators import approx, learn, quality, repair
 from dimforge.operators.analytics import latest
 from dimforge.operators.facts import unmatched_hospitals
+from dimforge.plans.changes import changed_members
 from dimforge.plans.file_load import FileLoad, FileWarehouse
 from dimforge.plans.pipeline import Pipeline, changed_facts
 from dimforge.plans.warehouse import Warehouse
@@ -195,6 +196,15 @@ def late_line_reload(spark: SparkSession, base_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, changes)
 
 
+def delivery_recall(spark: SparkSession, base_dir: str, batch_date: dt.date | None = None) -> DataFrame:
+    """Rows of dimensions and facts that change when a faulty delivery, by default the second
+    latest, is taken back out of the loaded warehouse."""
+    load = Pipeline(spark, base_dir, stream_root(spark, "recall"))
+    draft = load.store.draft()
+    load.load(draft, load.received())
+    return changed_members(draft.publish(), load.recall(batch_date or load.runs[-2]))
+
+
 def state_fact_as_of_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Checks of all dimensions and facts as they stood after each batch, with the batch
     that broke one."""
