@@ -27,26 +27,32 @@ _SYLLABLES = {
 _ENDINGS = {("latin", "f"): "er", ("latin", "m"): "er", ("cyrillic", "f"): "ова", ("cyrillic", "m"): "ов"}
 
 _START, _WORD = r"(?<![\p{L}\p{N}])", r"[\p{L}\p{N}._%+-]"
+_END, _GROUP = r"(?![\p{L}\p{N}])", "[0-9a-fA-F]{1,4}"
 _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 PATTERNS = {
     "email": rf"(?<!{_WORD}){_WORD}{{1,64}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,24}}",
     "token": rf"{_START}(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{{32,64}}(?![\p{{L}}\p{{N}}])",
     "ip": r"(?<![\p{L}\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
+    "ipv6": rf"{_START}(?:(?:{_GROUP}:){{7}}{_GROUP}|(?:{_GROUP}:){{2,6}}(?::{_GROUP}){{1,5}}){_END}",
+    "code": rf"{_START}(?:A[KS]IA[A-Z0-9]{{16}}"  # cloud access keys and international bank accounts
+            rf"|[A-Z]{{2}}\d\d ?[A-Z0-9]{{4}}(?: ?\d{{4}}){{2,6}}(?: ?[A-Z0-9]{{1,3}})?){_END}",
+    "ssn": rf"{_START}\d{{3}}-\d\d-\d{{4}}(?![\p{{L}}\p{{N}}]|-\d)",
     "card": rf"{_START}(?:\d{{4}}([ -]?)\d{{4}}\1\d{{4}}\1\d{{4}}|3[47]\d\d([ -]?)\d{{6}}\2\d{{5}})(?!\d)",
     "phone": rf"(?:\+\d{{1,3}}[ .-]?|{_START})(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)"
              rf"|{_START}\+[1-9](?:[ .()/-]{{0,2}}\d){{7,14}}(?!\d)",
-    "person": rf"{_START}(?:{_NAMES}) \p{{Lu}}\p{{Ll}}+(?![\p{{L}}\p{{N}}])",
+    "person": rf"{_START}(?:{_NAMES}) \p{{Lu}}['’]?\p{{L}}*\p{{Ll}}(?:-\p{{Lu}}\p{{L}}*\p{{Ll}})*{_END}",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 
 def _kind(entity: Column) -> Column:
     """Which pattern found the entity, told from its form."""
-    return (F.when(F.contains(entity, F.lit("@")), "email")
+    return (F.when(F.contains(entity, F.lit("@")), "email").when(F.contains(entity, F.lit(":")), "ipv6")
             .when(entity.rlike(r"^[0-9a-fA-F]{32,}$"), "token")
             .when(entity.rlike(r"^[\d.]*$") & (F.length(F.regexp_replace(entity, r"\d", "")) == 3)
                   & ~entity.rlike(r"\d{4}"), "ip")
             .when(entity.rlike(r"^\d{4}[ -]?(\d{4}[ -]?\d{4}[ -]?\d{4}|\d{6}[ -]?\d{5})$"), "card")
+            .when(entity.rlike(r"^\d{3}-\d\d-\d{4}$"), "ssn").when(entity.rlike(r"^[A-Z]{2}[A-Z0-9 ]{13,}$"), "code")
             .when(entity.rlike(r"\d"), "phone").otherwise("person"))
 
 
@@ -55,7 +61,8 @@ def _canonical(entity: Column, kind: Column) -> Column:
     digits = F.regexp_replace(entity, r"\D", "")
     # Ten digits after a country code, in groups of 3, 3 and 4 or after +1, may also stand without it.
     ten = ~entity.startswith("+") | entity.rlike(r"^\+1(\D*\d){10}$|\d{3}\D{1,2}\d{3}[ .-]\d{4}$")
-    return (F.when(kind.isin("email", "token"), F.lower(entity)).when(kind == "card", digits)
+    return (F.when(kind.isin("email", "token", "ipv6"), F.lower(entity)).when(kind.isin("card", "ssn"), digits)
+            .when(kind == "code", F.translate(entity, " ", ""))
             .when(kind == "phone", F.when(ten, F.right(digits, F.lit(10))).otherwise(F.concat(F.lit("+"), digits)))
             .otherwise(entity))
 
@@ -80,13 +87,22 @@ def _surrogate(kind: Column, canonical: Column, attempt: Column, key: str) -> Co
         F.lit("@"), _pick(["example.com", "example.org", "example.net"], digest, 100))
     octet = lambda at, low, span: (F.conv(F.substring(digest, at, 4), 16, 10).cast("int") % span + low).cast("string")
     ip = F.concat_ws(".", octet(1, 240, 15), octet(5, 0, 256), octet(9, 0, 256), octet(13, 0, 256))
+    groups = [F.substring(digest, at, 4) for at in range(3, 31, 4)]
+    ipv6 = F.concat_ws(":", F.concat(F.lit("fd"), F.substring(digest, 1, 2)), *groups)
+    # The country of an account and the kind of a key stay.
+    fixed = F.when(canonical.rlike("^A[KS]IA"), 4).otherwise(2)
+    code = F.array_join(F.transform(F.split(canonical, ""), lambda c, i: F.when(i < fixed, c).when(
+        c.between("0", "9"), F.substring(digits, i + 1, F.lit(1))).otherwise(F.upper(F.substring(letters, i + 1, F.lit(1))))), "")
     person = F.lit(None).cast("string")
     for (script, gender), names in GIVEN_NAMES.items():
-        family = F.initcap(F.concat(*[_pick(_SYLLABLES[script], digest, at) for at in (3, 5, 7, 9)],
+        syllables = lambda *places: F.concat(*[_pick(_SYLLABLES[script], digest, at) for at in places])
+        # Names drawn again are longer, so there are enough for any number of persons.
+        family = F.initcap(F.concat(syllables(3, 5, 7, 9), F.when(attempt > 0, syllables(11, 13, 15, 17)).otherwise(""),
                                     F.lit(_ENDINGS[script, gender])))
         person = F.when(F.substring_index(canonical, " ", 1).isin(*names),
                         F.concat_ws(" ", _pick(names, digest, 1), family)).otherwise(person)
     return (F.when(kind == "email", email).when(kind == "ip", ip).when(kind == "person", person)
+            .when(kind == "ipv6", ipv6).when(kind == "code", code)
             .when(kind == "token", F.concat(F.lit("f"), F.substring(digest, F.lit(2), F.length(canonical) - 1)))
             .when(F.startswith(canonical, F.lit("+")), F.concat(
                 F.substring(canonical, 1, 3), F.substring(digits, F.lit(1), F.length(canonical) - 3)))
@@ -102,7 +118,9 @@ def _dress(entity: Column, kind: Column, surrogate: Column) -> Column:
         c.between("0", "9") & (left(i) <= F.length(new)), F.substring(new, F.length(new) - left(i) + 1, F.lit(1)))
         .otherwise(c)), "")
     token = F.when(entity == F.upper(entity), F.upper(surrogate)).otherwise(surrogate)
-    return (F.when(kind.isin("card", "phone"), number).when(kind == "token", token)
+    spaced = F.array_join(F.transform(F.split(entity, ""), lambda c, i: F.when(c == " ", c).otherwise(F.substring(
+        surrogate, F.length(F.translate(F.substring(entity, F.lit(1), i + 1), " ", "")), F.lit(1)))), "")
+    return (F.when(kind.isin("card", "phone", "ssn"), number).when(kind == "code", spaced).when(kind == "token", token)
             .otherwise(surrogate))
 
 
@@ -138,8 +156,9 @@ def replace_entities(docs: DataFrame, key: str, columns: tuple[str, str] = ("tex
     """``docs`` with every entity in ``text`` replaced, and a new column (by default
     ``surrogates``) with the (kind, surrogate) pairs put in, in order.
 
-    E-mail addresses, secret tokens, IP addresses, card and phone numbers and names
-    of persons (a known given name and a family name) are found.  A null text stays
+    E-mail addresses, secret tokens, cloud access keys, IP addresses, card, account, phone
+    and US social security numbers and names of persons (a known given name and a family
+    name) are found.  A null text stays
     null; one without entities stays as it is.  Repeated rows are kept and other
     columns pass through.  ``key`` is a secret: whoever has it can test guesses.
     """
