@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dimforge.functions.numeric import digits_to_int, round_text
 from dimforge.operators.dimensions import OPEN_END, apply_bands
 from dimforge.operators.keys import assign_keys, assign_keys_bounded
+from dimforge.session import materialize
 
 MEASURES = ("median_household_income", "poverty_rate", "poverty_rate_0_17", "deep_poverty_rate")
 TRACKED = ("emergency_flag", "birthing_friendly_flag", "overall_rating")
@@ -40,6 +41,17 @@ def typed_county_measures() -> dict[str, Column]:
     }
 
 
+def _keep_keys(rows: DataFrame, dim: DataFrame, member: list[str], start: str, first: dt.date,
+               order_by: list[Column], key_col: str) -> DataFrame:
+    """``rows`` with their keys.  Before ``first`` no row came or went, so those that start
+    earlier keep their key in ``dim``; the others are numbered after them."""
+    early = F.col(start) < F.lit(first)
+    known = dim.where(early).select(*member, key_col)
+    rows = materialize(rows)
+    return rows.where(early).join(known, member).unionByName(
+        assign_keys(rows.where(~early), order_by, key_col, offset=known.count()))
+
+
 # ---------------------------------------------------------------- type 2
 
 def county_batch_rows(clean: DataFrame) -> DataFrame:
@@ -99,6 +111,27 @@ COUNTY_DIM_COLUMNS = (
 )
 
 
+def scd2_replay(dim: DataFrame, clean: DataFrame, since: DataFrame, first: dt.date) -> DataFrame:
+    """A stored type 2 dimension after lines arrived for some counties, in any batches.
+
+    ``since`` has one row per such county: its ``fips_code`` and the first batch that got
+    lines (``since``); ``first`` is the earliest of these.  ``clean`` holds the counties' clean
+    rows from that batch on.  The version valid on the day before it is where the
+    replay starts; older versions and all other counties are kept as they are.
+    """
+    held = dim.join(since, "fips_code", "left")
+    day_before = F.date_sub("since", 1)
+    kept = held.where(F.col("since").isNull() | (F.col("scd2_end_date") < day_before))
+    base = held.where((F.col("scd2_start_date") <= day_before) & (F.col("scd2_end_date") >= day_before)).select(
+        "fips_code", F.col("scd2_start_date").alias("batch_date"), "state_code", "county_name",
+        *[F.col(m).cast("string").alias(m) for m in MEASURES], "record_hash")
+    replayed = apply_bands(scd2_versions(base.unionByName(clean.select(*base.columns))))
+    columns = COUNTY_DIM_COLUMNS[1:]
+    return _keep_keys(kept.select(*columns).unionByName(replayed.select(*columns)), dim,
+                      ["fips_code", "scd2_start_date"], "scd2_start_date", first,
+                      [F.col("scd2_start_date"), *_fips_order()], "county_dim_id").select(*COUNTY_DIM_COLUMNS)
+
+
 def scd2_merge(dim: DataFrame | None, batch: DataFrame, as_of: dt.date) -> DataFrame:
     """One batch merged into a stored type 2 dimension (incremental form).
 
@@ -238,6 +271,24 @@ def hospital_dim(states: DataFrame, keys: DataFrame) -> DataFrame:
     return last.join(keys, "facility_id").select(*HOSPITAL_DIM_COLUMNS)
 
 
+def dated_hospital_dim(states: DataFrame) -> DataFrame:
+    """The type 3 hospital dimension with each facility's ``first_batch_date``."""
+    firsts = states.where("next_batch_date IS NULL").select("facility_id", "first_batch_date")
+    return hospital_dim(states, hospital_keys(states)).join(firsts, "facility_id")
+
+
+def scd3_replay(dim: DataFrame, clean: DataFrame, first: dt.date) -> DataFrame:
+    """A stored type 3 dimension (with ``first_batch_date``) after lines arrived for some
+    facilities, in batches from ``first`` on.  ``clean`` holds all clean rows of these
+    facilities; the others are kept as they are."""
+    replayed = hospital_states(clean).where("next_batch_date IS NULL")
+    kept = dim.join(replayed.select("facility_id"), "facility_id", "left_anti")
+    columns = [*HOSPITAL_DIM_COLUMNS[1:], "first_batch_date"]
+    return _keep_keys(kept.select(*columns).unionByName(replayed.select(*columns)), dim,
+                      ["facility_id"], "first_batch_date", first,
+                      [F.col("first_batch_date"), F.col("facility_id")], "hospital_dim_id").select(*dim.columns)
+
+
 def scd3_merge(dim: DataFrame | None, batch: DataFrame) -> DataFrame:
     """One batch's latest clean rows merged into a stored type 3 dimension
     (incremental form).  Hash changes shift all three tracked values to the

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from dimforge.functions.days import days_after
 from dimforge.operators import scd
-from dimforge.operators.dimensions import batch_calendar
 from dimforge.operators.ingest import HeaderRule, active_rules, stage
-from dimforge.operators.reshape import pivot_attributes
+from dimforge.operators.reshape import COUNTY_MEASURES, pivot_attributes
 from dimforge.operators.scrub import (
     hospital_rules, scrub_county, scrub_hospital, state_reference,
 )
+from dimforge.operators.store import Draft, Store
 from dimforge.sources.tables import read_table, table_path
+from dimforge.streaming.merging import ARRIVED, arrival_quarter, batch_of, merge_in_order
 from dimforge.streaming.runner import batch_folder, feed_stream, run_to_completion, stream_root
 
 COUNTY_KEYS = ["batch_date", "fips_code", "state_code", "county_name"]
@@ -209,69 +210,82 @@ def stream_dedup_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dimension upserts
 
-def latest_version(spark: SparkSession, path: str, columns) -> DataFrame:
-    versions = spark.read.parquet(path)
-    top = versions.agg(F.max("version").alias("version"))
-    return versions.join(F.broadcast(top), "version").select(*columns)
-
-
 def run_county_dim_upsert(stream: DataFrame, rules: list[HeaderRule], state_codes: DataFrame,
-                          root: str) -> str:
-    """Land county lines in the dock, then rebuild the type 2 dimension from
-    the dock and publish it as a new version.  A late line for an already
-    merged batch changes the dock, so the rebuilt history takes it in."""
-    dock, dims = f"{root}/dock", f"{root}/dim"
-    spark = stream.sparkSession
+                          root: str) -> Store:
+    """Merge county lines into the type 2 dimension, table ``county_dim`` of the returned store.
+
+    Lines are kept as one row of measures per county, batch and quarter of arrival.  A merge
+    replays only the counties that got lines, each from the first batch that it got any for,
+    so a new delivery reads itself and the dimension, and a late line corrects history.
+    """
+    store, spark = Store(stream.sparkSession, f"{root}/store"), stream.sparkSession
+
+    def merge(draft: Draft, new: list[str], merged: list[str]) -> None:
+        first = min(map(batch_of, new))
+        recent = [p for p in merged if batch_of(p) >= first]
+        since = draft.read(ARRIVED, new).groupBy("fips_code").agg(F.min("batch_date").alias("since"))
+        rows = (draft.read(ARRIVED, recent).join(since, "fips_code").where("batch_date >= since")
+                .groupBy(*COUNTY_KEYS).agg(*[F.max(m).alias(m) for m in COUNTY_MEASURES.values()]))
+        dates = spark.createDataFrame([(d,) for d in sorted(set(map(batch_of, recent)))], "batch_date date")
+        clean = scrub_county(rows, state_reference(dates, state_codes), strict=True).where("status = 'clean'")
+        if "county_dim" in draft.tables:
+            dim = scd.scd2_replay(draft.read("county_dim"), clean, since, first)
+        else:
+            dim = scd.county_dim(clean).select(*scd.COUNTY_DIM_COLUMNS)
+        draft.write("county_dim", dim)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write(stage(batch, rules), batch_folder(dock, batch_id), ["batch_date"])
-        landed = spark.read.option("basePath", dock).parquet(dock).drop("batch_id")
-        pivot = pivot_attributes(landed, COUNTY_KEYS, "attribute", "value")
-        ref = state_reference(batch_calendar(landed).select("batch_date"), state_codes)
-        clean = scrub_county(pivot, ref, strict=True).filter(F.col("status") == "clean")
-        dim = scd.county_dim(clean).select(*scd.COUNTY_DIM_COLUMNS)
-        _write(dim, f"{dims}/version={batch_id}")
+        lines = stage(batch, rules).withColumn("quarter", arrival_quarter())
+        merge_in_order(store, batch_id, pivot_attributes(lines, ["quarter", *COUNTY_KEYS], "attribute", "value"), merge)
 
     run_to_completion(stream, handle, f"{root}/checkpoint")
-    return dims
+    return store
 
 
 def stream_county_dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The type 2 county dimension after streaming the whole county feed."""
     rules = active_rules(read_table(spark, base_dir, "header_rules"), "county")
     root = stream_root(spark, "county_dim")
-    dims = run_county_dim_upsert(feed_stream(spark, table_path(base_dir, "county_feed")),
-                                 rules, read_table(spark, base_dir, "state_codes"), root)
-    return latest_version(spark, dims, (
+    store = run_county_dim_upsert(feed_stream(spark, table_path(base_dir, "county_feed")),
+                                  rules, read_table(spark, base_dir, "state_codes"), root)
+    return store.version().read("county_dim").select(
         "county_dim_id", "fips_code", "median_household_income", "poverty_rate",
         "poverty_rate_0_17", "deep_poverty_rate", "record_hash", "scd2_start_date",
-        "scd2_end_date", "current_flag"))
+        "scd2_end_date", "current_flag")
 
 
 def run_hospital_dim_upsert(stream: DataFrame, header: list[HeaderRule], rules: dict,
-                            root: str) -> str:
-    """Land hospital lines, then rebuild the type 3 dimension from everything
-    landed so far (late lines and corrections included) and publish it."""
-    landing, dims = f"{root}/landing", f"{root}/dim"
-    spark = stream.sparkSession
+                            root: str) -> Store:
+    """Merge hospital lines into the type 3 dimension, table ``hospital_dim`` of the returned
+    store.  A merge replays only the facilities that got clean lines, late lines and
+    corrections included."""
+    store = Store(stream.sparkSession, f"{root}/store")
+
+    def merge(draft: Draft, new: list[str], merged: list[str]) -> None:
+        touched = draft.read(ARRIVED, new).select("facility_id").distinct()
+        clean = draft.read(ARRIVED, merged).join(touched, "facility_id", "left_semi")
+        if "hospital_dim" in draft.tables:
+            dim = scd.scd3_replay(draft.read("hospital_dim"), clean, min(map(batch_of, new)))
+        else:
+            dim = scd.dated_hospital_dim(scd.hospital_states(clean))
+        draft.write("hospital_dim", dim)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write(stage(batch, header), batch_folder(landing, batch_id))
-        landed = spark.read.option("basePath", landing).parquet(landing).drop("batch_id")
-        clean = scrub_hospital(landed, rules).filter(F.col("status") == "clean")
-        states = scd.hospital_states(clean)
-        dim = scd.hospital_dim(states, scd.hospital_keys(states))
-        _write(dim, f"{dims}/version={batch_id}")
+        clean = scrub_hospital(stage(batch, header), rules).where("status = 'clean'")
+        merge_in_order(store, batch_id, clean.select("batch_date", "loaded_at", *scd.HOSPITAL_CONTENT,
+                                                     arrival_quarter().alias("quarter")), merge)
 
     run_to_completion(stream, handle, f"{root}/checkpoint")
-    return dims
+    return store
 
 
 def stream_hospital_dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The type 3 hospital dimension after streaming the whole hospital feed."""
     header, rules = _hospital_rules(spark, base_dir)
     root = stream_root(spark, "hospital_dim")
-    dims = run_hospital_dim_upsert(feed_stream(spark, table_path(base_dir, "hospital_feed")),
-                                   header, rules, root)
-    return latest_version(spark, dims, (
+    store = run_hospital_dim_upsert(feed_stream(spark, table_path(base_dir, "hospital_feed")),
+                                    header, rules, root)
+    return store.version().read("hospital_dim").select(
         "hospital_dim_id", "facility_id", "record_hash", "emergency_flag_2025",
         "birthing_friendly_flag_2025", "overall_rating_2025", "emergency_flag_2024",
-        "birthing_friendly_flag_2024", "overall_rating_2024"))
+        "birthing_friendly_flag_2024", "overall_rating_2024")

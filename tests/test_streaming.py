@@ -6,10 +6,12 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dimforge.operators.ingest import HeaderRule
+from dimforge.operators.store import Store
 from dimforge.plans import queries
 from dimforge.streaming import jobs
 from dimforge.streaming.runner import feed_stream
@@ -47,15 +49,38 @@ def test_county_ingest_survives_restart(spark, tables_root, scratch_dir):
     assert Counter(compare.rows_of_spark(dock)) == Counter(compare.rows_of_spark(expected))
 
 
-def test_county_dim_upsert_with_late_lines_equals_batch(spark, tables_root, scratch_dir):
+def test_dimensions_of_a_stream_equal_those_of_the_whole_feed(spark, tables_root, scratch_dir):
+    """Files arrive out of order, and the county stream is stopped between two merges."""
     base = f"{tables_root}/sf0.001"
     landing = os.path.join(scratch_dir, "landing")
-    for i, part in enumerate(arrival_parts(spark, f"{base}/county_feed.parquet", 3)):
+    for i, part in enumerate(reversed(arrival_parts(spark, f"{base}/county_feed.parquet", 2))):
         land(part, landing, i)
     state_codes = spark.read.parquet(f"{base}/state_codes.parquet")
     root = os.path.join(scratch_dir, "run")
-    dims = jobs.run_county_dim_upsert(feed_stream(spark, landing + "/*"), COUNTY_RULES,
-                                      state_codes, root)
+
+    def run():
+        return jobs.run_county_dim_upsert(feed_stream(spark, landing + "/*"), COUNTY_RULES, state_codes, root)
+
+    publish, published = Store._publish, []
+
+    def stop_at_third(store, draft):
+        published.append(draft.number)
+        if len(published) == 3:
+            raise RuntimeError("stopped")
+        return publish(store, draft)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Store, "_publish", stop_at_third)
+        with pytest.raises(Exception, match="stopped"):
+            run()
     expected = queries.county_dim_scd2(spark, base)
-    got = jobs.latest_version(spark, dims, expected.columns)
+    version = run().version()
+    assert version.notes["waiting"] == [] and version.number > 4
+    got = version.read("county_dim").select(*expected.columns)
     assert Counter(compare.rows_of_spark(got)) == Counter(compare.rows_of_spark(expected))
+
+
+def test_hospital_dimension_of_a_stream_equals_that_of_the_whole_feed(spark, tables_root):
+    base = f"{tables_root}/sf0.001"
+    got, expected = jobs.stream_hospital_dim_upsert(spark, base), queries.hospital_dim_scd3(spark, base)
+    assert Counter(compare.rows_of_spark(got)) == Counter(compare.rows_of_spark(expected.select(*got.columns)))
