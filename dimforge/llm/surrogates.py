@@ -15,10 +15,26 @@ from dimforge.session import materialize
 
 #: Given names by script and gender: found in texts, and used for surrogates.
 GIVEN_NAMES = {
-    ("latin", "f"): ["Anna", "Maria", "Laura", "Julia", "Emma", "Sofia", "Clara", "Alice", "Elena", "Sarah"],
-    ("latin", "m"): ["Peter", "Thomas", "Daniel", "Martin", "Lukas", "David", "Simon", "James", "Carlos", "Pierre"],
-    ("cyrillic", "f"): ["Анна", "Мария", "Ольга", "Елена", "Наталья", "Татьяна"],
-    ("cyrillic", "m"): ["Иван", "Олег", "Сергей", "Дмитрий", "Андрей", "Борис"],
+    ("latin", "f"): (
+        "Agnieszka Alice Amanda Ana Andrea Angela Anita Anna Anne Astrid Barbara Beatriz Birgit Carmen "
+        "Caroline Catherine Chiara Christine Clara Claudia Diana Elena Elisabeth Elizabeth Emily Emma Eva "
+        "Fatima Francesca Gabriela Hannah Helena Ingrid Isabel Jana Jennifer Jessica Joanna Julia Karen "
+        "Karin Katarzyna Katharina Laura Lena Linda Lisa Lucia Magdalena Margaret Maria María Marie Marta "
+        "Martina Mary Michelle Monika Nancy Natalia Nicole Olivia Patricia Petra Rebecca Sabine Sandra "
+        "Sarah Silvia Sofia Sophie Stefanie Susan Susanne Teresa Ursula Valentina").split(),
+    ("latin", "m"): (
+        "Adam Ahmed Alberto Alejandro Alexander Andreas Andrew Anthony Antonio Benjamin Bernd Brian "
+        "Carlos Charles Christian Christopher Daniel David Diego Dieter Edward Eric Fernando Florian "
+        "Francisco François Frank Friedrich Georg George Giovanni Giuseppe Hans Henry Ivan Jacques James "
+        "Jan Javier Jean Johannes John Jonathan José Joseph Juan Jürgen Kevin Klaus Lars Louis Luca Luis "
+        "Lukas Marco Martin Matthew Michael Miguel Mohammed Nicolas Oliver Pablo Patrick Paul Pedro Peter "
+        "Philipp Pierre Piotr Richard Robert Simon Stefan Stephen Steven Thomas Tobias William Wolfgang").split(),
+    ("cyrillic", "f"): (
+        "Александра Алина Анастасия Анна Валентина Виктория Галина Дарья Екатерина Елена Ирина Ксения "
+        "Людмила Мария Наталья Нина Ольга Светлана Татьяна Юлия").split(),
+    ("cyrillic", "m"): (
+        "Александр Алексей Андрей Антон Борис Виктор Владимир Дмитрий Евгений Иван Игорь Константин "
+        "Максим Михаил Николай Олег Павел Пётр Сергей Юрий").split(),
 }
 _SYLLABLES = {
     "latin": ["ba", "den", "fo", "gar", "hel", "ki", "lan", "mor", "ne", "pol", "ri", "sta", "tem", "vo", "wil", "zan"],
@@ -29,6 +45,8 @@ _ENDINGS = {("latin", "f"): "er", ("latin", "m"): "er", ("cyrillic", "f"): "ов
 _START, _WORD = r"(?<![\p{L}\p{N}])", r"[\p{L}\p{N}._%+-]"
 _END, _GROUP = r"(?![\p{L}\p{N}])", "[0-9a-fA-F]{1,4}"
 _NAMES = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_FAMILY_NAME = r"\p{Lu}['’]?\p{L}*\p{Ll}(?:-\p{Lu}\p{L}*\p{Ll})*"
+_FAMILY = f"{_START}{_FAMILY_NAME}{_END}"
 PATTERNS = {
     "email": rf"(?<!{_WORD}){_WORD}{{1,64}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}\.){{1,8}}\p{{L}}{{2,24}}",
     "token": rf"{_START}(?=[0-9a-fA-F]*[a-fA-F])[0-9a-fA-F]{{32,64}}(?![\p{{L}}\p{{N}}])",
@@ -40,7 +58,7 @@ PATTERNS = {
     "card": rf"{_START}(?:\d{{4}}([ -]?)\d{{4}}\1\d{{4}}\1\d{{4}}|3[47]\d\d([ -]?)\d{{6}}\2\d{{5}})(?!\d)",
     "phone": rf"(?:\+\d{{1,3}}[ .-]?|{_START})(?:\(\d{{3}}\)[ .-]?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)"
              rf"|{_START}\+[1-9](?:[ .()/-]{{0,2}}\d){{7,14}}(?!\d)",
-    "person": rf"{_START}(?:{_NAMES}) \p{{Lu}}['’]?\p{{L}}*\p{{Ll}}(?:-\p{{Lu}}\p{{L}}*\p{{Ll}})*{_END}",
+    "person": rf"{_START}(?=\p{{Lu}})(?:{_NAMES}) {_FAMILY_NAME}{_END}",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -132,6 +150,22 @@ def _entities(text: Column) -> Column:
                                                  _canonical(e["entity"], e["kind"]).alias("canonical")))
 
 
+def _families(persons: Column) -> Column:
+    """The family names of a text's persons and of their surrogates.  Of persons who share a
+    family name, the first counts."""
+    family = lambda name: F.substring(name, F.instr(name, " ") + 1, F.length(name))
+    names = F.transform(persons, lambda e: F.struct(family(e["entity"]).alias("old"), family(e["surrogate"]).alias("new")))
+    old = F.transform(names, lambda n: n["old"])
+    return F.map_from_entries(F.filter(names, lambda n, i: F.array_position(old, n["old"]) == i + 1))
+
+
+def _rename(plain: Column, families: Column) -> Column:
+    """A stretch of text with the family names that stand alone in it replaced."""
+    words = F.regexp_extract_all(plain, F.lit(_FAMILY), F.lit(0))
+    return F.array_join(F.zip_with(F.split(plain, _FAMILY, -1), words, lambda between, word: F.concat(
+        between, F.coalesce(F.try_element_at(families, word), word, F.lit("")))), "")
+
+
 def redraws(docs: DataFrame, key: str) -> DataFrame:
     """Entities (kind, canonical) that can't have their first surrogate, each with
     the number of the ``attempt`` that gives it one of its own."""
@@ -158,8 +192,8 @@ def replace_entities(docs: DataFrame, key: str, columns: tuple[str, str] = ("tex
 
     E-mail addresses, secret tokens, cloud access keys, IP addresses, card, account, phone
     and US social security numbers and names of persons (a known given name and a family
-    name) are found.  A null text stays
-    null; one without entities stays as it is.  Repeated rows are kept and other
+    name) are found.  Where a person's family name stands alone in the same text, it becomes
+    that of the surrogate.  A null text stays null; one without entities stays as it is.  Repeated rows are kept and other
     columns pass through.  ``key`` is a secret: whoever has it can test guesses.
     """
     text, found = columns
@@ -180,12 +214,15 @@ def replace_entities(docs: DataFrame, key: str, columns: tuple[str, str] = ("tex
         return F.struct(e["entity"], e["kind"],
                         _surrogate(e["kind"], e["canonical"], attempt, key).alias("surrogate"))
 
-    put = lambda e: F.struct(e["kind"], _dress(e["entity"], e["kind"], e["surrogate"]).alias("surrogate"))
+    put = lambda e: F.struct(e["entity"], e["kind"], _dress(e["entity"], e["kind"], e["surrogate"]).alias("surrogate"))
     rows = rows.withColumn(found, F.transform(F.transform(_entities(F.col(text)), draw), put))
-    pieces = F.zip_with(F.split(F.col(text), _ANY, -1), F.col(f"{found}.surrogate"),
-                        lambda plain, new: F.concat(plain, F.coalesce(new, F.lit(""))))
+    persons = F.filter(F.col(found), lambda e: e["kind"] == "person")
+    rows = rows.withColumn("_families", F.when(F.size(persons) > 0, _families(persons)))
+    pieces = F.zip_with(F.split(F.col(text), _ANY, -1), F.col(f"{found}.surrogate"), lambda plain, new: F.concat(
+        F.when(F.col("_families").isNull(), plain).otherwise(_rename(plain, F.col("_families"))), F.coalesce(new, F.lit(""))))
     changed = F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(F.col(text))
-    return rows.withColumn(text, changed).drop("_text", "_attempts")
+    shown = F.transform(F.col(found), lambda e: F.struct(e["kind"], e["surrogate"]))
+    return rows.withColumns({text: changed, found: shown}).drop("_text", "_attempts", "_families")
 
 
 def documents_without_personal_data(spark: SparkSession, sf_dir: str, key: str = "change this key") -> DataFrame:
