@@ -4,6 +4,7 @@ same final rows as the batch queries, each line once."""
 from __future__ import annotations
 
 import os
+import tempfile
 from collections import Counter
 
 import pytest
@@ -14,7 +15,8 @@ from dimforge.operators.ingest import HeaderRule
 from dimforge.operators.store import Store
 from dimforge.plans import queries
 from dimforge.streaming import jobs
-from dimforge.streaming.runner import feed_stream
+from dimforge.streaming.merging import ARRIVED, arrival_quarter, merge_in_order
+from dimforge.streaming.runner import feed_stream, run_to_completion
 
 from tests import compare
 
@@ -42,13 +44,34 @@ def test_county_ingest_survives_restart(spark, tables_root, scratch_dir):
     for i, part in enumerate(parts):
         land(part, landing, i)
         if i in (1, 3):
-            jobs.run_county_ingest(feed_stream(spark, landing + "/*"), COUNTY_RULES, root)
+            jobs.run_county_ingest(feed_stream(spark, landing + "/*", files_per_trigger=1), COUNTY_RULES, root)
     dock = spark.read.option("basePath", f"{root}/dock").parquet(f"{root}/dock").select(
         *queries.COUNTY_DOCK_COLUMNS)
     expected = queries.ingest_county_feed(spark, base)
     assert Counter(compare.rows_of_spark(dock)) == Counter(compare.rows_of_spark(expected))
 
 
+@pytest.fixture(scope="module")
+def small_files(spark, tables_root):
+    """A table folder whose feeds came in many small files."""
+    base = tempfile.mkdtemp(prefix="dimforge-files-")
+    for table in ("hospital_feed", "county_feed"):
+        spark.read.parquet(f"{tables_root}/sf0.001/{table}.parquet").repartition(6).write.parquet(f"{base}/{table}.parquet")
+    return base
+
+
+def test_many_small_files_are_merged_at_once(spark, small_files, scratch_dir):
+    """Each quarter of arrival once, not once per file."""
+    quarters = set()
+    merge_all = lambda rows, batch_id: merge_in_order(
+        store, batch_id, rows.withColumn("quarter", arrival_quarter()),
+        lambda draft, new, merged: quarters.add(new[0].split("_")[0]))
+    store = Store(spark, f"{scratch_dir}/store")
+    run_to_completion(feed_stream(spark, f"{small_files}/hospital_feed.parquet"), merge_all, f"{scratch_dir}/checkpoint")
+    assert len(quarters) > 1 and store.version().number == 1 + len(quarters)
+    assert store.version().read(ARRIVED).count() == spark.read.parquet(f"{small_files}/hospital_feed.parquet").count()
+
+
 def test_dimensions_of_a_stream_equal_those_of_the_whole_feed(spark, tables_root, scratch_dir):
     """Files arrive out of order, and the county stream is stopped between two merges."""
     base = f"{tables_root}/sf0.001"
@@ -59,7 +82,7 @@ def test_dimensions_of_a_stream_equal_those_of_the_whole_feed(spark, tables_root
     root = os.path.join(scratch_dir, "run")
 
     def run():
-        return jobs.run_county_dim_upsert(feed_stream(spark, landing + "/*"), COUNTY_RULES, state_codes, root)
+        return jobs.run_county_dim_upsert(feed_stream(spark, landing + "/*", files_per_trigger=1), COUNTY_RULES, state_codes, root)
 
     publish, published = Store._publish, []
 
