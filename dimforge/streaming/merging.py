@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.operators.store import Draft, Store
-from dimforge.session import materialize
 
 ARRIVED = "arrived"
 
@@ -41,10 +40,9 @@ def merge_in_order(store: Store, batch_id: int, rows: DataFrame,
     draft = store.draft()
     if draft.notes.get("stored", -1) < batch_id:
         name = F.concat_ws("_", "quarter", "batch_date", F.lit(batch_id))
-        named = materialize(rows.withColumn("part", name).drop("quarter"))
-        # One name per quarter and delivery.
-        parts = sorted(r["part"] for r in named.select("part").distinct().collect())
-        draft.write_parts(ARRIVED, named, "part", parts)
+        before = draft.parts(ARRIVED)
+        draft.write_parts(ARRIVED, rows.withColumn("part", name).drop("quarter"), "part")
+        parts = sorted(draft.parts(ARRIVED).keys() - before.keys())
         draft.notes |= {"stored": batch_id, "waiting": parts}
         draft.publish()
     while waiting := store.version().notes["waiting"]:
