@@ -153,10 +153,8 @@ def run_late_filter(stream: DataFrame, root: str) -> tuple[str, str]:
     accepted, late = f"{root}/accepted", f"{root}/late"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_late", late_line()).cache()
-        _write(tagged.filter(~F.col("_late")).drop("_late"), batch_folder(accepted, batch_id))
-        _write(tagged.filter(F.col("_late")).drop("_late"), batch_folder(late, batch_id))
-        tagged.unpersist()
+        _write(batch.where(~late_line()), batch_folder(accepted, batch_id))
+        _write(batch.where(late_line()), batch_folder(late, batch_id))
 
     run_to_completion(stream, handle, f"{root}/checkpoint")
     return accepted, late
