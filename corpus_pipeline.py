@@ -1,7 +1,7 @@
 """Prepare the ``documents`` table for training, stage by stage.
 
 Each stage takes (spark, docs, folder of tables) and returns the documents it keeps,
-with their columns; the last returns their token ids.
+with their columns; the last returns the token ids of their best segmentations.
 """
 
 from __future__ import annotations
@@ -38,9 +38,10 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text by its best segmentation."""
+    """Encode each text by its three best segmentations, one row per ``rank``, so that
+    training can vary them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return pieces.encode(docs, pieces.Vocabulary.load(path)).select("doc_id", "ids", "score", "exact")
+    return pieces.encode(docs, pieces.Vocabulary.load(path), n=3)
 
 
 STAGES = [

@@ -20,7 +20,12 @@ def test_every_stage_takes_effect(spark, tables_root, scratch_dir):
     docs.unionByName(made_up).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.read.parquet(f"{source}/benchmark.parquet").write.parquet(f"{scratch_dir}/benchmark.parquet")
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    rows = {r["doc_id"]: decode(r["ids"], vocabulary) for r in corpus_pipeline.run(spark, scratch_dir).collect()}
+    encoded = corpus_pipeline.run(spark, scratch_dir).collect()
+    rows = {r["doc_id"]: decode(r["ids"], vocabulary) for r in encoded}
+    best = {r["rank"]: r for r in encoded if r["doc_id"] == -7}
+    assert sorted(best) == [1, 2, 3] and len({tuple(r["ids"]) for r in best.values()}) == 3
+    assert {decode(r["ids"], vocabulary) for r in best.values()} == {text}
+    assert best[1]["score"] >= best[2]["score"] >= best[3]["score"]
     assert {i for i in rows if i < 0} == {-7, -4}
     assert "bo.li@" not in rows[-4] and rows[-4].startswith("Write to ") and rows[-7] == text
     assert len(rows) > 0.7 * docs.count()
