@@ -107,3 +107,17 @@ def test_hospital_dimension_of_a_stream_equals_that_of_the_whole_feed(spark, tab
     base = f"{tables_root}/sf0.001"
     got, expected = jobs.stream_hospital_dim_upsert(spark, base), queries.hospital_dim_scd3(spark, base)
     assert Counter(compare.rows_of_spark(got)) == Counter(compare.rows_of_spark(expected.select(*got.columns)))
+
+
+def micro_batches(root):
+    """How many micro-batches a finished run has committed."""
+    return len([name for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit()])
+
+
+def test_quarantine_counts_read_many_small_files_at_once(spark, tables_root, small_files, scratch_dir):
+    header, rules = jobs._hospital_rules(spark, f"{tables_root}/sf0.001")
+    stream = feed_stream(spark, f"{small_files}/hospital_feed.parquet")
+    got = spark.read.parquet(jobs.run_quarantine_counts(stream, header, rules, scratch_dir))
+    rejected = queries.scrub_hospital_batch(spark, f"{tables_root}/sf0.001").where("status = 'rejected'")
+    assert micro_batches(scratch_dir) == 1
+    assert got.agg(F.sum("rejected")).first()[0] == rejected.count()
