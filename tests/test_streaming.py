@@ -121,3 +121,10 @@ def test_quarantine_counts_read_many_small_files_at_once(spark, tables_root, sma
     rejected = queries.scrub_hospital_batch(spark, f"{tables_root}/sf0.001").where("status = 'rejected'")
     assert micro_batches(scratch_dir) == 1
     assert got.agg(F.sum("rejected")).first()[0] == rejected.count()
+
+
+def test_county_ingest_reads_many_small_files_at_once(spark, small_files, scratch_dir):
+    feed = f"{small_files}/county_feed.parquet"
+    dock = jobs.run_county_ingest(feed_stream(spark, feed), COUNTY_RULES, scratch_dir)
+    assert micro_batches(scratch_dir) == 1
+    assert spark.read.parquet(dock).count() == spark.read.parquet(feed).count()
