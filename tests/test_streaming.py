@@ -128,3 +128,11 @@ def test_county_ingest_reads_many_small_files_at_once(spark, small_files, scratc
     dock = jobs.run_county_ingest(feed_stream(spark, feed), COUNTY_RULES, scratch_dir)
     assert micro_batches(scratch_dir) == 1
     assert spark.read.parquet(dock).count() == spark.read.parquet(feed).count()
+
+
+def test_dedup_reads_many_small_files_at_once(spark, small_files, scratch_dir):
+    feed = f"{small_files}/county_feed.parquet"
+    partials = spark.read.parquet(jobs.run_dedup(feed_stream(spark, feed), scratch_dir))
+    content = [c for c in spark.read.parquet(feed).columns if c != "loaded_at"]
+    assert micro_batches(scratch_dir) == 1
+    assert partials.count() == spark.read.parquet(feed).select(*content).distinct().count()
