@@ -52,3 +52,9 @@ def test_risk_of_one_snapshot_and_of_current_counties(spark, tables_root):
     assert counts(queries.county_risk_stats(spark, base, day)) == every
     assert counts(queries.county_risk_stats(spark, base, day, True)) == {c: n for c, n in every.items() if c in current}
     assert queries.hospital_risk_ranks(spark, base, day).count() == len(fact)
+
+
+def test_duplicate_lines_move_each_line_once(spark, tables_root):
+    """Whole lines are shuffled once per feed, and then only counts per batch."""
+    plan = plan_text(queries.exact_duplicate_lines(spark, f"{tables_root}/sf0.001"))
+    assert plan.count("Exchange hashpartitioning") == 4
