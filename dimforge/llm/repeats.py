@@ -148,9 +148,10 @@ def _repeated_chunks(chunks: DataFrame, window: int) -> DataFrame:
     known = (distinct.select("chunk", "at", "node").join(least, "node").groupBy("chunk")
              .agg(F.sort_array(F.collect_list(F.struct("at", "least")))["least"].alias("least")))
     again = chunks.select("chunk", "doc_id", "start").join(known, "chunk").where(F.array_min("least") < F.col("doc_id"))
-    pair = lambda low, high: F.struct(low.cast("int").alias("low"), high.cast("int").alias("high"))
-    single = F.filter(F.transform("least", lambda x, i: F.when(x < F.col("doc_id"), pair(i, i))), lambda x: x.isNotNull())
-    spans = F.when(F.array_max("least") < F.col("doc_id"), F.array(pair(F.lit(0), F.size("least") - 1))).otherwise(single)
+    # Nodes side by side make one span, from the first of them to the last.
+    earlier = lambda at: F.coalesce(F.get("least", at) < F.col("doc_id"), F.lit(False))
+    edges = lambda step: F.filter(F.sequence(F.lit(0), F.size("least") - 1), lambda at: earlier(at) & ~earlier(at + step))
+    spans = F.arrays_zip(edges(-1).alias("low"), edges(1).alias("high"))
     return (again.select("doc_id", "start", F.explode(spans).alias("span"))
             .select("doc_id", (F.col("start") + F.col("span.low")).alias("start"),
                     (F.col("start") + F.col("span.high") + window).alias("stop")))

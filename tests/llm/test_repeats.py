@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from dimforge.llm.repeats import documents_without_repeats, remove_repeats
+from dimforge.llm.repeats import _repeated_chunks, documents_without_repeats, remove_repeats
 
 
 def brute(rows, window=13):
@@ -50,3 +50,10 @@ def test_odd_rows(spark, subtree_windows):
 
 def test_no_documents(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_neighbouring_nodes_make_one_span(spark):
+    chunks = spark.createDataFrame([(1, 0, [1, 2, 3, 4, 5]), (2, 7, [9, 2, 3, 4, 8, 5]), (3, 0, [9, 2, 3, 4, 8, 5]), (4, 0, [6])],
+                                   "doc_id long, start long, nodes array<long>")
+    got = sorted(tuple(r) for r in _repeated_chunks(chunks, 13).collect())
+    assert got == [(2, 8, 23), (2, 12, 25), (3, 0, 18)]
