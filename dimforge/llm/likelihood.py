@@ -64,6 +64,19 @@ def _sum_equal(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
+def _merge(parts: list[tuple[np.ndarray, np.ndarray]], most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """The same over several lists of sorted distinct keys with their ``n``.  Keys are taken
+    range by range, about ``most`` at a time, so that only the lists and the result are
+    held whole."""
+    longest = max((keys for keys, _ in parts), key=len)
+    ranges = sum(len(keys) for keys, _ in parts) // most + 1
+    edges = longest[len(longest) * np.arange(1, ranges) // ranges]
+    cuts = [[0, *np.searchsorted(keys, edges), len(keys)] for keys, _ in parts]
+    found = [_sum_equal(*(np.concatenate([part[side][cut[i]:cut[i + 1]] for part, cut in zip(parts, cuts, strict=True)])
+                          for side in (0, 1))) for i in range(ranges)]
+    return np.concatenate([keys for keys, _ in found]), np.concatenate([n for _, n in found])
+
+
 def _context(runs: np.ndarray, order: int) -> np.ndarray:
     """The last byte of each run with the ``order`` bytes before it."""
     return runs & np.uint64((1 << 8 * (order + 1)) - 1)
@@ -104,7 +117,7 @@ class BitModel:
                 keys, n = _sum_equal(own, self.times)
                 table, place = Followers(keys, n), np.searchsorted(keys, own)
             self.tables.append(table)
-            self.places.append(place)
+            self.places.append(place.astype(np.int32))
         self.weights = np.tile(np.append(np.full(INPUTS, 0.3), 0.0), (GATES, 1))
         #: Of each gate and step of the odds: how often the bit was 1, and how often it came.
         level = (np.arange(LEVELS) - LEVELS // 2) / 2
@@ -187,7 +200,7 @@ def _run_counts(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for training, texts in part.groupby("training")["text"]:
             runs, n = _distinct(byte_runs(texts)[0])
             found.append((runs, n * int(training)))
-    return _sum_equal(np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]))
+    return _merge(found)
 
 
 def _count(batches: Iterator[pd.DataFrame], most: int = 1_000_000) -> Iterator[pd.DataFrame]:
@@ -221,7 +234,8 @@ def _by_bucket(runs: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of sorted runs by bucket, and where each bucket ends.  Runs with the same
     three bytes before the last share a bucket."""
     bucket = mix((runs >> np.uint64(8)) & np.uint64((1 << 24) - 1)) % np.uint64(buckets)
-    return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
+    bucket = bucket.astype(np.min_scalar_type(buckets))
+    return np.argsort(bucket, kind="stable"), np.cumsum(np.bincount(bucket, minlength=buckets))
 
 
 def _ask(buckets: int):

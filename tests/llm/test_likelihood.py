@@ -1,15 +1,20 @@
 """Language-model scores: plain counts for the base, proper probabilities for the rest."""
 
 import math
+import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from dimforge.llm.likelihood import PRIOR, BitModel, Followers, _sum_equal, byte_runs, document_scores, score_texts
+from dimforge.llm.likelihood import (
+    PRIOR, BitModel, Followers, _run_counts, _sum_equal, byte_runs, document_scores, score_texts,
+)
 
 
 def tokens(text):
@@ -118,3 +123,18 @@ def test_odd_rows(spark):
     large = spark.createDataFrame([(2 ** 60 + 1, "a"), (None, "b"), (None, "b")], "doc_id long, text string")
     assert sorted([r["doc_id"] for r in score_texts(large, F.lit(True)).collect()], key=str) == [2 ** 60 + 1, None, None]
     assert score_texts(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_counting_a_block_holds_little_besides_its_runs():
+    draw = random.Random(4)
+    texts = ["".join(draw.choices("abcdefgh ", k=1_900_000)) for _ in range(5)]
+    rows = pd.DataFrame({"text": texts, "training": [True, True, False, True, True]})
+    tracemalloc.start()
+    runs, times = _run_counts(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 350e6
+    found = [np.unique(byte_runs([t])[0], return_counts=True) for t in texts]
+    want = pd.concat([pd.Series(n * known, index=keys) for (keys, n), known in zip(found, rows["training"])])
+    want = want.groupby(level=0).sum()
+    assert (runs == want.index.to_numpy()).all() and (times == want.to_numpy()).all()
