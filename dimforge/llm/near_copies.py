@@ -114,7 +114,9 @@ def _link(n: int, threshold: float, tolerance: float):
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         """Links and the smallest connected class of each class in one cell."""
         rows = rows.drop_duplicates(["candidates", "rep"]).sort_values(["candidates", "rep"], ignore_index=True)
-        grams, at = shingles(rows["text"], n)
+        parts = [shingles(part["text"], n) for part in slices([rows])]
+        grams = np.concatenate([own for own, _ in parts])
+        at = np.cumsum([0, *np.concatenate([np.diff(begin) for _, begin in parts])])
         rep, copies, block = (rows[c].to_numpy() for c in ("rep", "copies", "block"))
         links, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
         edges = np.flatnonzero(np.diff(rows["candidates"].to_numpy(), prepend=-1, append=-1))

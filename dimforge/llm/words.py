@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,13 +23,19 @@ _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD1342543DE82EF95
 
 
-@lru_cache(maxsize=4)
+#: Of each base, the longest powers computed so far.
+_POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
 def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """base**0, base**1, ... and their inverses, modulo 2**64."""
-    up = np.full(size, base, dtype=np.uint64)
-    down = np.full(size, pow(base, -1, 1 << 64), dtype=np.uint64)
-    up[0] = down[0] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    if base not in _POWERS or len(_POWERS[base][0]) < size:
+        _POWERS.pop(base, None)
+        up = np.full(size, base, dtype=np.uint64)
+        down = np.full(size, pow(base, -1, 1 << 64), dtype=np.uint64)
+        up[0] = down[0] = 1
+        _POWERS[base] = np.cumprod(up, out=up), np.cumprod(down, out=down)
+    return _POWERS[base]
 
 
 def _range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: int) -> np.ndarray:

@@ -1,12 +1,14 @@
 """Near copies against a comparison of all pairs."""
 
 import random
+import tracemalloc
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from dimforge.llm.components import connected_components
-from dimforge.llm.near_copies import keep_first_copies, least_matches, near_copies
+from dimforge.llm.near_copies import _link, keep_first_copies, least_matches, near_copies
 
 
 def shingle_set(text, n=5):
@@ -69,3 +71,17 @@ def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(8, 30)] + [(3, 29), (50, 50)]
     got = {tuple(r) for r in connected_components(spark.createDataFrame(links, "node long, label long")).collect()}
     assert got == {(i, 100) for i in range(101, 141)} | {(i, 3) for i in range(7, 30)}
+
+
+def test_a_cell_of_many_texts_is_split_into_words_part_by_part():
+    draw = random.Random(6)
+    words = ["".join(draw.choices("abcdefghij", k=9)) for _ in range(500)]
+    texts = [" ".join(draw.choices(words, k=2_000)) for _ in range(450)]
+    texts[449] = texts[0] + " end"
+    rows = pd.DataFrame({"candidates": [i % 149 for i in range(449)] + [0], "rep": range(450), "text": texts, "copies": 1, "block": 0})
+    tracemalloc.start()
+    got = _link(5, .8, 1e-6)(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(got.itertuples(index=False, name=None)) == [(0, 1, 0), (449, 1, 0)]
+    assert peak < 200e6
