@@ -136,7 +136,8 @@ def fit_and_score_ratings(rows: DataFrame, label: str, holdout: Column,
     holdout and score every row, rounding to an integer rating 1..5.
 
     Categorical features (type, ownership group) are indexed and one-hot
-    encoded inside the Spark ML pipeline; training runs on the executors.
+    encoded inside the Spark ML pipeline; training runs on the executors.  Every
+    stage reads the rows, so they are pinned first.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -144,7 +145,7 @@ def fit_and_score_ratings(rows: DataFrame, label: str, holdout: Column,
 
     frame = rating_model_frame(rows).fillna({"hospital_type_normalized": "NONE",
                                              "ownership_group": "NONE"})
-    frame = frame.fillna(0.0, subset=["_income", "_pov", "_pov17", "_deep"])
+    frame = materialize(frame.fillna(0.0, subset=["_income", "_pov", "_pov17", "_deep"]))
     train = frame.filter(F.col(label).isNotNull() & ~holdout)
     stages = [
         StringIndexer(inputCols=["hospital_type_normalized", "ownership_group"],

@@ -114,3 +114,22 @@ def test_fewer_distinct_points_than_segments(spark):
     frame = spark.createDataFrame(rows, "key string, a long, b double")
     found, centers = learn.kmeans_segments(frame, "key", ["a", "b"])
     assert len(centers) == 3 and {(int(r["key"]) % 3, r["segment"]) for r in found.collect()} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_rating_model_computes_its_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def hospital_type(number):
+        computed.add(1)
+        return f"type {number % 2}"
+
+    measures = ["median_household_income", "poverty_rate", "poverty_rate_0_17", "deep_poverty_rate"]
+    rows = spark.range(40).select(
+        F.col("id").cast("string").alias("facility_id"), hospital_type("id").alias("hospital_type_normalized"),
+        F.lit("NON_PROFIT").alias("ownership_group"), *[F.col("id").cast("double").alias(m) for m in measures],
+        F.lit(True).alias("emergency_flag_2025"), F.lit(None).cast("boolean").alias("birthing_friendly_flag_2025"),
+        (F.col("id") % 5 + 1).cast("int").alias("rating"))
+    scored = learn.fit_and_score_ratings(rows, "rating", F.col("facility_id").endswith("0")).collect()
+    assert len(scored) == 40 and all(1 <= r["predicted_rating"] <= 5 for r in scored)
+    assert computed.value == 40
