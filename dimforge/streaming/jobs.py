@@ -194,16 +194,21 @@ def run_dedup(stream: DataFrame, root: str) -> str:
     return partials
 
 
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """One row per line content from the partials of all micro-batches.  Those of a single
+    micro-batch are complete, and so aren't compared again."""
+    content = [c for c in partials.columns if c not in ("first_loaded_at", "copies", "batch_id")]
+    if len({file.rpartition("/")[0] for file in partials.inputFiles()}) == 1:
+        return partials.drop("batch_id")
+    return partials.groupBy(*content).agg(F.min("first_loaded_at").alias("first_loaded_at"),
+                                          F.sum("copies").cast("bigint").alias("copies"))
+
+
 def stream_dedup_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per distinct county line content with its first arrival and
     number of copies, after streaming the whole feed."""
-    root = stream_root(spark, "dedup")
-    stream = feed_stream(spark, table_path(base_dir, "county_feed"))
-    content = [c for c in stream.columns if c != "loaded_at"]
-    partials = run_dedup(stream, root)
-    parts = spark.read.option("basePath", partials).parquet(partials)
-    return parts.groupBy(*content).agg(F.min("first_loaded_at").alias("first_loaded_at"),
-                                       F.sum("copies").cast("bigint").alias("copies"))
+    partials = run_dedup(feed_stream(spark, table_path(base_dir, "county_feed")), stream_root(spark, "dedup"))
+    return combine_partials(spark.read.option("basePath", partials).parquet(partials))
 
 
 # ---------------------------------------------------------------- dimension upserts

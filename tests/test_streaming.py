@@ -136,3 +136,17 @@ def test_dedup_reads_many_small_files_at_once(spark, small_files, scratch_dir):
     content = [c for c in spark.read.parquet(feed).columns if c != "loaded_at"]
     assert micro_batches(scratch_dir) == 1
     assert partials.count() == spark.read.parquet(feed).select(*content).distinct().count()
+
+
+def test_lines_of_one_micro_batch_are_compared_once(spark, small_files, scratch_dir):
+    feed = f"{small_files}/county_feed.parquet"
+    found = []
+    for files in (None, 1):
+        root = f"{scratch_dir}/{files}"
+        partials = jobs.run_dedup(feed_stream(spark, feed, files), root)
+        found.append(jobs.combine_partials(spark.read.option("basePath", partials).parquet(partials)))
+    once, several = found
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+    assert (shuffles(once), shuffles(several)) == (0, 1)
+    assert once.columns == several.columns
+    assert Counter(map(tuple, once.collect())) == Counter(map(tuple, several.collect()))
