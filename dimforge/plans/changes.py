@@ -23,7 +23,7 @@ def _members(version: Version, snapshots: dict[str, Iterable[str]]) -> DataFrame
     """Rows of the dimensions, and of some snapshots of the facts, under natural keys."""
     dims = {name: version.read(f"dims/{name}") for name in ("state", "county", "hospital", "type", "ownership")}
     access, ownership = (version.read(f"facts/{name}", snapshots[name]) for name in FACTS)
-    access = (access.join(dims["hospital"].select("hospital_dim_id", "facility_id"), "hospital_dim_id")
+    access = (access.join(dims["hospital"].select("hospital_dim_id", "facility_id").hint("merge"), "hospital_dim_id")
               .join(F.broadcast(dims["type"].select("hospital_type_dim_id", "hospital_type_name")), "hospital_type_dim_id"))
     ownership = (ownership.join(F.broadcast(dims["state"].select("state_dim_id", "state_code")), "state_dim_id")
                  .join(F.broadcast(dims["ownership"].select("hospital_ownership_dim_id", "ownership_group")),

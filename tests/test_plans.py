@@ -4,11 +4,13 @@ join in the warehouse queries, and filters and column pruning reach the scan."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
 
 from dimforge.plans import queries
+from dimforge.plans.warehouse import Warehouse
 
 CHECKED = ["scrub_hospital_batch", "scrub_county_batch", "county_dim_scd2", "hospital_dim_scd3",
            "hospital_access_fact_load", "state_ownership_fact_load", "risk_by_poverty_band",
@@ -58,3 +60,11 @@ def test_duplicate_lines_move_each_line_once(spark, tables_root):
     """Whole lines are shuffled once per feed, and then only counts per batch."""
     plan = plan_text(queries.exact_duplicate_lines(spark, f"{tables_root}/sf0.001"))
     assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_tables_with_a_row_per_facility_are_not_broadcast(spark, tables_root):
+    w = Warehouse(spark, f"{tables_root}/sf0.001")
+    for rows in (w.hospital_dim, w.hospital_access_fact, w.state_ownership_fact):
+        plan = plan_text(rows)
+        assert "SortMergeJoin" in plan
+        assert not re.search(r"BroadcastHashJoin \[[^\]]*(facility_id|_county_lower)", plan)
