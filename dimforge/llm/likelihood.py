@@ -38,6 +38,8 @@ PRIOR = 0.4
 #: Steps of the correcting table, in units of half a natural logarithm of the odds.
 LEVELS = 33
 END = b"\xff"
+#: Characters that a task splits at a time.  Its arrays take some 50 bytes for each.
+PART_CHARS = 500_000
 
 
 def byte_runs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +66,15 @@ def _sum_equal(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(n[order], first) if len(first) else n[:0]
 
 
+def _places(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """``np.searchsorted`` for very many values.  They are looked up in order, which finds
+    neighbours in the processor's cache and is several times faster."""
+    order = np.argsort(values)
+    found = np.empty(len(values), dtype=np.int64)
+    found[order] = np.searchsorted(keys, values[order])
+    return found
+
+
 def _merge(parts: list[tuple[np.ndarray, np.ndarray]], most: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
     """The same over several lists of sorted distinct keys with their ``n``.  Keys are taken
     range by range, about ``most`` at a time, so that only the lists and the result are
@@ -127,13 +138,16 @@ class BitModel:
     def _bits(self, rows: np.ndarray, without: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each bit of the last byte, from the highest: whether it is 1, how strongly each
         context (and a constant) speaks for 1, and the gate."""
-        seen = np.stack([table.times[place[rows]] for table, place in zip(self.tables, self.places, strict=True)])
-        seen = np.maximum(seen - without, 0).transpose(2, 0, 1)
+        seen = np.stack([np.take(table.times, place[rows], axis=0) for table, place in zip(self.tables, self.places, strict=True)])
+        seen = np.maximum(np.ascontiguousarray(seen.transpose(2, 0, 1)) - without, 0)
         last = self.runs[rows].astype(np.uint8)
         for n in range(8):
             one = (last >> (7 - n)) & 1 == 1
-            inputs = np.log((seen[n + 1] + np.float32(PRIOR)) / (seen[n] - seen[n + 1] + np.float32(PRIOR)))
-            yield one, np.vstack([np.where(one, inputs, -inputs), np.ones(len(rows))]), n * (INPUTS + 1) + (seen[n] > 0).sum(axis=0)
+            inputs = np.ones((INPUTS + 1, len(rows)))
+            inputs[:INPUTS] = np.log((seen[n + 1] + np.float32(PRIOR)) / (seen[n] - seen[n + 1] + np.float32(PRIOR)))
+            inputs[:INPUTS] *= np.where(one, 1.0, -1.0)
+            known = (seen[n] > 0).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            yield one, inputs, known.astype(np.int64) + n * (INPUTS + 1)
 
     def _learn(self, passes: int, rate: float = 0.1, batch: int = 4096) -> None:
         """Go over the training runs, each time without the occurrence that is predicted."""
@@ -144,7 +158,7 @@ class BitModel:
                 rows = known[at:at + batch]
                 times = self.times[rows]
                 for one, inputs, gate in self._bits(rows, 1):
-                    odds = (self.weights[gate].T * inputs).sum(axis=0)
+                    odds = (np.take(self.weights.T, gate, axis=1) * inputs).sum(axis=0)
                     error = times * (one - 1 / (1 + np.exp(-odds)))
                     mass = np.bincount(gate, times, GATES) + 1
                     for i, own in enumerate(inputs):
@@ -163,14 +177,14 @@ class BitModel:
         level = place.astype(np.int64)
         return level, place - level
 
-    def prices(self, most: int = 100_000) -> np.ndarray:
+    def prices(self, most: int = 16_384) -> np.ndarray:
         """The log10 probability of the last byte of each of ``self.runs`` after the others."""
         cost = np.zeros(len(self.runs))
         fixed = self.fixes[0] / self.fixes[1]
         for at in range(0, len(self.runs), most):
             rows = np.arange(at, min(at + most, len(self.runs)))
             for n, (one, inputs, gate) in enumerate(self._bits(rows)):
-                odds = (self.weights[gate].T * inputs).sum(axis=0)
+                odds = (np.take(self.weights.T, gate, axis=1) * inputs).sum(axis=0)
                 level, share = self._level(odds)
                 chance = (1 / (1 + np.exp(-odds)) + fixed[n, level] * (1 - share) + fixed[n, level + 1] * share) / 2
                 cost[rows] += np.log10(np.where(one, chance, 1 - chance))
@@ -208,7 +222,7 @@ def _count(batches: Iterator[pd.DataFrame], most: int = 1_000_000) -> Iterator[p
     texts count 0.  About ``most`` keys are held at a time."""
     held: list[tuple[np.ndarray, np.ndarray]] = []
     frame = lambda keys, n: pd.DataFrame({"key": keys.view(np.int64), "n": n})
-    for part in slices(batches):
+    for part in slices(batches, max_chars=PART_CHARS):
         runs, n = _run_counts(part)
         held += [_sum_equal(_context(runs, COMMON), n), _distinct(_words(part["text"][part["training"]]))]
         if sum(len(keys) for keys, _ in held) > most:
@@ -265,7 +279,7 @@ def _price(common: list[Followers]):
 def _words_of_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The distinct words of each block."""
     held: dict[int, np.ndarray] = {}
-    for part in slices(batches):
+    for part in slices(batches, max_chars=PART_CHARS):
         for block, rows in part.groupby("block"):
             own = _words(rows["text"])
             held[block] = _distinct(np.append(held[block], own) if block in held else own)[0]
@@ -286,19 +300,18 @@ def _score(buckets: int, tokens: int, distinct: int, ends: int):
         counted = known[known["prices"].isna()].sort_values("key")
         word, times = np.append(counted["key"].to_numpy(np.int64), np.iinfo(np.int64).max), np.append(counted["n"].to_numpy(np.int64), 0)
         out = []
-        for part in slices([rows]):
+        for part in slices([rows], max_chars=PART_CHARS):
             own = split_words(part["text"], lower=True)
             keys = (own.hashes | _WORD_BIT).view(np.int64)
-            at = np.searchsorted(word[:-1], keys)
+            at = _places(word[:-1], keys)
             c = np.where(word[at] == keys, times[at], 0)
             add = lambda values, of: np.bincount(of, values, len(part)).astype(float)
             every, size = byte_runs(part["text"])
-            number, single = pd.factorize(every)
             out.append(pd.DataFrame({
                 "doc_id": part["doc_id"], "n_tokens": np.diff(own.first) + 1,
                 "n_known": add(c > 0, own.text_of).astype(np.int64) + (ends > 0), "train_tokens": tokens,
                 "base_score": add(np.log10((c + 1) / below), own.text_of) + np.log10((ends + 1) / below),
-                "score": add(prices[np.searchsorted(runs, single)][number], np.repeat(np.arange(len(part)), size)),
+                "score": add(prices[_places(runs, every)], np.repeat(np.arange(len(part)), size)),
                 "n_bytes": size - 1}))
         return pd.concat(out)
     return score

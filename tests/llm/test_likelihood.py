@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dimforge.llm.likelihood import (
-    PRIOR, BitModel, Followers, _run_counts, _sum_equal, byte_runs, document_scores, score_texts,
+    PRIOR, BitModel, Followers, _ask, _run_counts, _score, _sum_equal, byte_runs, document_scores, score_texts,
 )
 
 
@@ -138,3 +138,18 @@ def test_counting_a_block_holds_little_besides_its_runs():
     want = pd.concat([pd.Series(n * known, index=keys) for (keys, n), known in zip(found, rows["training"])])
     want = want.groupby(level=0).sum()
     assert (runs == want.index.to_numpy()).all() and (times == want.to_numpy()).all()
+
+
+def test_scoring_a_block_holds_few_bytes_for_each_character():
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices(["tea", "milk", "bread", "salt"], k=40_000)) for _ in range(10)]
+    rows = pd.DataFrame({"doc_id": [str(i) for i in range(10)], "text": texts, "training": True, "block": 0})
+    asked = _ask(2)(rows)
+    prices = [np.full(len(times) // 4, -1, np.float32).tobytes() for times in asked["times"]]
+    known = pd.DataFrame({"bucket": asked["bucket"], "prices": prices, "key": 0, "n": 0})
+    tracemalloc.start()
+    got = _score(2, 1, 1, 1)(rows, known)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * sum(map(len, texts))
+    assert got["score"].tolist() == [-len(t) - 1 for t in texts]  # a price for each byte and the end
